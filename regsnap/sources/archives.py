@@ -57,7 +57,8 @@ FIELDS_SCHEMA = T.StructType([
 
 def conformed_scan_schema(contract: SchemaContract) -> T.StructType:
     return T.StructType(
-        [T.StructField("path", T.StringType()), T.StructField("record_no", T.LongType())]
+        [T.StructField("path", T.StringType()), T.StructField("href", T.StringType()),
+         T.StructField("metadata_line", T.StringType()), T.StructField("record_no", T.LongType())]
         + [T.StructField(c, T.StringType()) for c in contract.source_columns]
         + [
             T.StructField("extras", T.MapType(T.StringType(), T.StringType())),
@@ -174,8 +175,7 @@ def _arrow_schema(schema: T.StructType) -> pa.Schema:
 
 
 def _sound_members(batch: pa.RecordBatch, contract: SchemaContract):
-    """Yield (path, zipfile, member, header, has_short) for archives that load."""
-    paths = batch.column("path").to_pylist()
+    """Yield (row index, zipfile, member, header, has_short) for archives that load."""
     contents = batch.column("content")
     for i in range(batch.num_rows):
         zf = zc.open_zip(contents[i].as_py())
@@ -192,7 +192,7 @@ def _sound_members(batch: pa.RecordBatch, contract: SchemaContract):
                 continue
             if facts.long_records:
                 continue
-            yield paths[i], zf, member, facts.header, facts.short_records > 0
+            yield i, zf, member, facts.header, facts.short_records > 0
 
 
 def _list_of_rows(columns: list[pa.Array]) -> pa.Array:
@@ -218,8 +218,9 @@ def scan_zipped_csv(archives: DataFrame, contract: SchemaContract = DENUE,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, zf, member, header, has_short in _sound_members(batch, contract):
-                width = len(header)
+            paths = batch.column("path").to_pylist()
+            for i, zf, member, header, has_short in _sound_members(batch, contract):
+                path, width = paths[i], len(header)
                 for start, cols in zc.iter_member_columns(zf, member, width, has_short):
                     if not keep_null_tokens:
                         cols = [zc.null_tokens_to_null(c, tokens) for c in cols]
@@ -235,7 +236,8 @@ def scan_zipped_csv(archives: DataFrame, contract: SchemaContract = DENUE,
 
 def scan_conformed(archives: DataFrame, contract: SchemaContract = DENUE,
                    fold_accents: bool = False) -> DataFrame:
-    """Records of every loadable archive laid out by the contract.
+    """Records of every loadable archive laid out by the contract, with the
+    archive's path, href and metadata line on every row.
 
     Each archive's header is resolved once (snake case, aliases, leftmost
     wins on a clash) and its columns are placed under the contract names
@@ -251,8 +253,11 @@ def scan_conformed(archives: DataFrame, contract: SchemaContract = DENUE,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import numpy as np
         for batch in batches:
-            for path, zf, member, header, has_short in _sound_members(batch, contract):
-                width = len(header)
+            paths = batch.column("path").to_pylist()
+            hrefs = batch.column("href").to_pylist()
+            for i, zf, member, header, has_short in _sound_members(batch, contract):
+                path, href, width = paths[i], hrefs[i], len(header)
+                meta = zc.metadata_line(zf, contract.metadata_marker)
                 final = resolve_header(zc.header_names(header), contract.aliases, fold_accents)
                 position = {name: pos for pos, name in enumerate(final)}
                 extra_pos = [p for p, name in enumerate(final) if name not in known]
@@ -262,7 +267,8 @@ def scan_conformed(archives: DataFrame, contract: SchemaContract = DENUE,
                     cols = [zc.null_tokens_to_null(c, tokens) for c in cols]
                     n = len(cols[0])
                     null_col = pa.nulls(n, pa.string())
-                    arrays = [pa.array([path] * n, pa.string()),
+                    arrays = [pa.array([path] * n, pa.string()), pa.array([href] * n, pa.string()),
+                              pa.array([meta] * n, pa.string()),
                               pa.array(range(start, start + n), pa.int64())]
                     for name in contract.source_columns:
                         pos = position.get(name)
@@ -278,4 +284,4 @@ def scan_conformed(archives: DataFrame, contract: SchemaContract = DENUE,
                     arrays.append(null_col if raw_json_pos is None else cols[raw_json_pos])
                     yield pa.RecordBatch.from_arrays(arrays, schema=out_schema)
 
-    return spread_archives(archives.select("path", "content")).mapInArrow(run, schema)
+    return spread_archives(archives.select("path", "href", "content")).mapInArrow(run, schema)
