@@ -208,7 +208,8 @@ def column_fill_rates(records: DataFrame, contract: SchemaContract = DENUE) -> D
     wide = records.groupBy("snapshot_period").agg(*aggs)
     long = wide.unpivot(["snapshot_period", "records"], list(contract.source_columns),
                         "column_name", "filled")
-    return long.withColumn("fill_ratio", F.col("filled") / F.col("records"))
+    return long.select("snapshot_period", "column_name", "records", "filled",
+                       (F.col("filled") / F.col("records")).alias("fill_ratio"))
 
 
 def extras_keys_by_period(records: DataFrame) -> DataFrame:
