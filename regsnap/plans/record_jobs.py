@@ -179,3 +179,20 @@ def upsert_current_registry(spark: SparkSession, base_dir: str, registry_dir: st
         applied.add(period)
     yearly.unpersist()
     return registry.select(*H.REGISTRY_COLUMNS)
+
+
+# --- linking, zones and classification ------------------------------------------------------
+
+def link_establishments_across_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    from regsnap.operators.components import link_establishments_across_ids as link
+    return link(Inputs(spark, base_dir).conformed)
+
+
+def dense_zone_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    from regsnap.operators.components import dense_zone_components as zones
+    return zones(Inputs(spark, base_dir).conformed)
+
+
+def activity_sector_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    from regsnap.operators.classifier import activity_sector_classifier as classify
+    return classify(Inputs(spark, base_dir).conformed)
