@@ -81,7 +81,7 @@ def fetch_key(url: Column) -> Column:
 
 def file_name(path: Column) -> Column:
     """Last segment of a path or URL path."""
-    return F.regexp_extract(path, r"([^/]*)$", 1)
+    return F.substring_index(path, "/", -1)
 
 
 def federation_code(url: Column, pattern: str) -> Column:

@@ -175,7 +175,7 @@ def _arrow_schema(schema: T.StructType) -> pa.Schema:
 
 
 def _sound_members(batch: pa.RecordBatch, contract: SchemaContract):
-    """Yield (row index, zipfile, member, header, has_short) for archives that load."""
+    """Yield (row index, zipfile, member, parsed member) for archives that load."""
     contents = batch.column("content")
     for i in range(batch.num_rows):
         zf = zc.open_zip(contents[i].as_py())
@@ -187,12 +187,12 @@ def _sound_members(batch: pa.RecordBatch, contract: SchemaContract):
             if member is None:
                 continue
             try:
-                facts = zc.check_member(zf, member)
+                parsed = zc.parse_member(zf, member)
             except zc.ArchiveError:
                 continue
-            if facts.long_records:
+            if parsed.check.long_records:
                 continue
-            yield i, zf, member, facts.header, facts.short_records > 0
+            yield i, zf, member, parsed
 
 
 def _list_of_rows(columns: list[pa.Array]) -> pa.Array:
@@ -219,9 +219,9 @@ def scan_zipped_csv(archives: DataFrame, contract: SchemaContract = DENUE,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             paths = batch.column("path").to_pylist()
-            for i, zf, member, header, has_short in _sound_members(batch, contract):
-                path, width = paths[i], len(header)
-                for start, cols in zc.iter_member_columns(zf, member, width, has_short):
+            for i, zf, member, parsed in _sound_members(batch, contract):
+                path = paths[i]
+                for start, cols in zc.iter_member_columns(zf, member, parsed):
                     if not keep_null_tokens:
                         cols = [zc.null_tokens_to_null(c, tokens) for c in cols]
                     n = len(cols[0])
@@ -255,15 +255,15 @@ def scan_conformed(archives: DataFrame, contract: SchemaContract = DENUE,
         for batch in batches:
             paths = batch.column("path").to_pylist()
             hrefs = batch.column("href").to_pylist()
-            for i, zf, member, header, has_short in _sound_members(batch, contract):
-                path, href, width = paths[i], hrefs[i], len(header)
+            for i, zf, member, parsed in _sound_members(batch, contract):
+                path, href, header = paths[i], hrefs[i], parsed.check.header
                 meta = zc.metadata_line(zf, contract.metadata_marker)
                 final = resolve_header(zc.header_names(header), contract.aliases, fold_accents)
                 position = {name: pos for pos, name in enumerate(final)}
                 extra_pos = [p for p, name in enumerate(final) if name not in known]
                 extra_keys = pa.array([final[p] for p in extra_pos], pa.string())
                 raw_json_pos = position.get("raw_extra_json")
-                for start, cols in zc.iter_member_columns(zf, member, width, has_short):
+                for start, cols in zc.iter_member_columns(zf, member, parsed):
                     cols = [zc.null_tokens_to_null(c, tokens) for c in cols]
                     n = len(cols[0])
                     null_col = pa.nulls(n, pa.string())

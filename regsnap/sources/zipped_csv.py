@@ -18,6 +18,7 @@ from __future__ import annotations
 import csv
 import io
 import zipfile
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -108,6 +109,21 @@ class MemberCheck:
     blank_lines: int | None = None
 
 
+@dataclass
+class ParsedMember:
+    """A member read through once by the vectorised parser.
+
+    ``shorts`` are the records with fewer fields than the header, as
+    (record_no, fields padded with NULL); the parser leaves them out of
+    ``batches``.  ``batches`` (records only, header removed) are kept when the
+    member is small enough, so a sound member need not be parsed twice."""
+
+    check: MemberCheck
+    shorts: list[tuple[int, list[str | None]]]
+    batches: list[pa.RecordBatch] | None
+    block_size: int = 1 << 22
+
+
 def _read_options(block_size: int) -> pacsv.ReadOptions:
     return pacsv.ReadOptions(
         encoding="latin-1", autogenerate_column_names=True, block_size=block_size,
@@ -115,59 +131,113 @@ def _read_options(block_size: int) -> pacsv.ReadOptions:
     )
 
 
+_TEXT_ONLY = pacsv.ConvertOptions(
+    column_types=_ALL_TEXT, strings_can_be_null=False, quoted_strings_can_be_null=False,
+    null_values=[], true_values=[], false_values=[],
+)
+
+
 def _convert_options() -> pacsv.ConvertOptions:
-    return pacsv.ConvertOptions(
-        column_types=_ALL_TEXT, strings_can_be_null=False, quoted_strings_can_be_null=False,
-        null_values=[], true_values=[], false_values=[],
-    )
+    return _TEXT_ONLY
 
 
-def _has_line_break(batch: pa.RecordBatch, start: int = 0) -> pa.Array:
+def _line_break_rows(batch: pa.RecordBatch) -> int:
     mask = None
-    for column in batch.columns:
-        col = column.slice(start)
+    for col in batch.columns:
         hit = pc.or_(pc.match_substring(col, "\n"), pc.match_substring(col, "\r"))
         mask = hit if mask is None else pc.or_(mask, hit)
-    return mask
+    return (pc.sum(mask).as_py() or 0) if mask is not None else 0
 
 
-def check_member(zf: zipfile.ZipFile, member: str, block_size: int = 1 << 22) -> MemberCheck:
-    """Read a member through with the vectorised parser, counting ragged and
-    multi-line records.  Raises :class:`ArchiveError` when it cannot be parsed."""
+def _fields_of(text: str) -> list[str]:
+    for row in csv.reader(io.StringIO(text, newline=""), strict=False):
+        return list(row)
+    return []
+
+
+# A parse block must hold the longest record; larger blocks are tried in turn.
+_MAX_BLOCK = 1 << 30
+
+
+def parse_member(zf: zipfile.ZipFile, member: str, keep_bytes: int = 64 << 20,
+                 block_size: int = 1 << 22, count_multiline: bool = False) -> ParsedMember:
+    """Read a member through once: header, record counts, ragged records and,
+    with ``count_multiline``, records holding a line break.  Raises
+    :class:`ArchiveError` when it cannot be parsed."""
+    while True:
+        try:
+            return _parse_member(zf, member, keep_bytes, block_size, count_multiline)
+        except _BlockTooSmall:
+            if block_size >= _MAX_BLOCK or zf.getinfo(member).file_size < block_size:
+                raise ArchiveError("read", "a record is longer than the largest parse block")
+            block_size *= 16
+
+
+class _BlockTooSmall(Exception):
+    pass
+
+
+def _parse_member(zf: zipfile.ZipFile, member: str, keep_bytes: int, block_size: int,
+                  count_multiline: bool) -> ParsedMember:
     check = MemberCheck()
-    ragged: list[int] = []
+    shorts: list[tuple[int, list[str | None]]] = []
+    unnumbered = []
 
     def on_invalid(row) -> str:
-        ragged.append(row.actual_columns - row.expected_columns)
+        if row.actual_columns > row.expected_columns:
+            check.long_records += 1
+        elif row.number is None:
+            unnumbered.append(row.text)
+        else:
+            fields = _fields_of(row.text)
+            # row numbers count non-empty rows from 1, the header included
+            shorts.append((row.number - 2, fields + [None] * (row.expected_columns - len(fields))))
         return "skip"
 
     parse = pacsv.ParseOptions(newlines_in_values=True, invalid_row_handler=on_invalid)
+    kept: list[pa.RecordBatch] | None = []
+    size = 0
     first = True
     try:
         with zf.open(member) as handle:
             reader = pacsv.open_csv(handle, read_options=_read_options(block_size),
                                     parse_options=parse, convert_options=_convert_options())
             for batch in reader:
-                start = 0
                 if first and batch.num_rows:
                     check.header = [batch.column(i)[0].as_py() for i in range(batch.num_columns)]
-                    start, first = 1, False
-                n = batch.num_rows - start
-                if n > 0:
-                    check.records += n
-                    check.multiline_records += pc.sum(_has_line_break(batch, start)).as_py() or 0
+                    batch = batch.slice(1)
+                    first = False
+                if batch.num_rows == 0:
+                    continue
+                check.records += batch.num_rows
+                if count_multiline:
+                    check.multiline_records += _line_break_rows(batch)
+                if kept is not None:
+                    size += batch.nbytes
+                    kept = kept + [batch] if size <= keep_bytes else None
     except pa.ArrowInvalid as exc:
-        if "Empty CSV file" in str(exc):
+        text = str(exc)
+        if "straddling" in text or ("cannot infer number of columns" in text
+                                    and zf.getinfo(member).file_size > 0):
+            raise _BlockTooSmall() from exc
+        if "Empty CSV file" in text:
             raise ArchiveError("read", "No columns to parse from file") from exc
-        raise ArchiveError("read", str(exc)) from exc
+        raise ArchiveError("read", text) from exc
     except (zipfile.BadZipFile, OSError, EOFError, RuntimeError, NotImplementedError) as exc:
         raise ArchiveError("read", str(exc)) from exc
     if first:
         raise ArchiveError("read", "No columns to parse from file")
-    check.short_records = sum(1 for d in ragged if d < 0)
-    check.long_records = sum(1 for d in ragged if d > 0)
-    check.records += len(ragged)
-    return check
+    if unnumbered:
+        raise ArchiveError("read", "ragged records without a position")
+    check.short_records = len(shorts)
+    check.records += len(shorts) + check.long_records
+    check.multiline_records += sum(1 for _, f in shorts if any(v and ("\n" in v or "\r" in v) for v in f))
+    return ParsedMember(check, sorted(shorts), kept, block_size)
+
+
+def check_member(zf: zipfile.ZipFile, member: str, block_size: int = 1 << 22) -> MemberCheck:
+    """Facts of a member read through with the vectorised parser."""
+    return parse_member(zf, member, keep_bytes=0, block_size=block_size, count_multiline=True).check
 
 
 def audit_member(zf: zipfile.ZipFile, member: str) -> MemberCheck:
@@ -199,51 +269,59 @@ def audit_member(zf: zipfile.ZipFile, member: str) -> MemberCheck:
 
 
 def iter_member_columns(
-    zf: zipfile.ZipFile, member: str, width: int, has_short: bool,
-    batch_rows: int = 8192, block_size: int = 1 << 22,
+    zf: zipfile.ZipFile, member: str, parsed: ParsedMember,
 ) -> Iterator[tuple[int, list[pa.Array]]]:
-    """Data records of a member as ``(first_record_no, columns)``, each column a
-    text array of the record batch; short records are padded with NULL.
-
-    The member must have been checked first: it has no record longer than
-    its header.  Clean members go through the vectorised parser; members
-    with short records through the standard-library reader, which pads."""
-    if not has_short:
-        parse = pacsv.ParseOptions(newlines_in_values=True)
-        with zf.open(member) as handle:
-            reader = pacsv.open_csv(handle, read_options=_read_options(block_size),
-                                    parse_options=parse, convert_options=_convert_options())
-            record_no = 0
-            first = True
-            for batch in reader:
-                if first and batch.num_rows:
-                    batch = batch.slice(1)
-                    first = False
-                if batch.num_rows == 0:
-                    continue
-                yield record_no, [batch.column(i) for i in range(width)]
-                record_no += batch.num_rows
-        return
-    with zf.open(member) as raw:
-        text = io.TextIOWrapper(raw, encoding="latin-1", newline="")
-        rows: list[list[str | None]] = []
-        record_no = 0
-        header_seen = False
-        for row in csv.reader(text, strict=False):
-            if not row:
-                continue
-            if not header_seen:
-                header_seen = True
-                continue
-            if len(row) < width:
-                row = row + [None] * (width - len(row))
-            rows.append(row)
-            if len(rows) >= batch_rows:
-                yield record_no, [pa.array(col, pa.string()) for col in zip(*rows)]
-                record_no += len(rows)
-                rows = []
-        if rows:
-            yield record_no, [pa.array(col, pa.string()) for col in zip(*rows)]
+    """Data records of a sound member as ``(first_record_no, columns)``, each
+    column a text array; short records are put back in place, padded with NULL.
+
+    Uses the batches kept by :func:`parse_member`, or parses the member again
+    when it was too large to keep."""
+    width = len(parsed.check.header)
+    batches = parsed.batches if parsed.batches is not None else _reparse(zf, member, parsed.block_size)
+    shorts = deque(parsed.shorts)
+    next_no = 0
+
+    def one_row(values: list[str | None]) -> list[pa.Array]:
+        return [pa.array([v], pa.string()) for v in values[:width]]
+
+    for batch in batches:
+        pieces: list[list[pa.Array]] = []
+        first_no, taken = next_no, 0
+        while True:
+            while shorts and shorts[0][0] == next_no:
+                pieces.append(one_row(shorts.popleft()[1]))
+                next_no += 1
+            if taken >= batch.num_rows:
+                break
+            room = batch.num_rows - taken
+            if shorts:
+                if shorts[0][0] < next_no:
+                    raise ArchiveError("read", "ragged record positions out of order")
+                room = min(room, shorts[0][0] - next_no)
+            part = batch.slice(taken, room)
+            pieces.append([part.column(i) for i in range(width)])
+            taken += room
+            next_no += room
+        if pieces:
+            yield first_no, [pieces[0][i] if len(pieces) == 1 else pa.concat_arrays([p[i] for p in pieces])
+                             for i in range(width)]
+    while shorts:
+        yield next_no, one_row(shorts.popleft()[1])
+        next_no += 1
+
+
+def _reparse(zf: zipfile.ZipFile, member: str, block_size: int) -> Iterator[pa.RecordBatch]:
+    parse = pacsv.ParseOptions(newlines_in_values=True, invalid_row_handler=lambda row: "skip")
+    with zf.open(member) as handle:
+        reader = pacsv.open_csv(handle, read_options=_read_options(block_size),
+                                parse_options=parse, convert_options=_convert_options())
+        first = True
+        for batch in reader:
+            if first and batch.num_rows:
+                batch = batch.slice(1)
+                first = False
+            if batch.num_rows:
+                yield batch
 
 
 def null_tokens_to_null(column: pa.Array, tokens: pa.Array) -> pa.Array:
