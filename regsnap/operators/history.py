@@ -45,9 +45,12 @@ def sector_growth(yearly: DataFrame, chain: DataFrame) -> DataFrame:
               .agg(F.count_distinct("id").alias("establishments")))
     current = counts.join(F.broadcast(chain.select("federation", "snapshot_period", "previous_period")),
                           ["federation", "snapshot_period"], "left")
-    before = counts.select("federation", "sector", F.col("snapshot_period").alias("previous_period"),
-                           F.col("establishments").alias("before"))
-    joined = current.join(before, ["federation", "sector", "previous_period"], "left")
+    before = counts.select(F.col("federation").alias("b_fed"), F.col("sector").alias("b_sector"),
+                           F.col("snapshot_period").alias("b_period"), F.col("establishments").alias("before"))
+    # a NULL sector is a group of its own, so sectors are matched null-safely
+    on = ((current["federation"] == before["b_fed"]) & current["sector"].eqNullSafe(before["b_sector"])
+          & (current["previous_period"] == before["b_period"]))
+    joined = current.join(before, on, "left")
     prev = F.when(F.col("previous_period").isNotNull(), F.coalesce("before", F.lit(0)))
     return joined.select(
         "federation", "sector", "snapshot_period", "establishments", "previous_period",
