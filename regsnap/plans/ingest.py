@@ -290,3 +290,12 @@ def append_table(spark: SparkSession, base_dir: str, table: str | None = None) -
     name = table or _fresh_table()
     location = scratch_dir(spark, name)
     return sinks.append_table(inputs.conformed, name, location, inputs.contract)
+
+
+def fetch_archives(spark: SparkSession, base_dir: str, landing_root: str | None = None,
+                   max_parallel: int = 8) -> DataFrame:
+    """Download every selected link's archive to ``landing_root`` (a fresh folder
+    under the checkpoint folder by default); one row per link with its outcome."""
+    from regsnap.operators.fetch import fetch_archives as fetch
+    manifest = links.discover_links(Inputs(spark, base_dir).pages)
+    return fetch(manifest, landing_root or scratch_dir(spark, "landing"), max_parallel=max_parallel)
