@@ -13,6 +13,54 @@ from pyspark.sql import functions as F
 
 MAX_ATTEMPTS = 3
 
+# The same reports as plain SQL over a ``fetch_attempts`` table (DuckDB dialect),
+# stated independently of the DataFrame code as a check of it.
+FETCH_OUTCOMES_SQL = """
+WITH attempts AS (
+    SELECT * FROM fetch_attempts QUALIFY row_number() OVER (PARTITION BY attempt_id) = 1
+),
+per_run AS (
+    SELECT href, run_id, count(*) AS n, count(*) FILTER (WHERE error IS NULL) AS ok
+    FROM attempts GROUP BY href, run_id
+),
+latest AS (
+    SELECT href, error AS last_error FROM attempts
+    QUALIFY row_number() OVER (PARTITION BY href ORDER BY started_at DESC, attempt_id DESC) = 1
+)
+SELECT r.href,
+       CAST(sum(n) AS BIGINT) AS attempts,
+       CAST(count(*) AS BIGINT) AS runs,
+       CAST(sum(ok) AS BIGINT) AS successes,
+       CAST(count(*) FILTER (WHERE n >= 3 AND ok = 0) AS BIGINT) AS exhausted_runs,
+       (SELECT max(started_at) FROM attempts a WHERE a.href = r.href) AS last_started_at,
+       any_value(l.last_error) AS last_error,
+       sum(ok) > 0 AS landed
+FROM per_run r JOIN latest l USING (href)
+GROUP BY r.href
+"""
+
+FETCH_RUN_SUMMARY_SQL = """
+WITH attempts AS (
+    SELECT * FROM fetch_attempts QUALIFY row_number() OVER (PARTITION BY attempt_id) = 1
+),
+per_href AS (
+    SELECT run_id, href, count(*) AS n, count(*) FILTER (WHERE error IS NULL) AS ok,
+           count(*) FILTER (WHERE attempt > 1) AS retries, min(started_at) AS started_at,
+           max(finished_at) AS finished_at, sum(bytes_received) FILTER (WHERE error IS NULL) AS bytes_landed
+    FROM attempts GROUP BY run_id, href
+)
+SELECT run_id,
+       CAST(count(*) AS BIGINT) AS hrefs,
+       CAST(count(*) FILTER (WHERE ok > 0) AS BIGINT) AS landed_hrefs,
+       CAST(count(*) FILTER (WHERE n >= 3 AND ok = 0) AS BIGINT) AS exhausted_hrefs,
+       CAST(sum(n) AS BIGINT) AS attempts,
+       CAST(sum(retries) AS BIGINT) AS retries,
+       min(started_at) AS started_at,
+       max(finished_at) AS finished_at,
+       CAST(coalesce(sum(bytes_landed), 0) AS BIGINT) AS bytes_landed
+FROM per_href GROUP BY run_id
+"""
+
 
 def distinct_attempts(attempts: DataFrame) -> DataFrame:
     return attempts.dropDuplicates(["attempt_id"])

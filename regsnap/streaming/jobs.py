@@ -139,6 +139,17 @@ def latest_versions(spark: SparkSession, folder: str, keys: list[str]) -> DataFr
             .drop("_rank", "batch_id"))
 
 
+# The final result of the hourly landing monitor as plain SQL over a
+# ``landed_archives`` table (DuckDB dialect), as a check of the stream.
+LANDINGS_PER_HOUR_SQL = """
+SELECT date_trunc('hour', landed_at) AS window_start,
+       CAST(count(*) AS BIGINT) AS archives,
+       CAST(sum(length) AS BIGINT) AS bytes,
+       CAST(count(*) FILTER (WHERE length = 0) AS BIGINT) AS empty_archives
+FROM landed_archives GROUP BY 1
+"""
+
+
 def landed_archives_per_hour(spark: SparkSession, base_dir: str, checkpoint: str | None = None,
                              output: str | None = None, lateness: str = "400 days",
                              max_files_per_trigger: int | None = None) -> DataFrame:
