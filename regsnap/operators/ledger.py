@@ -85,6 +85,14 @@ def completeness_ratio(run: DataFrame) -> DataFrame:
     return run.select("processed_files", "expected_files", ratio.cast("double").alias("completeness_ratio"))
 
 
+def ratio_of(processed: int, expected: int) -> float:
+    """The completeness ratio of two counts, rounded half away from zero to 4 places."""
+    from decimal import ROUND_HALF_UP, Decimal
+    if expected == 0:
+        return 1.0
+    return float((Decimal(processed) / Decimal(expected)).quantize(Decimal("0.0001"), ROUND_HALF_UP))
+
+
 def landing_reconciliation(manifest: DataFrame, landed: DataFrame) -> DataFrame:
     """Links never landed, and landed archives no selected link points to."""
     wanted = manifest.groupBy("fetch_key").agg(F.count("*").alias("links"))
@@ -101,7 +109,7 @@ def run_report(run: DataFrame, stats: DataFrame, failures: DataFrame, warnings:
     """One row: totals, start and end times, the ratio, the file reports and
     the errors in link order, with warnings first.  ``run`` is the one-row
     totals; the lists come from one aggregation over stats and failures."""
-    totals = run.first().asDict()
+    totals = run.collect()[0].asDict()
     report_cols = [c for c in stats.columns if c != "link_order"]
     stacked = (stats.select("link_order", F.struct(*report_cols).alias("file"))
                .unionByName(failures.select("link_order", "run_message"), allowMissingColumns=True))
@@ -110,7 +118,7 @@ def run_report(run: DataFrame, stats: DataFrame, failures: DataFrame, warnings:
                                            F.struct("link_order", "file")))).alias("files"),
         F.sort_array(F.collect_list(F.when(F.col("run_message").isNotNull(),
                                            F.struct("link_order", "run_message")))).alias("errs"))
-    ratio = completeness_ratio(run).first()["completeness_ratio"]
+    ratio = ratio_of(totals["processed_files"], totals["expected_files"])
     warn = F.array(*[F.lit(w) for w in warnings]).cast("array<string>")
     return lists.select(
         F.lit(started_at).cast("timestamp").alias("started_at"),

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from regsnap.contract import DENUE, SchemaContract
 from regsnap.functions import html, urls
@@ -97,13 +96,21 @@ def with_link_order(links: DataFrame, max_files: int | None = None) -> DataFrame
     return rank_rows(links, keys, "link_order")
 
 
-def rank_rows(df: DataFrame, keys: list[Column], name: str) -> DataFrame:
-    """Consecutive 0-based rank by ``keys``: a distributed sort, then each
-    partition's rows are numbered from the count of the partitions before it."""
-    ordered = df.orderBy(*keys)
-    schema = T.StructType(ordered.schema.fields + [T.StructField(name, T.IntegerType(), False)])
-    ranked = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], int(pair[1])))
-    return df.sparkSession.createDataFrame(ranked, schema)
+def rank_rows(df: DataFrame, keys: list[Column], name: str, partitions: int | None = None) -> DataFrame:
+    """Consecutive 0-based rank by ``keys`` (which must identify rows), computed
+    without gathering rows in one task: rows are range-partitioned by the keys,
+    numbered within their partition, and offset by the row counts of the
+    partitions before theirs (a table of one row per partition)."""
+    n = partitions or max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    spread = df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id())
+    local = spread.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*keys)) - 1).cache()
+    sizes = local.groupBy("_part").agg(F.count("*").alias("_size"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0)))
+    return (local.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
+            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+            .drop("_part", "_local", "_offset"))
 
 
 def limit_links(links: DataFrame, max_files: int | None) -> DataFrame:
@@ -113,9 +120,10 @@ def limit_links(links: DataFrame, max_files: int | None) -> DataFrame:
 
 def discover_links(pages: DataFrame, contract: SchemaContract = DENUE, mode: str = "strict",
                    federation_filter: str | list[str] | None = None,
-                   max_files: int | None = None) -> DataFrame:
-    """The manifest of links to fetch: abs_href, link_order, text, federation, fetch_key."""
-    deduped = deduped_archive_links(pages, contract, mode)
+                   max_files: int | None = None, found: DataFrame | None = None) -> DataFrame:
+    """The manifest of links to fetch: abs_href, link_order, text, federation, fetch_key.
+    ``found`` may carry the archive links of ``pages`` already computed."""
+    deduped = dedupe_links(found if found is not None else archive_links(pages, contract, mode))
     selected = with_link_order(filter_federations(deduped, federation_filter), max_files)
     return selected.select("abs_href", "link_order", "text", "federation",
                            urls.fetch_key(F.col("abs_href")).alias("fetch_key"))
@@ -132,9 +140,11 @@ def deduped_archive_links(pages: DataFrame, contract: SchemaContract = DENUE,
     return dedupe_links(archive_links(pages, contract, mode))
 
 
-def reconcile_link_count(pages: DataFrame, contract: SchemaContract = DENUE) -> DataFrame:
+def reconcile_link_count(pages: DataFrame, contract: SchemaContract = DENUE,
+                         found: DataFrame | None = None) -> DataFrame:
     """Per capture: archive link count, the page's count badge, and whether they agree."""
-    counts = (archive_links(pages, contract).groupBy("page_id")
+    found = found if found is not None else archive_links(pages, contract)
+    counts = (found.groupBy("page_id")
               .agg(F.count_distinct("abs_href").alias("link_count")))
     text = html.element_text_by_id(F.col("html"), contract.count_badge_id)
     trimmed = F.regexp_replace(text, r"(?U)^\s+|\s+$", "")

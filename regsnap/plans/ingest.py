@@ -102,14 +102,17 @@ def ingest(spark: SparkSession, base_dir: str, opts: IngestOptions | None = None
     inputs = Inputs(spark, base_dir, opts.contract, opts.run_ts)
 
     # links: the manifest is written once per run and reused on restart
+    # archive links of the captures: one small table shared by the manifest,
+    # the discovered count and the badge check
+    found = links.archive_links(inputs.pages, opts.contract).cache()
     manifest_path = f"{state}/manifest"
     if not _exists(spark, manifest_path):
         selected = links.discover_links(inputs.pages, opts.contract, federation_filter=opts.federation_filter,
-                                        max_files=opts.max_files)
+                                        max_files=opts.max_files, found=found)
         selected.write.mode("overwrite").parquet(manifest_path)
     manifest = spark.read.parquet(manifest_path)
-    discovered = links.deduped_archive_links(inputs.pages, opts.contract)
-    badge = links.reconcile_link_count(inputs.pages, opts.contract)
+    discovered = links.dedupe_links(found)
+    badge = links.reconcile_link_count(inputs.pages, opts.contract, found=found)
     warnings = [BADGE_WARNING] if badge.where(~F.col("matches")).limit(1).count() else []
 
     # per-archive facts of the selected archives only
