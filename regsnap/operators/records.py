@@ -82,6 +82,41 @@ def union_snapshots(conformed: DataFrame, contract: SchemaContract = DENUE) -> D
     return conformed.select(*contract.columns)
 
 
+def conform_frame(df: DataFrame, snapshot_period: str, source_file: str, federation: str,
+                  run_ts: datetime, contract: SchemaContract = DENUE,
+                  fold_accents: bool = False) -> tuple[DataFrame, list[str], list[str]]:
+    """Lay out any DataFrame of source records by the contract.
+
+    Its column names are resolved like an archive header (snake case,
+    aliases, leftmost wins); values are cast to text.  Returns the 48-column
+    frame, the required columns it lacks, and its sorted unknown columns."""
+    from regsnap.functions.names import resolve_header, snake_case
+    resolved_names = [contract.aliases.get(snake_case(c, fold_accents), snake_case(c, fold_accents))
+                      for c in df.columns]
+    final = resolve_header(df.columns, contract.aliases, fold_accents)
+    position = {name: pos for pos, name in enumerate(final)}
+    known = set(contract.columns)
+    extras = [pos for pos, name in enumerate(final) if name not in known]
+    src = [F.col(f"`{c}`") for c in df.columns]
+    cols = [(src[position[c]].cast("string") if c in position else F.lit(None).cast("string")).alias(c)
+            for c in contract.source_columns]
+    lineage = {"snapshot_period": F.lit(snapshot_period), "source_file": F.lit(source_file),
+               "federation": F.lit(federation), "schema_version": F.lit(contract.schema_version),
+               "extraction_ts": F.lit(format_run_ts(run_ts))}
+    cols += [lineage[c].alias(c) for c in contract.lineage_columns if c != "raw_extra_json"]
+    if extras:
+        packed = F.to_json(F.create_map(*[x for p in extras for x in
+                                          (F.lit(final[p]), F.coalesce(src[p].cast("string"), F.lit("")))]))
+    elif "raw_extra_json" in position:
+        packed = src[position["raw_extra_json"]].cast("string")
+    else:
+        packed = F.lit(None).cast("string")
+    cols.append(packed.alias("raw_extra_json"))
+    missing = sorted(set(contract.required) - set(resolved_names))
+    unknown = sorted({final[p] for p in extras})
+    return df.select(*cols), missing, unknown
+
+
 def union_frames(frames: list[DataFrame], contract: SchemaContract = DENUE) -> DataFrame:
     """UNION ALL of record DataFrames of different layouts, by column name,
     padding absent contract columns with NULL."""
