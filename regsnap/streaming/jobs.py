@@ -16,7 +16,6 @@ periodically; a restart resumes from the checkpoint.
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -71,10 +70,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 # --- incremental load ---------------------------------------------------------------
 
-def archive_key(path: str) -> str:
-    return hashlib.sha256(path.encode("utf-8")).hexdigest()[:16]
-
-
 def ingest_incremental(spark: SparkSession, base_dir: str, checkpoint: str | None = None,
                        output: str | None = None, contract: SchemaContract = DENUE,
                        max_files_per_trigger: int | None = None) -> DataFrame:
@@ -177,18 +172,27 @@ def landed_archives_per_hour(spark: SparkSession, base_dir: str, checkpoint: str
 
 
 def stream_fetch_status(spark: SparkSession, base_dir: str, checkpoint: str | None = None,
-                        output: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                        output: str | None = None, max_files_per_trigger: int | None = None,
+                        dedupe_horizon: str | None = None) -> DataFrame:
     """Current state of every requested URL from the attempt log as it arrives.
 
     Copies of an attempt are dropped across the whole stream (state keyed by
     attempt_id); per URL the state keeps the latest attempt by
     (started_at, attempt_id) and whether any attempt succeeded.  Both are
-    order-independent, so late rows only win when they are later."""
+    order-independent, so late rows only win when they are later.
+
+    The copy state grows with the log.  ``dedupe_horizon`` (for example
+    ``"30 days"``) bounds it with a watermark on ``started_at``; because the
+    per-URL aggregates ignore copies anyway, only rows later than the horizon
+    are affected, and those are dropped as too late."""
     configure(spark)
     paths = stream_paths(spark, "fetch-status", checkpoint, output)
     stream = (table_stream(spark, base_dir, "fetch_attempts", max_files_per_trigger)
-              .withColumn("started_at", F.col("started_at").cast("timestamp"))
-              .dropDuplicates(["attempt_id"]))
+              .withColumn("started_at", F.col("started_at").cast("timestamp")))
+    if dedupe_horizon:
+        stream = stream.withWatermark("started_at", dedupe_horizon).dropDuplicatesWithinWatermark(["attempt_id"])
+    else:
+        stream = stream.dropDuplicates(["attempt_id"])
     status = (stream.groupBy("href")
               .agg(F.max(F.struct("started_at", "attempt_id", "run_id", "error")).alias("latest"),
                    F.max(F.col("error").isNull()).alias("landed_ever"))
@@ -229,13 +233,15 @@ def stream_new_releases(spark: SparkSession, base_dir: str, checkpoint: str | No
         capture_rows = (ok.select("page_id", "url", "captured_at")
                         .join(found, "page_id", "left")
                         .withColumn("url_key", F.substring(F.sha2("url", 256), 1, 16)))
-        (capture_rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(captures_dir))
-        if not _exists(session, captures_dir):
+        capture_rows = capture_rows.withColumn("batch_id", F.lit(batch_id).cast("long")).cache()
+        (capture_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("url_key", "batch_id").parquet(captures_dir))
+        touched = [r[0] for r in capture_rows.select("url_key").distinct().collect()]
+        capture_rows.unpersist()
+        if not touched:
             return
-        touched = capture_rows.select("url_key").distinct()
-        history = (session.read.parquet(captures_dir).join(touched, "url_key", "left_semi")
+        # partition pruning: only the history of the page URLs this batch touched is read
+        history = (session.read.parquet(captures_dir).where(F.col("url_key").isin(touched))
                    .drop("batch_id").dropDuplicates(["page_id", "abs_href"]))
         alerts = _alerts_from_captures(history)
         (alerts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

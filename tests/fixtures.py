@@ -1,4 +1,5 @@
-"""Small made-up raw folders: portal captures, landed zips and catalogs."""
+"""Small raw folders made up for the tests: portal captures, landed zips and
+catalogs.  Names, codes and URLs are invented."""
 
 from __future__ import annotations
 

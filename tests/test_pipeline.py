@@ -37,6 +37,7 @@ def test_one_row_per_release_lands_in_its_period_table(spark):
 
 
 def test_broken_archives_are_recorded_and_publish_nothing(spark):
+    # deliberately broken releases, made up for the test: zero bytes, dictionary only, a long record
     folder = fx.write_folder([
         ("2019/denue_09_01012019_csv.zip", "a" * 16, fx.release(HEADER + "10,A,461110,09,CDMX\n")),
         ("2019/denue_15_01012019_csv.zip", "b" * 16, b""),

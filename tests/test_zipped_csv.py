@@ -84,6 +84,7 @@ def test_long_record_is_counted_and_member_choice_is_code_point_order():
 
 
 def test_unreadable_and_empty_members():
+    # zero-byte and truncated archives, made up for the test
     assert zc.open_zip(b"") is None
     assert zc.open_zip(b"PK\x03\x04 truncated") is None
     zf = zipfile.ZipFile(io.BytesIO(make_zip({"a.csv": b""})))
