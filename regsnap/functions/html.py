@@ -101,10 +101,11 @@ def anchor_text(inner: Column) -> Column:
 
 
 def element_text_by_id(html_col: Column, element_id: str) -> Column:
-    """Text of the first element whose id attribute equals ``element_id``, or NULL."""
-    pattern = (r"(?is)<[a-z][a-z0-9]*\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*?[\s/]id\s*=\s*"
-               r"(?:\"" + element_id + r"\"|'" + element_id + r"'|" + element_id + r"(?=[\s/>]))"
-               r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*>(.*?)<")
+    """Text of the first element whose id attribute equals ``element_id`` (inner
+    tags removed, references decoded), or NULL when there is none."""
+    quoted = "|".join([f'"{element_id}"', f"'{element_id}'", f"{element_id}(?=[\\s/>])"])
+    pattern = (r"(?is)<([a-z][a-z0-9]*)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*?[\s/]id\s*=\s*(?:" + quoted + r")"
+               r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*>(.*?)(?:</\1\s*>|\z)")
     visible = visible_html(html_col)
-    found = visible.rlike(pattern)
-    return F.when(found, decode_entities(F.regexp_extract(visible, pattern, 1)))
+    inner = F.regexp_replace(F.regexp_extract(visible, pattern, 2), r"(?s)<[^>]*>", "")
+    return F.when(visible.rlike(pattern), decode_entities(inner))

@@ -106,3 +106,9 @@ def test_discovery_job_writes_and_reads_back_the_manifest(spark):
     folder = fx.write_folder([("2019/denue_09_01012019_csv.zip", "a" * 16, fx.release("id\n1\n"))])
     manifest = discovery.discover_links(spark, folder)
     assert manifest.count() == 1 and manifest.first()["federation"] == "09"
+
+
+def test_badge_text_inside_nested_markup(spark):
+    html = '<div><span class="b" id=badge_denue><b>&nbsp;7</b></span></div><span id="badge_denue">9</span>'
+    df = pages(spark, [(1, URL, None, 200, html)])
+    assert L.reconcile_link_count(df).first()["badge"] == 7
