@@ -98,3 +98,23 @@ def latest_release_per_period(processed: DataFrame) -> DataFrame:
 
 def year_periods(df: DataFrame) -> DataFrame:
     return df.where(F.col("snapshot_period").rlike(r"^[0-9]{4}$"))
+
+
+def release_size_changes(facts: DataFrame) -> DataFrame:
+    """Per federation, every loadable release with its record count and bytes
+    next to the previous release's (ordered by period, then path), and the
+    ratio of the two counts, to catch truncated or doubled publications.
+
+    ``facts`` has one row per archive: path, federation, snapshot_period,
+    length, records and processed."""
+    from pyspark.sql import Window
+    w = Window.partitionBy("federation").orderBy("snapshot_period", "path")
+    ok = facts.where("processed").select("federation", "snapshot_period", "path", "records", "length")
+    prev = (ok.withColumn("previous_path", F.lag("path").over(w))
+            .withColumn("previous_records", F.lag("records").over(w))
+            .withColumn("previous_length", F.lag("length").over(w)))
+    ratio = F.when(F.col("previous_records") > 0, F.col("records") / F.col("previous_records"))
+    return prev.select("federation", "snapshot_period", "path", F.col("records").cast("long"),
+                       F.col("length").alias("bytes"), "previous_path",
+                       F.col("previous_records").cast("long"), F.col("previous_length").alias("previous_bytes"),
+                       ratio.alias("records_ratio"))

@@ -83,3 +83,8 @@ def mojibake_values(spark: SparkSession, base_dir: str) -> DataFrame:
     fields = archives.scan_zipped_csv(inputs.archives, inputs.contract)
     loadable = inputs.inspected.where(F.col("error_stage").isNull())
     return audits.mojibake_values(fields, loadable)
+
+
+def release_size_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each loadable release's size against the federation's previous release."""
+    return releases.release_size_changes(Inputs(spark, base_dir).archive_facts)
