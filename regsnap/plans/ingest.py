@@ -109,7 +109,7 @@ def ingest(spark: SparkSession, base_dir: str, opts: IngestOptions | None = None
     if not _exists(spark, manifest_path):
         selected = links.discover_links(inputs.pages, opts.contract, federation_filter=opts.federation_filter,
                                         max_files=opts.max_files, found=found)
-        selected.write.mode("overwrite").parquet(manifest_path)
+        selected.write.mode("errorifexists").parquet(manifest_path)
     manifest = spark.read.parquet(manifest_path)
     discovered = links.dedupe_links(found)
     badge = links.reconcile_link_count(inputs.pages, opts.contract, found=found)

@@ -155,32 +155,51 @@ def establishment_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def upsert_current_registry(spark: SparkSession, base_dir: str, registry_dir: str | None = None) -> DataFrame:
     """Merge the yearly snapshots into a registry table, one period at a time
-    in ascending order.  Each merged version is written to ``registry_dir``
-    (a fresh folder under the checkpoint folder by default) together with the
-    list of applied periods, so a period already applied is skipped."""
+    in ascending order.
+
+    Each merged version is written to ``registry_dir`` (a fresh folder under
+    the checkpoint folder by default) as ``v<n>``, and the period it applied
+    is recorded in ``applied``.  A later run over the same folder starts from
+    the latest version and merges only periods after the last one applied, so
+    re-merging an applied period changes nothing."""
     from regsnap.session import scratch_dir
     inputs = Inputs(spark, base_dir)
-    yearly = year_periods(inputs.yearly).cache()
+    root = (registry_dir or scratch_dir(spark, "registry")).rstrip("/")
+    applied_dir = f"{root}/applied"
+    done = {}
+    if _exists(spark, applied_dir):
+        done = {r["snapshot_period"]: r["version"] for r in spark.read.parquet(applied_dir).collect()}
+    last_period = max(done) if done else None
+    version = max(done.values()) if done else -1
+    registry = (spark.read.parquet(f"{root}/v{version:04d}") if done
+                else H.empty_registry(spark, inputs.contract))
+    # the periods and their federations: one row per year period
     plan = (year_periods(inputs.chosen_releases)
             .groupBy("snapshot_period").agg(F.sort_array(F.collect_set("federation")).alias("feds"))
             .orderBy("snapshot_period").collect())
-    root = registry_dir or scratch_dir(spark, "registry")
-    registry = H.empty_registry(spark, inputs.contract)
-    applied: set[str] = set()
-    for i, row in enumerate(plan):
+    todo = [r for r in plan if last_period is None or r["snapshot_period"] > last_period]
+    yearly = year_periods(inputs.yearly).cache() if todo else None
+    for row in todo:
         period, feds = row["snapshot_period"], list(row["feds"])
-        if period in applied:
-            continue
+        version += 1
         snapshot = H.period_snapshot(yearly, period, inputs.contract)
         merged = H.merge_period(registry, snapshot, period, feds, inputs.contract)
-        target = f"{root}/v{i:04d}"
+        target = f"{root}/v{version:04d}"
         merged.write.mode("overwrite").parquet(target)
+        spark.createDataFrame([(period, version)], "snapshot_period string, version int") \
+            .write.mode("append").parquet(applied_dir)
         registry = spark.read.parquet(target)
-        applied.add(period)
-    yearly.unpersist()
+    if yearly is not None:
+        yearly.unpersist()
     return registry.select(*H.REGISTRY_COLUMNS)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 # --- linking, zones and classification ------------------------------------------------------
 
 def link_establishments_across_ids(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -107,3 +107,15 @@ def test_registry_merged_period_by_period(spark, folder, yearly_cache):
                 e.update(status="closed", closed=p)
     want = {(i, e["federation"], e["status"], e["first"], e["last"], e["closed"], e["updates"]) for i, e in reg.items()}
     assert {tuple(r) for r in record_jobs.upsert_current_registry(spark, folder).collect()} == want
+
+
+def test_registry_rerun_changes_nothing(spark, data_dir):
+    import os
+    import tempfile
+    folder = os.path.join(data_dir, "sf0.001")
+    root = tempfile.mkdtemp(prefix="registry-")
+    first = {tuple(r) for r in record_jobs.upsert_current_registry(spark, folder, registry_dir=root).collect()}
+    versions = sorted(n for n in os.listdir(root) if n.startswith("v"))
+    again = {tuple(r) for r in record_jobs.upsert_current_registry(spark, folder, registry_dir=root).collect()}
+    assert again == first
+    assert sorted(n for n in os.listdir(root) if n.startswith("v")) == versions
