@@ -11,7 +11,7 @@ shuffles spread by id, never one federation in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regsnap.contract import DENUE, SchemaContract

@@ -3,7 +3,6 @@
 import json
 import os
 
-from pyspark.sql import functions as F
 
 from regsnap.plans import archive_jobs, ingest, record_jobs
 from tests import fixtures as fx
