@@ -50,6 +50,27 @@ def resolve_header(names: list[str], aliases: dict[str, str], fold: bool = False
     return final
 
 
+def snapshot_period(file_name: str, metadata_line: str | None, period_pattern: str,
+                    metadata_prefix: str) -> str:
+    """Year in the file name, else the cleaned metadata identifier, else ``unknown``."""
+    found = re.search(period_pattern, file_name)
+    if found:
+        return found.group(1)
+    if metadata_line is None:
+        return "unknown"
+    ident = metadata_line.split("\n", 1)[0].replace(metadata_prefix, "").strip()
+    return ident.replace(".", "_").replace("-", "_").lower()
+
+
+def federation_code(url: str, pattern: str) -> str | None:
+    """Federation code in a URL (a lone digit padded to two), or None."""
+    found = re.search(pattern, url)
+    if not found or found.group(1) == "":
+        return None
+    code = found.group(1)
+    return code.zfill(2) if len(code) == 1 else code
+
+
 def table_slug(period: str, prefix: str) -> str:
     cleaned = _NON_TABLE.sub("_", period.lower()).strip("_")
     return f"{prefix}{cleaned or 'unknown'}"

@@ -45,12 +45,18 @@ def pack_extras(scanned: DataFrame) -> DataFrame:
                           extras_json(F.col("extras"), F.col("source_extra_json")).alias("raw_extra_json"))
 
 
-def lineage_columns(path: Column, href: Column, metadata_line: Column, run_ts: datetime,
-                    contract: SchemaContract = DENUE) -> dict[str, Column]:
+def lineage_columns(scanned: DataFrame, run_ts: datetime, contract: SchemaContract = DENUE) -> dict[str, Column]:
+    """Period, source file, federation, schema version and load time of each record.
+    Scanned archives carry their period and federation already (computed once per
+    archive); other inputs derive them from path, href and metadata line."""
+    have = set(scanned.columns)
+    period = (F.col("snapshot_period") if "snapshot_period" in have
+              else snapshot_period_col(F.col("path"), F.col("metadata_line"), contract))
+    federation = F.col("federation") if "federation" in have else archive_federation(F.col("href"), contract)
     return {
-        "snapshot_period": snapshot_period_col(path, metadata_line, contract),
-        "source_file": path,
-        "federation": archive_federation(href, contract),
+        "snapshot_period": period,
+        "source_file": F.col("path"),
+        "federation": federation,
         "schema_version": F.lit(contract.schema_version),
         "extraction_ts": F.lit(format_run_ts(run_ts)),
     }
@@ -58,7 +64,7 @@ def lineage_columns(path: Column, href: Column, metadata_line: Column, run_ts: d
 
 def stamp_lineage(scanned: DataFrame, run_ts: datetime, contract: SchemaContract = DENUE) -> DataFrame:
     """path, record_no and the lineage columns of each record."""
-    cols = lineage_columns(F.col("path"), F.col("href"), F.col("metadata_line"), run_ts, contract)
+    cols = lineage_columns(scanned, run_ts, contract)
     return scanned.select("path", "record_no", *[v.alias(k) for k, v in cols.items()])
 
 
@@ -66,15 +72,14 @@ def conformed_records(scanned: DataFrame, run_ts: datetime, contract: SchemaCont
                       keep_keys: bool = True) -> DataFrame:
     """The 48 contract columns of every record; with ``keep_keys`` also
     ``record_no`` and ``snapshot_table`` for ordering and routing."""
-    lineage = lineage_columns(F.col("path"), F.col("href"), F.col("metadata_line"), run_ts, contract)
+    lineage = lineage_columns(scanned, run_ts, contract)
     cols = [F.col(c).cast("string").alias(c) for c in contract.source_columns]
     cols += [lineage[c].alias(c) for c in contract.lineage_columns if c != "raw_extra_json"]
     cols.append(extras_json(F.col("extras"), F.col("source_extra_json")).alias("raw_extra_json"))
-    out = scanned.select(*cols, "record_no")
-    if keep_keys:
-        return out.withColumn("snapshot_table",
-                              table_slug_col(F.col("snapshot_period"), contract.table_prefix))
-    return out.select(*contract.columns)
+    table = (F.col("snapshot_table") if "snapshot_table" in scanned.columns
+             else table_slug_col(lineage["snapshot_period"], contract.table_prefix))
+    out = scanned.select(*cols, "record_no", table.alias("snapshot_table"))
+    return out if keep_keys else out.select(*contract.columns)
 
 
 def union_snapshots(conformed: DataFrame, contract: SchemaContract = DENUE) -> DataFrame:

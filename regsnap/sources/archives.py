@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from regsnap.contract import DENUE, SchemaContract
-from regsnap.functions.names import resolve_header
+from regsnap.functions.names import federation_code, resolve_header, snapshot_period, table_slug
 from regsnap.sources import zipped_csv as zc
 
 MEMBER = T.StructType([
@@ -58,7 +58,9 @@ FIELDS_SCHEMA = T.StructType([
 def conformed_scan_schema(contract: SchemaContract) -> T.StructType:
     return T.StructType(
         [T.StructField("path", T.StringType()), T.StructField("href", T.StringType()),
-         T.StructField("metadata_line", T.StringType()), T.StructField("record_no", T.LongType())]
+         T.StructField("metadata_line", T.StringType()), T.StructField("snapshot_period", T.StringType()),
+         T.StructField("federation", T.StringType()), T.StructField("snapshot_table", T.StringType()),
+         T.StructField("record_no", T.LongType())]
         + [T.StructField(c, T.StringType()) for c in contract.source_columns]
         + [
             T.StructField("extras", T.MapType(T.StringType(), T.StringType())),
@@ -237,7 +239,8 @@ def scan_zipped_csv(archives: DataFrame, contract: SchemaContract = DENUE,
 def scan_conformed(archives: DataFrame, contract: SchemaContract = DENUE,
                    fold_accents: bool = False) -> DataFrame:
     """Records of every loadable archive laid out by the contract, with the
-    archive's path, href and metadata line on every row.
+    archive's path, href, metadata line and lineage (snapshot period,
+    federation and period table, by the contract's rules) on every row.
 
     Each archive's header is resolved once (snake case, aliases, leftmost
     wins on a clash) and its columns are placed under the contract names
@@ -258,6 +261,11 @@ def scan_conformed(archives: DataFrame, contract: SchemaContract = DENUE,
             for i, zf, member, parsed in _sound_members(batch, contract):
                 path, href, header = paths[i], hrefs[i], parsed.check.header
                 meta = zc.metadata_line(zf, contract.metadata_marker)
+                # lineage is the same for every record of the archive: computed once here
+                period = snapshot_period(path.rsplit("/", 1)[-1], meta, contract.period_pattern,
+                                         contract.metadata_prefix)
+                lineage = [period, federation_code(href or "", contract.federation_pattern) or "unknown",
+                           table_slug(period, contract.table_prefix)]
                 final = resolve_header(zc.header_names(header), contract.aliases, fold_accents)
                 position = {name: pos for pos, name in enumerate(final)}
                 extra_pos = [p for p, name in enumerate(final) if name not in known]
@@ -267,9 +275,8 @@ def scan_conformed(archives: DataFrame, contract: SchemaContract = DENUE,
                     cols = [zc.null_tokens_to_null(c, tokens) for c in cols]
                     n = len(cols[0])
                     null_col = pa.nulls(n, pa.string())
-                    arrays = [pa.array([path] * n, pa.string()), pa.array([href] * n, pa.string()),
-                              pa.array([meta] * n, pa.string()),
-                              pa.array(range(start, start + n), pa.int64())]
+                    arrays = [pa.array([v] * n, pa.string()) for v in [path, href, meta] + lineage]
+                    arrays.append(pa.array(range(start, start + n), pa.int64()))
                     for name in contract.source_columns:
                         pos = position.get(name)
                         arrays.append(null_col if pos is None else cols[pos])

@@ -62,3 +62,45 @@ def test_period_and_table_names(spark):
               .select(names.table_slug_col(F.col("p"), "denue_")).collect()]
     assert tables == ["denue_2019", "denue_unknown", "denue_a_b_c"]
     assert names.table_slug("A.b--C", "denue_") == "denue_a_b_c"
+
+
+def test_lineage_computed_per_archive_agrees_with_column_rules(spark, data_dir):
+    import os
+    from regsnap.plans import archive_jobs, record_jobs
+    for name in ("sf0.001", "sf0.01", "odd"):
+        folder = os.path.join(data_dir, name)
+        routed = {r["path"]: (r["snapshot_period"], r["snapshot_table"])
+                  for r in archive_jobs.route_snapshots(spark, folder).collect()}
+        stamped = (record_jobs.union_snapshots(spark, folder)
+                   .select("source_file", "snapshot_period", "federation").distinct().collect())
+        hrefs = {r["path"]: r["href"] for r in spark.read.parquet(f"{folder}/landed_archives.parquet")
+                 .select("path", "href").collect()}
+        feds = {r["path"]: r["f"] for r in spark.createDataFrame(list(hrefs.items()), "path string, href string")
+                .select("path", releases.archive_federation(F.col("href")).alias("f")).collect()}
+        for r in stamped:
+            assert r["snapshot_period"] == routed[r["source_file"]][0]
+            assert r["federation"] == feds[r["source_file"]]
+        tables = {r["source_file"]: r["snapshot_table"] for r in record_jobs.union_snapshots(spark, folder)
+                  .select("source_file").distinct().join(
+                      record_jobs.Inputs(spark, folder).conformed.select("source_file", "snapshot_table").distinct(),
+                      "source_file").collect()}
+        for path, table in tables.items():
+            assert table == routed[path][1]
+
+
+NAMES = st.text(alphabet=st.sampled_from(list("denu_0192-3.ZIPcsv/ ")), max_size=30)
+LINES = st.one_of(st.none(), st.text(alphabet=st.sampled_from(list("Identifr: .-ABc19\r\n\t\xa0")), max_size=30))
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.tuples(NAMES, LINES), min_size=1, max_size=5))
+def test_period_federation_and_table_rules_agree(spark, rows):
+    df = spark.createDataFrame(rows, "name string, meta string")
+    got = df.select(releases.snapshot_period_col(F.col("name"), F.col("meta")).alias("p"),
+                    releases.archive_federation(F.col("name")).alias("f")).collect()
+    for (name, meta), r in zip(rows, got):
+        base = name.rsplit("/", 1)[-1]
+        assert r["p"] == names.snapshot_period(base, meta, DENUE.period_pattern, DENUE.metadata_prefix)
+        assert r["f"] == (names.federation_code(name, DENUE.federation_pattern) or "unknown")
+    slugs = df.select(names.table_slug_col(F.col("name"), "denue_").alias("s")).collect()
+    assert [r["s"] for r in slugs] == [names.table_slug(n, "denue_") for n, _ in rows]
