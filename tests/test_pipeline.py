@@ -107,11 +107,11 @@ def test_headers_drift_and_lineage(spark):
 def test_period_from_metadata_when_the_name_has_no_year(spark):
     folder = fx.write_folder([
         ("2021/denue_09_unknown_csv.zip", "f" * 16,
-         fx.release(HEADER + "1,A,461110,09,CDMX\n", meta="Identifier: MEX-INEGI.DENUE-05\r\nTitle: x\n")),
+         fx.release(HEADER + "1,A,461110,09,CDMX\n", meta="Identifier: MEX-REG.DENUE-05\r\nTitle: x\n")),
         ("2005/denue_09_20052016_csv.zip", "0" * 16, fx.release(HEADER + "2,B,461110,09,CDMX\n")),
     ])
     periods = {r["path"].rsplit("/", 1)[-1]: r["snapshot_period"]
                for r in archive_jobs.infer_snapshot_period(spark, folder).collect()}
-    assert periods == {"denue_09_unknown_csv.zip": "mex_inegi_denue_05", "denue_09_20052016_csv.zip": "2005"}
+    assert periods == {"denue_09_unknown_csv.zip": "mex_reg_denue_05", "denue_09_20052016_csv.zip": "2005"}
     tables = {r["snapshot_table"] for r in archive_jobs.route_snapshots(spark, folder).collect()}
-    assert tables == {"denue_mex_inegi_denue_05", "denue_2005"}
+    assert tables == {"denue_mex_reg_denue_05", "denue_2005"}
