@@ -194,3 +194,23 @@ def empty_registry(spark, contract: SchemaContract = DENUE) -> DataFrame:
     schema = ("id string, federation string, status string, first_period string, "
               f"last_seen_period string, closed_period string, updates int, row struct<{row_type}>")
     return spark.createDataFrame([], schema)
+
+
+def release_changes(yearly: DataFrame, chain: DataFrame, contract: SchemaContract = DENUE) -> DataFrame:
+    """For each federation's latest year period and the one before it: one row
+    per establishment present in both and per source field whose value
+    changed, with the old and new values (NULL and text differ)."""
+    compared = [c for c in contract.source_columns if c != "id"]
+    latest = (chain.where(F.col("next_period").isNull() & F.col("previous_period").isNotNull())
+              .select("federation", "snapshot_period", "previous_period"))
+    per_year = one_record_per_period(yearly, cols=contract.source_columns)
+    now = per_year.join(F.broadcast(latest), ["federation", "snapshot_period"])
+    before = per_year.select("federation", "id", F.col("snapshot_period").alias("previous_period"),
+                             *[F.col(c).alias(f"{c}__before") for c in compared])
+    pairs = now.join(before, ["federation", "previous_period", "id"])
+    fields = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__before").alias("previous_value"),
+                                F.col(c).alias("value")) for c in compared])
+    changed = F.filter(fields, lambda f: ~f["previous_value"].eqNullSafe(f["value"]))
+    return (pairs.select("federation", "snapshot_period", "previous_period", "id", F.explode(changed).alias("f"))
+            .select("federation", "snapshot_period", "previous_period", "id", "f.column_name",
+                    "f.previous_value", "f.value"))

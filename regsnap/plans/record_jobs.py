@@ -143,6 +143,12 @@ def attribute_churn(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.attribute_churn(inputs.yearly, _chain(inputs), inputs.contract)
 
 
+def release_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Field changes between each federation's two latest yearly releases."""
+    inputs = Inputs(spark, base_dir)
+    return H.release_changes(inputs.yearly, _chain(inputs), inputs.contract)
+
+
 def current_registry(spark: SparkSession, base_dir: str) -> DataFrame:
     inputs = Inputs(spark, base_dir)
     return H.current_registry(year_periods(inputs.yearly), inputs.contract)

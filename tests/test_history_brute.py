@@ -119,3 +119,20 @@ def test_registry_rerun_changes_nothing(spark, data_dir):
     again = {tuple(r) for r in record_jobs.upsert_current_registry(spark, folder, registry_dir=root).collect()}
     assert again == first
     assert sorted(n for n in os.listdir(root) if n.startswith("v")) == versions
+
+
+def test_release_changes(spark, folder, yearly_cache):
+    rows, periods = yearly(folder, yearly_cache)
+    per = last_per(rows, ("federation", "snapshot_period", "id"))
+    want = set()
+    for fed, ps in periods.items():
+        if len(ps) < 2:
+            continue
+        prev, cur = ps[-2], ps[-1]
+        for (f, p, i), r in per.items():
+            if f == fed and p == cur and (fed, prev, i) in per:
+                old = per[(fed, prev, i)]
+                for c in brute.SOURCE[1:]:
+                    if old[c] != r[c]:
+                        want.add((fed, cur, prev, i, c, old[c], r[c]))
+    assert {tuple(r) for r in record_jobs.release_changes(spark, folder).collect()} == want
