@@ -86,6 +86,16 @@ def _members_array(members: list[tuple[int, str, int]]) -> list[dict]:
 
 def _inspect_one(path: str, content: bytes | None, contract: SchemaContract, check: bool,
                  audit: bool) -> dict:
+    try:
+        return _inspect_archive(path, content, contract, check, audit)
+    except Exception as exc:  # a damaged archive gets a status row; it never fails the job
+        row = {f.name: None for f in INSPECT_SCHEMA.fields}
+        row.update(path=path, readable=zc.open_zip(content) is not None, error_stage="read", error=str(exc))
+        return row
+
+
+def _inspect_archive(path: str, content: bytes | None, contract: SchemaContract, check: bool,
+                     audit: bool) -> dict:
     row = {f.name: None for f in INSPECT_SCHEMA.fields}
     row["path"] = path
     zf = zc.open_zip(content)
@@ -146,7 +156,7 @@ def _read_header(zf, member: str) -> list[str]:
             for row in csv.reader(text, strict=False):
                 if row:
                     return list(row)
-    except Exception as exc:
+    except zc.READ_ERRORS as exc:
         raise zc.ArchiveError("read", str(exc)) from exc
     raise zc.ArchiveError("read", "No columns to parse from file")
 
@@ -190,7 +200,7 @@ def _sound_members(batch: pa.RecordBatch, contract: SchemaContract):
                 continue
             try:
                 parsed = zc.parse_member(zf, member)
-            except zc.ArchiveError:
+            except (zc.ArchiveError, *zc.READ_ERRORS):
                 continue
             if parsed.check.long_records:
                 continue

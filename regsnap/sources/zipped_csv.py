@@ -18,6 +18,7 @@ from __future__ import annotations
 import csv
 import io
 import zipfile
+import zlib
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -33,6 +34,12 @@ _MAX_COLUMNS = 4096
 _ALL_TEXT = {f"f{i}": pa.string() for i in range(_MAX_COLUMNS)}
 
 
+# What reading a damaged member can raise: bad CRC, corrupt deflate data,
+# truncated data, unsupported compression or encryption.
+READ_ERRORS = (zipfile.BadZipFile, zlib.error, OSError, EOFError, RuntimeError, NotImplementedError,
+               ValueError, UnicodeDecodeError)
+
+
 class ArchiveError(Exception):
     """A release that cannot be loaded; ``stage`` says where it failed."""
 
@@ -67,11 +74,15 @@ def choose_data_member(names: list[str], suffix: str, dictionary_marker: str) ->
 
 
 def metadata_line(zf: zipfile.ZipFile, marker: str) -> str | None:
-    """First line (up to LF) of the first member whose lower-cased name holds ``marker``."""
+    """First line (up to LF) of the first member whose lower-cased name holds
+    ``marker``; None when there is none or it cannot be read."""
     for info in zf.infolist():
         if marker.lower() in info.filename.lower():
-            with zf.open(info) as handle:
-                return handle.readline().decode("latin-1")
+            try:
+                with zf.open(info) as handle:
+                    return handle.readline().decode("latin-1")
+            except READ_ERRORS:
+                return None
     return None
 
 
@@ -223,7 +234,7 @@ def _parse_member(zf: zipfile.ZipFile, member: str, keep_bytes: int, block_size:
         if "Empty CSV file" in text:
             raise ArchiveError("read", "No columns to parse from file") from exc
         raise ArchiveError("read", text) from exc
-    except (zipfile.BadZipFile, OSError, EOFError, RuntimeError, NotImplementedError) as exc:
+    except READ_ERRORS as exc:
         raise ArchiveError("read", str(exc)) from exc
     if first:
         raise ArchiveError("read", "No columns to parse from file")
@@ -244,6 +255,13 @@ def audit_member(zf: zipfile.ZipFile, member: str) -> MemberCheck:
     """Exact line-level audit with the standard-library reader: also counts the
     empty lines skipped after the header."""
     check = MemberCheck(blank_lines=0)
+    try:
+        return _audit(zf, member, check)
+    except READ_ERRORS as exc:
+        raise ArchiveError("read", str(exc)) from exc
+
+
+def _audit(zf: zipfile.ZipFile, member: str, check: MemberCheck) -> MemberCheck:
     with zf.open(member) as raw:
         text = io.TextIOWrapper(raw, encoding="latin-1", newline="")
         width = None

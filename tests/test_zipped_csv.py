@@ -113,3 +113,33 @@ def test_latin1_bytes_and_bom_are_kept_one_character_per_byte():
     assert parsed.check.header[0] == "ï»¿id"
     cols = next(zc.iter_member_columns(zf, "a.csv", parsed))[1]
     assert cols[1].to_pylist() == ["PeÃ±a"]
+
+
+def corrupt_member_data(content: bytes, member: str) -> bytes:
+    """Overwrite the middle of a member's compressed data, keeping the directory readable."""
+    zf = zipfile.ZipFile(io.BytesIO(content))
+    info = zf.getinfo(member)
+    start = info.header_offset + 30 + len(info.filename.encode()) + len(info.extra)
+    data = bytearray(content)
+    for i in range(start + 2, start + min(info.compress_size, 40)):
+        data[i] ^= 0x5A
+    return bytes(data)
+
+
+def test_corrupt_member_data_fails_only_that_archive(spark):
+    # archives with damaged compressed data, made up for the test
+    body = ("id,nom_estab\n" + "".join(f"{i},name {i}\n" for i in range(2000))).encode()
+    good = make_zip({"conjunto_de_datos/a.csv": body, "metadatos/metadatos_denue.txt": b"Identifier: X-1\n"})
+    bad_data = corrupt_member_data(good, "conjunto_de_datos/a.csv")
+    bad_meta = corrupt_member_data(make_zip({"metadatos/metadatos_denue.txt": b"Identifier: " + b"Y" * 500,
+                                             "conjunto_de_datos/a.csv": body}), "metadatos/metadatos_denue.txt")
+    from regsnap.sources import archives
+    df = spark.createDataFrame([("p/good_csv.zip", "h/denue_09_x_", good), ("p/bad_csv.zip", "h/denue_09_x_", bad_data),
+                                ("p/meta_csv.zip", "h/denue_09_x_", bad_meta)],
+                               "path string, href string, content binary")
+    facts = {r["path"]: r for r in archives.inspect_archives(df).collect()}
+    assert facts["p/good_csv.zip"]["error_stage"] is None and facts["p/good_csv.zip"]["records"] == 2000
+    assert facts["p/bad_csv.zip"]["error_stage"] == "read"
+    assert facts["p/meta_csv.zip"]["metadata_line"] is None and facts["p/meta_csv.zip"]["records"] == 2000
+    counts = {r["path"]: r["count"] for r in archives.scan_conformed(df).groupBy("path").count().collect()}
+    assert counts == {"p/good_csv.zip": 2000, "p/meta_csv.zip": 2000}
