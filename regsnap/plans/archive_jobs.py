@@ -12,48 +12,59 @@ from regsnap.sources import archives
 
 
 def list_archive_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Member listing of every archive whose zip directory can be read."""
     return releases.list_archive_members(Inputs(spark, base_dir).headers_only)
 
 
 def select_data_member(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per archive, the CSV member that holds the establishment records."""
     return releases.select_data_member(Inputs(spark, base_dir).headers_only)
 
 
 def infer_snapshot_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per archive, its snapshot period: a year in its name, else the metadata identifier."""
     return releases.infer_snapshot_period(Inputs(spark, base_dir).headers_only)
 
 
 def route_snapshots(spark: SparkSession, base_dir: str, sink_kind: str | None = "table") -> DataFrame:
+    """Per archive, the period table it loads into; validates the requested sink kind."""
     periods = releases.infer_snapshot_period(Inputs(spark, base_dir).headers_only)
     return releases.route_snapshots(periods, sink_kind=sink_kind)
 
 
 def archive_headers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw header of every archive's data member, one row per field."""
     return headers.archive_headers(Inputs(spark, base_dir).headers_only)
 
 
 def normalize_headers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every raw header name with its snake-cased form."""
     layout = Inputs(spark, base_dir).layout()
     return headers.header_table(layout, with_resolution=False)
 
 
 def resolve_aliases(spark: SparkSession, base_dir: str, fold_accents: bool = False) -> DataFrame:
+    """Header names mapped to contract names through the aliases, with clashes settled."""
     return headers.header_table(Inputs(spark, base_dir).layout(fold_accents))
 
 
 def resolve_aliases_folded(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alias resolution with accents folded first, so accented headers find their names."""
     return resolve_aliases(spark, base_dir, fold_accents=True)
 
 
 def unknown_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per archive, the sorted header names outside the contract (schema drift)."""
     return headers.unknown_columns(Inputs(spark, base_dir).layout())
 
 
 def missing_required(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per archive, the required contract columns its header lacks."""
     return headers.missing_required(Inputs(spark, base_dir).layout())
 
 
 def header_layout_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Releases whose resolved header layout differs from the federation's previous release."""
     inputs = Inputs(spark, base_dir)
     meta = inputs.archive_index.select("path", releases.archive_federation(F.col("href")).alias("federation"))
     layout = inputs.layout().withColumn(
@@ -62,16 +73,19 @@ def header_layout_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_release_per_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The release chosen for each federation and period, by the date in its name."""
     return Inputs(spark, base_dir).chosen_releases
 
 
 def ragged_row_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per archive, short, long and multi-line records and the blank lines skipped."""
     inputs = Inputs(spark, base_dir)
     audited = archives.inspect_archives(inputs.archives, inputs.contract, check=True, audit=True)
     return audits.ragged_row_audit(audited)
 
 
 def null_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per archive, column and null spelling, how many fields were read as NULL."""
     inputs = Inputs(spark, base_dir)
     raw = archives.scan_zipped_csv(inputs.archives, inputs.contract, keep_null_tokens=True)
     names = headers.header_table(inputs.layout())
@@ -79,6 +93,7 @@ def null_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mojibake_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per archive, fields that look like UTF-8 read as Latin-1, and byte-order marks."""
     inputs = Inputs(spark, base_dir)
     fields = archives.scan_zipped_csv(inputs.archives, inputs.contract)
     loadable = inputs.inspected.where(F.col("error_stage").isNull())

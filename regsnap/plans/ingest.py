@@ -246,6 +246,7 @@ def _linked(inputs: Inputs, manifest: DataFrame) -> DataFrame:
 
 
 def file_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The per-link ledger of the default selection: landing, period, rows, drift and errors."""
     inputs = Inputs(spark, base_dir)
     linked = _linked(inputs, _selected_manifest(inputs))
     layout = headers.resolve_layout(inputs.inspected, inputs.contract)
@@ -254,6 +255,7 @@ def file_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def isolate_failures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Selected links that do not load, with the stage that failed and the message."""
     inputs = Inputs(spark, base_dir)
     return ledger.isolate_failures(_linked(inputs, _selected_manifest(inputs)))
 
@@ -268,14 +270,17 @@ def _totals(inputs: Inputs) -> DataFrame:
 
 
 def run_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run-level link, file and row counts of the default selection."""
     return _totals(Inputs(spark, base_dir))
 
 
 def completeness_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of expected files processed, as the run report states it."""
     return ledger.completeness_ratio(_totals(Inputs(spark, base_dir)))
 
 
 def landing_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Selected links never landed, and landed archives no selected link points to."""
     inputs = Inputs(spark, base_dir)
     return ledger.landing_reconciliation(_selected_manifest(inputs), inputs.archive_index)
 

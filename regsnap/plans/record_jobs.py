@@ -19,52 +19,64 @@ from regsnap.sources import archives
 
 
 def scan_zipped_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records of every loadable archive as text fields aligned to its own header."""
     inputs = Inputs(spark, base_dir)
     return archives.scan_zipped_csv(inputs.archives, inputs.contract)
 
 
 def conform_schema(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every record laid out as the contract's 42 source columns."""
     return R.conform_schema(Inputs(spark, base_dir).scanned())
 
 
 def pack_extras(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every record's unrecognised columns as one JSON object."""
     return R.pack_extras(Inputs(spark, base_dir).scanned())
 
 
 def stamp_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every record's period, source file, federation, schema version and load time."""
     inputs = Inputs(spark, base_dir)
     return R.stamp_lineage(inputs.scanned(), inputs.run_ts, inputs.contract)
 
 
 def union_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All conformed records of all landed archives in the 48-column layout."""
     return Inputs(spark, base_dir).union
 
 
 def establishments_by_entity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records and distinct establishments per period and state."""
     return A.establishments_by_entity(Inputs(spark, base_dir).conformed)
 
 
 def establishments_by_sector(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records and distinct establishments per period and economic sector."""
     return A.establishments_by_sector(Inputs(spark, base_dir).conformed)
 
 
 def staff_stratum_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of records in each staff-size range per period and state."""
     return A.staff_stratum_mix(Inputs(spark, base_dir).conformed)
 
 
 def top_municipalities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five municipalities with most establishments per period and state."""
     return A.top_municipalities(Inputs(spark, base_dir).conformed)
 
 
 def establishments_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct establishments per period at municipality, state and national level."""
     return A.establishments_rollup(Inputs(spark, base_dir).conformed)
 
 
 def approx_distinct_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct establishments per period and state (HyperLogLog)."""
     return A.approx_distinct_ids(Inputs(spark, base_dir).conformed)
 
 
 def approx_top_activities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten most frequent activity codes per period."""
     return A.approx_top_activities(Inputs(spark, base_dir).conformed)
 
 
@@ -73,45 +85,56 @@ def stratified_sample(spark: SparkSession, base_dir: str, seed: int = 42) -> Dat
 
 
 def coordinate_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records per period and coordinate class: usable, missing, unparsable,
+    swapped, sign-flipped or out of range."""
     return A.coordinate_quality(Inputs(spark, base_dir).conformed)
 
 
 def key_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids with several statistical keys, and keys shared by several ids, per period."""
     return A.key_conflicts(Inputs(spark, base_dir).conformed)
 
 
 def period_duplicate_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids stored more than once in a period table, and whether the copies agree."""
     return A.period_duplicate_ids(Inputs(spark, base_dir).conformed)
 
 
 def entity_code_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per period and federation, records whose state code or name disagrees with file or catalog."""
     inputs = Inputs(spark, base_dir)
     return A.entity_code_mismatch(inputs.conformed, inputs.states)
 
 
 def unknown_activity_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Activity codes absent from the catalog, per period, with their record counts."""
     inputs = Inputs(spark, base_dir)
     return A.unknown_activity_codes(inputs.conformed, inputs.activities)
 
 
 def activity_label_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every spelling of each activity code's label, and whether it matches the catalog."""
     inputs = Inputs(spark, base_dir)
     return A.activity_label_drift(inputs.conformed, inputs.activities)
 
 
 def geo_label_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Municipality names used for each state and municipality code over time."""
     return A.geo_label_drift(Inputs(spark, base_dir).conformed)
 
 
 def column_fill_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of non-NULL values of every source column per period."""
     return A.column_fill_rates(Inputs(spark, base_dir).conformed)
 
 
 def extras_keys_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unrecognised source columns found in the packed extras, per period."""
     return A.extras_keys_by_period(Inputs(spark, base_dir).conformed)
 
 
 def code_format_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per period and coded column, values that break the code's digit format."""
     return A.code_format_audit(Inputs(spark, base_dir).conformed)
 
 
@@ -124,21 +147,25 @@ def _chain(inputs: Inputs) -> DataFrame:
 
 
 def sector_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Growth of distinct establishments per federation and sector between yearly releases."""
     inputs = Inputs(spark, base_dir)
     return H.sector_growth(inputs.yearly, _chain(inputs))
 
 
 def births_and_closures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Establishments born, closed and persisting between a federation's yearly releases."""
     inputs = Inputs(spark, base_dir)
     return H.births_and_closures(inputs.yearly, _chain(inputs))
 
 
 def cohort_survival(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many establishments first seen in a year are still listed in each later year."""
     inputs = Inputs(spark, base_dir)
     return H.cohort_survival(inputs.yearly, _chain(inputs))
 
 
 def attribute_churn(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per federation, year and field, establishments present in both years and how many changed it."""
     inputs = Inputs(spark, base_dir)
     return H.attribute_churn(inputs.yearly, _chain(inputs), inputs.contract)
 
@@ -150,11 +177,13 @@ def release_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def current_registry(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most recent record of every establishment across the yearly releases."""
     inputs = Inputs(spark, base_dir)
     return H.current_registry(year_periods(inputs.yearly), inputs.contract)
 
 
 def establishment_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Versions of each establishment: runs of years with unchanged tracked fields."""
     inputs = Inputs(spark, base_dir)
     return H.establishment_history(year_periods(inputs.yearly))
 
@@ -209,15 +238,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
 # --- linking, zones and classification ------------------------------------------------------
 
 def link_establishments_across_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids that denote one establishment re-registered under a new id."""
     from regsnap.operators.components import link_establishments_across_ids as link
     return link(Inputs(spark, base_dir).conformed)
 
 
 def dense_zone_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Commercial zones per period: connected clusters of dense grid cells."""
     from regsnap.operators.components import dense_zone_components as zones
     return zones(Inputs(spark, base_dir).conformed)
 
 
 def activity_sector_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sector predicted from the establishment name for held-out records."""
     from regsnap.operators.classifier import activity_sector_classifier as classify
     return classify(Inputs(spark, base_dir).conformed)
