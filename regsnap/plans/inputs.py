@@ -108,7 +108,13 @@ class Inputs:
 
     @cached_property
     def yearly(self) -> DataFrame:
-        """Records of the chosen release of each federation and year period, non-NULL ids."""
-        chosen = releases.year_periods(self.chosen_releases).select(F.col("path").alias("source_file"))
-        return (self.conformed.where(F.col("id").isNotNull())
-                .join(F.broadcast(chosen), "source_file", "left_semi"))
+        """Records of the chosen release of each federation and year period, non-NULL ids.
+
+        Only the chosen archives are parsed: the archive table is semi-joined
+        with the chosen paths (one row per federation and year, broadcast)
+        before the scan."""
+        chosen = releases.year_periods(self.chosen_releases).select("path")
+        picked = self.archives.join(F.broadcast(chosen), "path", "left_semi")
+        scanned = archives.scan_conformed(picked, self.contract)
+        return (records.conformed_records(scanned, self.run_ts, self.contract)
+                .where(F.col("id").isNotNull()))
