@@ -84,7 +84,7 @@ def _members_array(members: list[tuple[int, str, int]]) -> list[dict]:
     return [{"member_pos": p, "member_name": n, "uncompressed_size": s} for p, n, s in members]
 
 
-def _inspect_one(path: str, content: bytes | None, contract: SchemaContract, check: bool,
+def _inspect_one(path: str, content: pa.Buffer | None, contract: SchemaContract, check: bool,
                  audit: bool) -> dict:
     try:
         return _inspect_archive(path, content, contract, check, audit)
@@ -94,13 +94,13 @@ def _inspect_one(path: str, content: bytes | None, contract: SchemaContract, che
         return row
 
 
-def _inspect_archive(path: str, content: bytes | None, contract: SchemaContract, check: bool,
+def _inspect_archive(path: str, content: pa.Buffer | None, contract: SchemaContract, check: bool,
                      audit: bool) -> dict:
     row = {f.name: None for f in INSPECT_SCHEMA.fields}
     row["path"] = path
     zf = zc.open_zip(content)
     if zf is None:
-        row.update(readable=False, error_stage="open", error=_zip_error(content))
+        row.update(readable=False, error_stage="open", error=zc.zip_error(content))
         return row
     with zf:
         members = zc.list_members(zf)
@@ -135,18 +135,6 @@ def _inspect_archive(path: str, content: bytes | None, contract: SchemaContract,
     return row
 
 
-def _zip_error(content: bytes | None) -> str:
-    import io
-    import zipfile
-    if not content:
-        return "File is not a zip file"
-    try:
-        zipfile.ZipFile(io.BytesIO(content))
-    except Exception as exc:  # the message is what the ledger reports
-        return str(exc)
-    return "File is not a zip file"
-
-
 def _read_header(zf, member: str) -> list[str]:
     import csv
     import io
@@ -173,7 +161,7 @@ def inspect_archives(archives: DataFrame, contract: SchemaContract = DENUE, chec
         for batch in batches:
             paths = batch.column("path").to_pylist()
             contents = batch.column("content")
-            rows = [_inspect_one(paths[i], contents[i].as_py(), contract, check, audit)
+            rows = [_inspect_one(paths[i], contents[i].as_buffer(), contract, check, audit)
                     for i in range(batch.num_rows)]
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, schema=_arrow_schema(INSPECT_SCHEMA))
@@ -190,7 +178,7 @@ def _sound_members(batch: pa.RecordBatch, contract: SchemaContract):
     """Yield (row index, zipfile, member, parsed member) for archives that load."""
     contents = batch.column("content")
     for i in range(batch.num_rows):
-        zf = zc.open_zip(contents[i].as_py())
+        zf = zc.open_zip(contents[i].as_buffer())
         if zf is None:
             continue
         with zf:

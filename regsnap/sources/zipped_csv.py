@@ -49,16 +49,36 @@ class ArchiveError(Exception):
         self.message = message
 
 
-def open_zip(content: bytes | None) -> zipfile.ZipFile | None:
+def zip_source(content: bytes | pa.Buffer | None):
+    """A seekable reader over archive bytes; Arrow buffers are read in place, not copied."""
+    if content is None or len(content) == 0:
+        return None
+    return pa.BufferReader(content) if isinstance(content, pa.Buffer) else io.BytesIO(content)
+
+
+def open_zip(content: bytes | pa.Buffer | None) -> zipfile.ZipFile | None:
     """The archive, or None when its central directory cannot be read."""
-    if not content:
+    source = zip_source(content)
+    if source is None:
         return None
     try:
-        return zipfile.ZipFile(io.BytesIO(content))
+        return zipfile.ZipFile(source)
     except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, ValueError, EOFError):
         return None
 
 
+def zip_error(content: bytes | pa.Buffer | None) -> str:
+    """Why an archive's central directory cannot be read."""
+    source = zip_source(content)
+    if source is None:
+        return "File is not a zip file"
+    try:
+        zipfile.ZipFile(source)
+    except Exception as exc:  # the reader's own message is what the ledger reports
+        return str(exc)
+    return "File is not a zip file"
+
+
 def list_members(zf: zipfile.ZipFile) -> list[tuple[int, str, int]]:
     """(position, stored name, uncompressed size) in directory order."""
     return [(i, info.filename, int(info.file_size)) for i, info in enumerate(zf.infolist())]
