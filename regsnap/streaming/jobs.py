@@ -171,6 +171,24 @@ def landed_archives_per_hour(spark: SparkSession, base_dir: str, checkpoint: str
         F.col("empty_archives").cast("long"))
 
 
+# The final result of the fetch-status stream as plain SQL over a
+# ``fetch_attempts`` table (DuckDB dialect), as a check of the stream.
+FETCH_STATUS_SQL = """
+WITH attempts AS (
+    SELECT * FROM fetch_attempts QUALIFY row_number() OVER (PARTITION BY attempt_id) = 1
+),
+latest AS (
+    SELECT href, attempt_id, run_id, started_at, error FROM attempts
+    QUALIFY row_number() OVER (PARTITION BY href ORDER BY started_at DESC, attempt_id DESC) = 1
+)
+SELECT l.href, l.attempt_id AS latest_attempt_id, l.run_id AS latest_run_id,
+       l.started_at AS latest_started_at, l.error AS latest_error,
+       bool_or(a.error IS NULL) AS landed_ever
+FROM latest l JOIN attempts a USING (href)
+GROUP BY l.href, l.attempt_id, l.run_id, l.started_at, l.error
+"""
+
+
 def stream_fetch_status(spark: SparkSession, base_dir: str, checkpoint: str | None = None,
                         output: str | None = None, max_files_per_trigger: int | None = None,
                         dedupe_horizon: str | None = None) -> DataFrame:

@@ -59,3 +59,8 @@ def test_duration_quantiles_within_rank_bounds(spark, folder):
             lo = values[min(max(math.ceil((q - 0.01) * n), 1), n) - 1]
             hi = values[min(max(math.ceil((q + 0.01) * n), 1), n) - 1]
             assert lo <= got[run][col] <= hi
+
+
+def test_fetch_status_stream(spark, folder):
+    got = as_set(streaming.stream_fetch_status(spark, folder).collect())
+    assert got == as_set(duck(folder, streaming.FETCH_STATUS_SQL))
