@@ -102,7 +102,8 @@ def rank_rows(df: DataFrame, keys: list[Column], name: str, partitions: int | No
     numbered within their partition, and offset by the row counts of the
     partitions before theirs (a table of one row per partition)."""
     n = partitions or max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    spread = df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id())
+    # range partitioning samples its input first; the cache spares a second evaluation
+    spread = df.cache().repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id())
     local = spread.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*keys)) - 1).cache()
     sizes = local.groupBy("_part").agg(F.count("*").alias("_size"))
