@@ -71,8 +71,9 @@ def conformed_scan_schema(contract: SchemaContract) -> T.StructType:
 
 def spread_archives(archives: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Give every core archives to read.  A table of few large rows often
-    arrives as one split; it is then hash-spread by path.  Inputs that are
-    already well split are left alone, avoiding a shuffle of the bytes."""
+    arrives as one split; it is then hash-spread by path over
+    ``min_partitions`` tasks (twice the cores by default).  Inputs that are
+    already split that finely are left alone, avoiding a shuffle of the bytes."""
     spark = archives.sparkSession
     target = min_partitions or max(spark.sparkContext.defaultParallelism, 1) * 2
     if archives.rdd.getNumPartitions() >= target:
@@ -150,7 +151,7 @@ def _read_header(zf, member: str) -> list[str]:
 
 
 def inspect_archives(archives: DataFrame, contract: SchemaContract = DENUE, check: bool = True,
-                     audit: bool = False) -> DataFrame:
+                     audit: bool = False, partitions: int | None = None) -> DataFrame:
     """One row per archive: whether its zip directory reads, its members, the
     metadata line, the chosen data member and its header.  With ``check`` the
     member is read through and its records counted; ``error_stage`` and
@@ -166,7 +167,7 @@ def inspect_archives(archives: DataFrame, contract: SchemaContract = DENUE, chec
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, schema=_arrow_schema(INSPECT_SCHEMA))
 
-    return spread_archives(archives.select("path", "content")).mapInArrow(run, INSPECT_SCHEMA)
+    return spread_archives(archives.select("path", "content"), partitions).mapInArrow(run, INSPECT_SCHEMA)
 
 
 def _arrow_schema(schema: T.StructType) -> pa.Schema:
@@ -207,7 +208,7 @@ def _list_of_rows(columns: list[pa.Array]) -> pa.Array:
 
 
 def scan_zipped_csv(archives: DataFrame, contract: SchemaContract = DENUE,
-                    keep_null_tokens: bool = False) -> DataFrame:
+                    keep_null_tokens: bool = False, partitions: int | None = None) -> DataFrame:
     """Data records of every loadable archive: ``path, record_no, fields``.
 
     ``fields`` holds one text value per header field; null spellings become
@@ -231,11 +232,11 @@ def scan_zipped_csv(archives: DataFrame, contract: SchemaContract = DENUE,
                         _list_of_rows(cols),
                     ], schema=out_schema)
 
-    return spread_archives(archives.select("path", "content")).mapInArrow(run, FIELDS_SCHEMA)
+    return spread_archives(archives.select("path", "content"), partitions).mapInArrow(run, FIELDS_SCHEMA)
 
 
 def scan_conformed(archives: DataFrame, contract: SchemaContract = DENUE,
-                   fold_accents: bool = False) -> DataFrame:
+                   fold_accents: bool = False, partitions: int | None = None) -> DataFrame:
     """Records of every loadable archive laid out by the contract, with the
     archive's path, href, metadata line and lineage (snapshot period,
     federation and period table, by the contract's rules) on every row.
@@ -289,4 +290,4 @@ def scan_conformed(archives: DataFrame, contract: SchemaContract = DENUE,
                     arrays.append(null_col if raw_json_pos is None else cols[raw_json_pos])
                     yield pa.RecordBatch.from_arrays(arrays, schema=out_schema)
 
-    return spread_archives(archives.select("path", "href", "content")).mapInArrow(run, schema)
+    return spread_archives(archives.select("path", "href", "content"), partitions).mapInArrow(run, schema)

@@ -18,9 +18,8 @@ def test_scan_does_not_depend_on_partitioning(spark, folder):
         return (r["path"], r["record_no"], tuple(r["fields"]))
 
     base = Counter(key(r) for r in archives.scan_zipped_csv(la).collect())
-    for n in (1, 7):
-        spread = la.repartition(n)
-        again = Counter(key(r) for r in archives.scan_zipped_csv(spread.select("path", "content")).collect())
+    for n in (1, 3, 7):
+        again = Counter(key(r) for r in archives.scan_zipped_csv(la.coalesce(1), partitions=n).collect())
         assert again == base
 
 
