@@ -1,12 +1,11 @@
 """Connected components over DataFrames, and the two jobs built on them:
 ids that denote one re-registered establishment, and dense commercial zones.
 
-Components are found by minimum-label propagation with pointer jumping:
-every round each node takes the least label among itself and its
-neighbours, then the label of its label.  Chains collapse in a logarithmic
-number of rounds; rounds run until no label changes, with no cap.  Each
-round's labels are checkpointed to the cluster's checkpoint folder so the
-plan does not grow with the number of rounds.
+Components are found by alternating star steps: a node's larger neighbours are
+linked to its least one, then its smaller neighbours and itself.  Trees flatten
+from both sides, so even long chains take a logarithmic number of rounds;
+rounds run until the links no longer change, with no cap.  Each round's links
+are checkpointed to the cluster's checkpoint folder so the plan does not grow.
 
 Edges are never all pairs of a group: a group of nodes sharing a key is
 joined as a star to its least member.
@@ -20,25 +19,42 @@ from pyspark.sql import functions as F
 from regsnap.operators.analytics import coordinate_class
 
 
+def _least_neighbour(links: DataFrame) -> DataFrame:
+    """``links(node, other)`` with the least ``other`` of each node as ``low``."""
+    low = links.groupBy("node").agg(F.min("other").alias("low"))
+    return links.join(low, "node")
+
+
+def star_round(links: DataFrame) -> DataFrame:
+    """One round over distinct ``links(node, other)`` with ``node > other``."""
+    both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
+    outer = (_least_neighbour(both).where(F.col("other") > F.col("node"))
+             .select(F.col("other").alias("node"), F.least("node", "low").alias("other")).distinct())
+    inner = _least_neighbour(outer)
+    return (inner.select("node", F.col("low").alias("other"))
+            .unionByName(inner.where(F.col("other") > F.col("low"))
+                         .select(F.col("other").alias("node"), F.col("low").alias("other")))
+            .distinct())
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes(node)`` and ``edges(src, dst)`` -> ``(node, component)``, the
     component being its least node.  Node values may be any orderable type."""
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    while True:
-        reached = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label")
-        spread = labels.unionByName(reached).groupBy("node").agg(F.min("label").alias("label"))
-        hop = spread.select(F.col("node").alias("label"), F.col("label").alias("label2"))
-        jumped = (spread.join(hop, "label", "left")
-                  .select("node", F.least("label", F.coalesce("label2", "label")).alias("label")))
-        new = jumped.checkpoint()
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
+    def state(links: DataFrame):
+        return links.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
+
+    links = (edges.where(F.col("src") != F.col("dst"))
+             .select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("other"))
+             .distinct().checkpoint())
+    before = state(links)
+    while before[0]:
+        links = star_round(links).checkpoint()
+        now = state(links)
+        if now == before:
+            break
+        before = now
+    return (nodes.select("node").distinct().join(links, "node", "left")
+            .select("node", F.coalesce("other", "node").alias("component")))
 
 
 def _decimal(text: Column) -> Column:
