@@ -18,8 +18,8 @@ _CHUNK = 1 << 19          # bytes hashed at a time
 _LONG = 1 << 14           # longer words are hashed one by one
 _BASE = 0x9E3779B97F4A7C15 | 1
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 
 def byte_class(separators: list[tuple[int, int]]) -> np.ndarray:
@@ -94,7 +94,7 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     data, at = text_bytes(texts)
     if not len(data):
         return Words(np.zeros(0, U64), np.zeros(len(texts) + 1, np.int64))
-    data = _LOWER[data]
+    data = LOWER[data]
     inside = np.zeros(len(data) + 1, dtype=bool)
     inside[:-1] = word_bytes[data]
     opens = inside[:-1].copy()
