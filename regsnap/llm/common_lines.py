@@ -22,11 +22,12 @@ BLANKS = " \t\n\x0b\x0c\r"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def line_key(line: Column) -> Column:
-    """The line without blanks at its ends and with A-Z lower-cased."""
-    bare = F.btrim(line, F.lit(BLANKS))
-    ascii_only = F.octet_length(bare) == F.char_length(bare)      # then lower() changes A-Z alone, and is faster
-    return F.when(ascii_only, F.lower(bare)).otherwise(F.translate(bare, _UPPER, _UPPER.lower()))
+def line_keys(lines: Column) -> Column:
+    """Each line without blanks at its ends and with A-Z lower-cased."""
+    bare = F.transform(lines, lambda line: F.btrim(line, F.lit(BLANKS)))
+    # lower() is faster, and changes A-Z alone where all characters are ASCII
+    return F.transform(bare, lambda line: F.when(F.octet_length(line) == F.char_length(line), F.lower(line))
+                       .otherwise(F.translate(line, _UPPER, _UPPER.lower())))
 
 
 def _lines(text: Column) -> Column:
@@ -78,8 +79,7 @@ def drop_common_lines(docs: DataFrame, *, text: str = "text", doc_id: str = "doc
     is empty.  Repeated rows count as so many documents.
     """
     columns = [c for c in (docs.columns if keep is None else keep) if c.lower() != into.lower()]
-    digest = F.transform(_lines(F.col(text)), lambda line: F.when(
-        F.char_length(line_key(line)) >= least_chars, F.md5(line_key(line))))
+    digest = F.transform(line_keys(_lines(F.col(text))), lambda key: F.when(F.char_length(key) >= least_chars, F.md5(key)))
     ids = [F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_hash")]
     keyed = stored(docs.select(*ids, digest.alias("keys")), "line-keys")
     batch_of = F.pmod(F.xxhash64("id", "text_hash"), F.lit(batches))
@@ -91,15 +91,15 @@ def drop_common_lines(docs: DataFrame, *, text: str = "text", doc_id: str = "doc
               .join(runs.common(), "key", "left_semi")
               .groupBy("id", "text_hash").agg(F.collect_set("at").alias("gone")))
 
-    full = docs.select(*dict.fromkeys([*columns, doc_id, text]))
-    lines, gone = _lines(F.col(f"d.{text}")), F.col("p.gone")
+    # the lines are a column below the join, so that picking some doesn't split the text each time
+    full = docs.select(*columns, F.col(doc_id).alias("__id"), F.xxhash64(text).alias("__hash"), _lines(F.col(text)).alias("__lines"))
+    lines, gone = F.col("d.__lines"), F.col("p.gone")
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
     result = F.struct(
         F.size(lines).cast("long").alias("n"),
         F.coalesce(F.size(gone), F.lit(0)).cast("long").alias("n_dropped"),
-        F.when(gone.isNull(), F.coalesce(F.col(f"d.{text}"), F.lit("")))
-        .otherwise(F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")).alias("text"))
-    same = F.col(f"d.{doc_id}").eqNullSafe(F.col("p.id")) & (F.xxhash64(f"d.{text}") == F.col("p.text_hash"))
+        F.array_join(F.when(gone.isNull(), lines).otherwise(F.transform(left, lambda i: F.get(lines, i))), "\n").alias("text"))
+    same = F.col("d.__id").eqNullSafe(F.col("p.id")) & (F.col("d.__hash") == F.col("p.text_hash"))
     return full.alias("d").join(places.alias("p"), same, "left").select(*[F.col(f"d.{c}") for c in columns], result.alias(into))
 
 
