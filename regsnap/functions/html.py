@@ -1,78 +1,63 @@
 """HTML as a browser reads it, expressed with Spark string functions.
 
-Portal captures are stored as rendered HTML text.  Anchors and the count
-badge are found by regular expressions over the text after comments,
-``script`` and ``style`` blocks are removed (a browser builds no elements
-from those), and character references are decoded as a browser would.
+Portal captures are stored as rendered HTML text.  One pass from left to right
+removes comments, scripts and styles (a browser builds no elements from those),
+so that a comment mark inside a script, or in an attribute, hides nothing.
+Attributes are read in order, and character references are decoded as a browser
+does.  Repetitions are possessive: they need no stack, however long a tag is.
 """
 
 from __future__ import annotations
 
-import html.entities
+import html
+import re
+from html.entities import html5
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-
-# Start tag of an anchor, tolerating quoted attribute values that hold ">".
-_ATTRS = r"""((?:[^>"']|"[^"]*"|'[^']*')*)"""
-ANCHOR_PATTERN = r"(?is)<a(?=[\s>/])" + _ATTRS + r">(.*?)(?=</a\s*>|<a[\s>/]|\z)"
-# The first href attribute of a start tag's attribute text: double, single or no quotes.
-HREF_PATTERN = r"""(?is)(?:^|[\s/])href\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
-HREF_PRESENT = r"(?is)(?:^|[\s/])href(?=[\s=/]|$)"
-HIDDEN_BLOCKS = (
-    r"(?is)<!--.*?(?:-->|\z)",
-    r"(?is)<script\b" + _ATTRS + r">.*?(?:</script\s*>|\z)",
-    r"(?is)<style\b" + _ATTRS + r">.*?(?:</style\s*>|\z)",
-)
-# Character references: named, decimal or hexadecimal.
-_REFERENCE = r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*;)"
-_TOKENS = _REFERENCE + r"|[^&]+|&"
+from pyspark.sql.types import StringType
+
+_VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)"""
+_NAME, _EQUALS = r"[^\s/>=][^\s/>=]*+", r"\s*+=\s*+"
+#: An attribute: its name, and its value if it has one.
+ATTRIBUTE = f"({_NAME})(?:{_EQUALS}({_VALUE})?+)?+"
+_ATTRS = rf"(?:[\s/=]++|{_NAME}(?:{_EQUALS}(?:{_VALUE})?+)?+)*+"
+ANCHOR_PATTERN = r"(?is)<a(?=[\s>/])(" + _ATTRS + r")>(.*?)(?=</a\s*>|<a[\s>/]|\z)"
+#: Comments, scripts and styles; or any other tag, as group 2, which stays.
+_HIDDEN_OR_TAG = (r"(?is)<!--(?:-?>|.*?(?:--!?>|\z))|<(script|style)(?=[\s>/])" + _ATTRS + r">.*?(?:</\1\s*>|\z)"
+                  r"|(</?[a-z]" + _ATTRS + r">)")
+#: A reference by name or number, and the equals sign after it.
+_REFERENCE = re.compile(r"&(?:#(?:[0-9]+|[xX][0-9a-fA-F]+);?|([A-Za-z][A-Za-z0-9]*)(;?)(=?))")
 WHITESPACE = r"(?U)\s+"
 
 
-def _named_entities() -> Column:
-    """Named references of HTML 4 (the names browsers must know), from the standard library."""
-    items = sorted(html.entities.name2codepoint.items())
-    flat = []
-    for name, codepoint in items:
-        flat += [F.lit(f"&{name};"), F.lit(chr(codepoint))]
-    return F.create_map(*flat)
-
-
 def visible_html(html_col: Column) -> Column:
     """The text with comments, scripts and styles removed."""
-    out = html_col
-    for pattern in HIDDEN_BLOCKS:
-        out = F.regexp_replace(out, pattern, "")
-    return out
+    return F.regexp_replace(html_col, _HIDDEN_OR_TAG, "$2")
 
 
-def _codepoint_to_text(cp: Column) -> Column:
-    # a code point as UTF-32 big-endian bytes, decoded; invalid ones become U+FFFD
-    valid = (cp > 0) & (cp <= 0x10FFFF) & ~((cp >= 0xD800) & (cp <= 0xDFFF))
-    safe = F.when(valid, cp).otherwise(F.lit(0xFFFD))
-    return F.decode(F.unhex(F.lpad(F.hex(safe), 8, "0")), "UTF-32")
+def _attribute_reference(found: re.Match) -> str:
+    """In an attribute, a name without a semicolon counts only if nothing that
+    could belong to it follows: ``?a=1&copy=2`` has no copyright sign."""
+    name, closed, equals = found.groups()
+    if name is None:
+        return html.unescape(found[0])
+    if closed:
+        return html5.get(name + ";", f"&{name};") + equals
+    return found[0] if equals else html5.get(name, found[0])
 
 
-def decode_entities(text: Column) -> Column:
-    """Replace character references by the characters they stand for."""
-    named = _named_entities()
+@F.pandas_udf(StringType())
+def decode_text(text: pd.Series) -> pd.Series:
+    """Text with character references replaced by what they stand for."""
+    return text.map(html.unescape, na_action="ignore")
 
-    def one(tok: Column) -> Column:
-        is_hex = tok.rlike(r"^&#[xX]")
-        is_dec = tok.rlike(r"^&#[0-9]")
-        digits = F.regexp_extract(tok, r"^&#[xX]?([0-9a-fA-F]+)", 1)
-        # cap the digit count so huge numbers map to U+FFFD instead of overflowing
-        hex_cp = F.when(F.length(digits) > 8, F.lit(0x110000)).otherwise(
-            F.conv(digits, 16, 10).cast("long"))
-        dec_cp = F.when(F.length(digits) > 9, F.lit(0x110000)).otherwise(digits.cast("long"))
-        return (F.when(is_hex, _codepoint_to_text(hex_cp))
-                .when(is_dec, _codepoint_to_text(dec_cp))
-                .otherwise(F.coalesce(named[tok], tok)))
 
-    tokens = F.regexp_extract_all(text, F.lit(_TOKENS), 0)
-    decoded = F.array_join(F.transform(tokens, one), "")
-    return F.when(text.contains("&"), decoded).otherwise(text)
+@F.pandas_udf(StringType())
+def decode_attribute(value: pd.Series) -> pd.Series:
+    """The same for the value of an attribute."""
+    return value.map(lambda v: _REFERENCE.sub(_attribute_reference, v), na_action="ignore")
 
 
 def collapse_whitespace(text: Column) -> Column:
@@ -88,16 +73,16 @@ def anchors(html_col: Column) -> Column:
 
 
 def href_of(attrs: Column) -> Column:
-    """Decoded href attribute value, or NULL when the tag has none."""
-    raw = F.regexp_extract(attrs, HREF_PATTERN, 1)
-    quoted = raw.rlike(r"""(?s)^(".*"|'.*')\z""")
-    unquoted = F.when(quoted, raw.substr(F.lit(2), F.length(raw) - 2)).otherwise(raw)
-    return F.when(attrs.rlike(HREF_PRESENT), decode_entities(unquoted))
+    """The value of the first href attribute as it is written, or NULL when the tag has none."""
+    names = F.transform(F.regexp_extract_all(attrs, F.lit(ATTRIBUTE), 1), F.lower)
+    values = F.regexp_extract_all(attrs, F.lit(ATTRIBUTE), 2)
+    at = F.array_position(names, "href").cast("int")
+    return F.when(at > 0, F.regexp_replace(F.get(values, at - 1), r"""(?s)^(["'])(.*)\1$""", "$2"))
 
 
 def anchor_text(inner: Column) -> Column:
     """Inner text: tags removed, references decoded, white space collapsed."""
-    return collapse_whitespace(decode_entities(F.regexp_replace(inner, r"(?s)<[^>]*>", "")))
+    return collapse_whitespace(decode_text(F.regexp_replace(inner, r"(?s)<[^>]*>", "")))
 
 
 def element_text_by_id(html_col: Column, element_id: str) -> Column:
@@ -105,7 +90,7 @@ def element_text_by_id(html_col: Column, element_id: str) -> Column:
     tags removed, references decoded), or NULL when there is none."""
     quoted = "|".join([f'"{element_id}"', f"'{element_id}'", f"{element_id}(?=[\\s/>])"])
     pattern = (r"(?is)<([a-z][a-z0-9]*)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*?[\s/]id\s*=\s*(?:" + quoted + r")"
-               r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*>(.*?)(?:</\1\s*>|\z)")
+               r"(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>(.*?)(?:</\1\s*>|\z)")
     visible = visible_html(html_col)
     inner = F.regexp_replace(F.regexp_extract(visible, pattern, 2), r"(?s)<[^>]*>", "")
-    return F.when(visible.rlike(pattern), decode_entities(inner))
+    return F.when(visible.rlike(pattern), decode_text(inner))

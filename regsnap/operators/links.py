@@ -26,7 +26,7 @@ def extract_links(pages: DataFrame) -> DataFrame:
     return (pages.where(F.col("html").isNotNull())
             .select("page_id", F.posexplode(kept).alias("pos", "a"))
             .select("page_id", F.col("pos").cast("int").alias("pos"),
-                    F.col("a.href").alias("href"), html.anchor_text(F.col("a.inner")).alias("text")))
+                    html.decode_attribute(F.col("a.href")).alias("href"), html.anchor_text(F.col("a.inner")).alias("text")))
 
 
 def resolve_urls(links: DataFrame, pages: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ nothing; the run goes on.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -86,6 +87,17 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def _written_once(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The table that an earlier start of the run completed under ``path``, or else
+    a new one.  What a stopped write left behind is passed over."""
+    attempt = 0
+    while _exists(spark, f"{path}/{attempt}") and not _exists(spark, f"{path}/{attempt}/_SUCCESS"):
+        attempt += 1
+    if not _exists(spark, f"{path}/{attempt}"):
+        make().write.parquet(f"{path}/{attempt}")
+    return spark.read.parquet(f"{path}/{attempt}")
+
+
 def _stored_rows(spark: SparkSession, kind: str, opts: IngestOptions, target: str) -> DataFrame:
     if kind == "parquet":
         return sinks.read_parquet_sink(spark, target, opts.contract)
@@ -105,12 +117,8 @@ def ingest(spark: SparkSession, base_dir: str, opts: IngestOptions | None = None
     # archive links of the captures: one small table shared by the manifest,
     # the discovered count and the badge check
     found = links.archive_links(inputs.pages, opts.contract).cache()
-    manifest_path = f"{state}/manifest"
-    if not _exists(spark, manifest_path):
-        selected = links.discover_links(inputs.pages, opts.contract, federation_filter=opts.federation_filter,
-                                        max_files=opts.max_files, found=found)
-        selected.write.mode("errorifexists").parquet(manifest_path)
-    manifest = spark.read.parquet(manifest_path)
+    manifest = _written_once(spark, f"{state}/manifest", lambda: links.discover_links(
+        inputs.pages, opts.contract, federation_filter=opts.federation_filter, max_files=opts.max_files, found=found))
     discovered = links.dedupe_links(found)
     badge = links.reconcile_link_count(inputs.pages, opts.contract, found=found)
     warnings = [BADGE_WARNING] if badge.where(~F.col("matches")).limit(1).count() else []
@@ -131,7 +139,7 @@ def ingest(spark: SparkSession, base_dir: str, opts: IngestOptions | None = None
     published_path = f"{state}/published"
     done = set()
     if _exists(spark, published_path):
-        done = {r[0] for r in spark.read.parquet(published_path).select(sinks.LOAD_KEY).collect()}
+        done = {r[0] for r in spark.read.schema(f"{sinks.LOAD_KEY} string").parquet(published_path).collect()}
     loadable = (linked.where(F.col("path").isNotNull() & F.col("error_stage").isNull())
                 .select("link_order", "path")
                 .withColumn(sinks.LOAD_KEY, F.format_string(f"{run_id}-%08d", F.col("link_order"))))
@@ -139,6 +147,8 @@ def ingest(spark: SparkSession, base_dir: str, opts: IngestOptions | None = None
                   if r[sinks.LOAD_KEY] not in done)
     size = opts.batch_links or max(len(todo), 1)
     batches = [todo[i:i + size] for i in range(0, len(todo), size)]
+    if not batches and not (_exists(spark, target) if kind == "parquet" else spark.catalog.tableExists(opts.table)):
+        _load_batch(spark, inputs, [], kind, opts, target)          # an empty sink, so that the run can report
     for n, batch in enumerate(batches):
         if opts.max_batches is not None and n >= opts.max_batches:
             raise StoppedRun(f"run {run_id} stopped after {n} batch(es); rerun to continue")

@@ -90,7 +90,7 @@ def ingest_incremental(spark: SparkSession, base_dir: str, checkpoint: str | Non
         batch_ts = datetime.now(timezone.utc)
         fresh = batch.select("path", "href", "landed_at", "length", "content").dropDuplicates(["path"])
         if _exists(session, ledger_dir):
-            seen = session.read.parquet(ledger_dir).select("path")
+            seen = session.read.schema("path string").parquet(ledger_dir)
             fresh = fresh.join(seen, "path", "left_anti")
         fresh = fresh.cache()
         try:

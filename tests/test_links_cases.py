@@ -112,3 +112,23 @@ def test_badge_text_inside_nested_markup(spark):
     html = '<div><span class="b" id=badge_denue><b>&nbsp;7</b></span></div><span id="badge_denue">9</span>'
     df = pages(spark, [(1, URL, None, 200, html)])
     assert L.reconcile_link_count(df).first()["badge"] == 7
+
+
+def test_anchors_that_are_easily_misread(spark):
+    """Made-up pages; the expected links are those that a browser shows."""
+    from regsnap.operators.links import extract_links
+    cases = [
+        ('<a title="see href=wrong" href="right.zip">x</a>', ["right.zip"]),
+        ("<script>var a = '<!--';</script><a href=1.zip>x</a>", ["1.zip"]),
+        ('<!-- <script> --><a href="2.zip">x</a>', ["2.zip"]),
+        ('<b title="<!--">y</b><a href="3.zip">x</a>', ["3.zip"]),
+        (f'<a data-x={"y" * 20_000} class=\'{"z " * 9_000}\' href=4.zip>x</a>', ["4.zip"]),
+        ('<a href="?a=1&copy=2&amp;b&apos;&#0000065;">x</a><A HREF=\'b\' href=c>y</A>', ["?a=1&copy=2&b'A", "b"]),
+    ]
+    pages = spark.createDataFrame([(i, page) for i, (page, _) in enumerate(cases)], "page_id long, html string")
+    got = {}
+    for row in extract_links(pages).orderBy("page_id", "pos").collect():
+        got.setdefault(row.page_id, []).append(row.href)
+    assert got == {i: links for i, (_, links) in enumerate(cases)}
+    text = spark.createDataFrame([(1, "<a href=x>&copy &#150; &apos;</a>")], "page_id long, html string")
+    assert extract_links(text).first().text == "© – '"
