@@ -13,6 +13,7 @@ import json
 import os
 import unicodedata
 from itertools import chain
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from regsnap.llm.text_columns import with_text_column
 from regsnap.sources.tables import read_table
 
-_CACHED = 200_000             # strings whose tokens each task remembers
+_CACHED = 400_000             # strings whose tokens each task remembers
 _KIND = StructType([StructField("ids", ArrayType(IntegerType())), StructField("decoded", StringType())])
 #: Python splits at these, but they are no white space in Unicode.
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
@@ -88,21 +89,35 @@ class WordBpe:
         parts = list(text)
         if last:
             parts[-1] += self.end
-        never = len(self.rank)
-        while len(parts) > 1:
-            ranks = [self.rank.get(pair, never) for pair in zip(parts, parts[1:])]
-            best = min(ranks)
-            if best == never:
-                break
-            i = ranks.index(best)
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        rank, never = self.rank.get, len(self.rank)
+        ranks = [rank(pair, never) for pair in zip(parts, parts[1:])]
+        while ranks and (best := min(ranks)) < never:
+            i, lowest = ranks.index(best), never
+            while lowest > best:                # the places of one pair in turn, unless an earlier one arises
+                parts[i:i + 2] = [parts[i] + parts[i + 1]]
+                del ranks[i]
+                if i < len(ranks):
+                    ranks[i] = lowest = rank((parts[i], parts[i + 1]), never)
+                if i:
+                    ranks[i - 1] = rank((parts[i - 1], parts[i]), never)
+                    lowest = min(lowest, ranks[i - 1])
+                try:
+                    i = ranks.index(best, i)
+                except ValueError:
+                    break
         return tuple(self.vocabulary[p] for p in parts if p in self.vocabulary)
 
     def _encode_chunk(self, chunk: str) -> tuple[int, ...]:
         """Tokens of a text without white space or special tokens."""
         out: list[int] = []
-        for word in self.word.findall(unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()):
-            symbols = "".join(self.symbols[b] for b in word.encode("utf-8", "replace"))
+        if not chunk.isascii():
+            chunk = unicodedata.normalize("NFC", chunk).replace("Σ", "σ")
+        for word in self.word.findall(chunk.lower()):
+            plain = word.isascii() and word.isprintable()          # its bytes are their own symbols
+            symbols = word if plain else "".join([self.symbols[b] for b in word.encode("utf-8", "replace")])
+            if self.joined.issuperset(map(add, symbols, symbols[1:])):
+                out += self.fragments[symbols, True]
+                continue
             start = 0
             for i in range(1, len(symbols)):
                 if symbols[i - 1:i + 1] not in self.joined:

@@ -39,3 +39,7 @@ def test_stored_documents(spark, folder):
     for row in rows:
         ids = LIBRARY.encode(row.text or "", add_special_tokens=False).ids
         assert row.tokens.ids == ids and row.tokens.decoded == LIBRARY.decode(ids, skip_special_tokens=False)
+
+
+def test_long_words():
+    same(["a" * 100_000, "ab" * 30_000 + "!" * 30_000, "é" * 20_000])
