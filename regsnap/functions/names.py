@@ -2,9 +2,9 @@
 
 Source headers drift between releases (``Código Postal``, ``codigo_postal``,
 ``CodigoDeActividad``).  They are snake-cased, optionally accent-folded, and
-looked up in the contract's alias table.  The same rules exist as plain
-Python for use inside archive-reading tasks, which lay records out by their
-resolved header; tests keep the two forms in agreement.
+looked up in the contract's alias table.  The header rules also exist in
+Python, since a header is first seen inside the task that opens its archive;
+tests keep the two forms in agreement.
 """
 
 from __future__ import annotations
@@ -18,20 +18,14 @@ from pyspark.sql import functions as F
 ACCENTED = "ÀÁÂÃÄÅÇÈÉÊËÌÍÎÏÑÒÓÔÕÖØÙÚÛÜÝàáâãäåçèéêëìíîïñòóôõöøùúûüý"
 UNACCENTED = "AAAAAACEEEEIIIINOOOOOOUUUUYaaaaaaceeeeiiiinoooooouuuuy"
 
-_NON_ALNUM = re.compile(r"[^a-zA-Z0-9]+")
-_NON_TABLE = re.compile(r"[^a-z0-9_]+")
+_WORD = re.compile(r"[a-zA-Z0-9]+")
 _FOLD = str.maketrans(ACCENTED, UNACCENTED)
 
 
-def fold_accents(text: str) -> str:
-    return text.translate(_FOLD)
-
-
-def snake_case(text: str, fold: bool = False) -> str:
-    """``  Tipo  Vial `` -> ``tipo_vial``; accented letters act as separators unless folded."""
-    if fold:
-        text = fold_accents(text)
-    return _NON_ALNUM.sub("_", text.strip()).strip("_").lower()
+def column_name(header: str, fold: bool = False) -> str:
+    """The ASCII words of a header, in lower case with ``_`` between them.
+    Accented letters are no part of a word unless ``fold`` makes them ASCII."""
+    return "_".join(_WORD.findall(header.translate(_FOLD) if fold else header)).lower()
 
 
 def resolve_header(names: list[str], aliases: dict[str, str], fold: bool = False) -> list[str]:
@@ -40,7 +34,7 @@ def resolve_header(names: list[str], aliases: dict[str, str], fold: bool = False
     seen: set[str] = set()
     final = []
     for pos, name in enumerate(names):
-        snake = snake_case(name, fold)
+        snake = column_name(name, fold)
         resolved = aliases.get(snake, snake)
         if resolved in seen:
             final.append(f"{resolved}__{pos}")
@@ -50,32 +44,6 @@ def resolve_header(names: list[str], aliases: dict[str, str], fold: bool = False
     return final
 
 
-def snapshot_period(file_name: str, metadata_line: str | None, period_pattern: str,
-                    metadata_prefix: str) -> str:
-    """Year in the file name, else the cleaned metadata identifier, else ``unknown``."""
-    found = re.search(period_pattern, file_name)
-    if found:
-        return found.group(1)
-    if metadata_line is None:
-        return "unknown"
-    ident = metadata_line.split("\n", 1)[0].replace(metadata_prefix, "").strip()
-    return ident.replace(".", "_").replace("-", "_").lower()
-
-
-def federation_code(url: str, pattern: str) -> str | None:
-    """Federation code in a URL (a lone digit padded to two), or None."""
-    found = re.search(pattern, url)
-    if not found or found.group(1) == "":
-        return None
-    code = found.group(1)
-    return code.zfill(2) if len(code) == 1 else code
-
-
-def table_slug(period: str, prefix: str) -> str:
-    cleaned = _NON_TABLE.sub("_", period.lower()).strip("_")
-    return f"{prefix}{cleaned or 'unknown'}"
-
-
 def fold_accents_col(col: Column) -> Column:
     return F.translate(col, ACCENTED, UNACCENTED)
 

@@ -95,9 +95,9 @@ def conform_frame(df: DataFrame, snapshot_period: str, source_file: str, federat
     Its column names are resolved like an archive header (snake case,
     aliases, leftmost wins); values are cast to text.  Returns the 48-column
     frame, the required columns it lacks, and its sorted unknown columns."""
-    from regsnap.functions.names import resolve_header, snake_case
-    resolved_names = [contract.aliases.get(snake_case(c, fold_accents), snake_case(c, fold_accents))
-                      for c in df.columns]
+    from regsnap.functions.names import column_name, resolve_header
+    plain_names = [column_name(c, fold_accents) for c in df.columns]
+    resolved_names = [contract.aliases.get(c, c) for c in plain_names]
     final = resolve_header(df.columns, contract.aliases, fold_accents)
     position = {name: pos for pos, name in enumerate(final)}
     known = set(contract.columns)

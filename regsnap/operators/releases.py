@@ -29,18 +29,20 @@ def select_data_member(inspected: DataFrame) -> DataFrame:
     return inspected.select("path", "readable", "data_member")
 
 
+def named_period_col(path: Column, contract: SchemaContract = DENUE) -> Column:
+    """Year in the file name, or NULL."""
+    return F.nullif(F.regexp_extract(urls.file_name(path), contract.period_pattern, 1), F.lit(""))
+
+
 def snapshot_period_col(path: Column, metadata_line: Column, contract: SchemaContract = DENUE) -> Column:
     """Year in the file name, else the metadata identifier, else ``unknown``.
 
     The metadata branch is only evaluated for names without a year."""
-    from_name = F.regexp_extract(urls.file_name(path), contract.period_pattern, 1)
     line = F.substring_index(metadata_line, "\n", 1)
     ident = F.regexp_replace(F.replace(line, F.lit(contract.metadata_prefix), F.lit("")),
                              r"^[\s\x1c-\x1f\x85\xa0]+|[\s\x1c-\x1f\x85\xa0]+$", "")
     from_meta = F.lower(F.translate(ident, ".-", "__"))
-    return (F.when(from_name != "", from_name)
-            .when(metadata_line.isNotNull(), from_meta)
-            .otherwise(F.lit("unknown")))
+    return F.coalesce(named_period_col(path, contract), from_meta, F.lit("unknown"))
 
 
 def infer_snapshot_period(inspected: DataFrame, contract: SchemaContract = DENUE) -> DataFrame:

@@ -20,10 +20,12 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from regsnap.contract import DENUE, SchemaContract
-from regsnap.functions.names import federation_code, resolve_header, snapshot_period, table_slug
+from regsnap.functions.names import resolve_header, table_slug_col
+from regsnap.operators.releases import archive_federation, named_period_col, snapshot_period_col
 from regsnap.sources import zipped_csv as zc
 
 MEMBER = T.StructType([
@@ -260,11 +262,7 @@ def scan_conformed(archives: DataFrame, contract: SchemaContract = DENUE,
             for i, zf, member, parsed in _sound_members(batch, contract):
                 path, href, header = paths[i], hrefs[i], parsed.check.header
                 meta = zc.metadata_line(zf, contract.metadata_marker)
-                # lineage is the same for every record of the archive: computed once here
-                period = snapshot_period(path.rsplit("/", 1)[-1], meta, contract.period_pattern,
-                                         contract.metadata_prefix)
-                lineage = [period, federation_code(href or "", contract.federation_pattern) or "unknown",
-                           table_slug(period, contract.table_prefix)]
+                lineage = [batch.column(c)[i].as_py() for c in ("snapshot_period", "federation", "snapshot_table")]
                 final = resolve_header(zc.header_names(header), contract.aliases, fold_accents)
                 position = {name: pos for pos, name in enumerate(final)}
                 extra_pos = [p for p, name in enumerate(final) if name not in known]
@@ -290,4 +288,14 @@ def scan_conformed(archives: DataFrame, contract: SchemaContract = DENUE,
                     arrays.append(null_col if raw_json_pos is None else cols[raw_json_pos])
                     yield pa.RecordBatch.from_arrays(arrays, schema=out_schema)
 
-    return spread_archives(archives.select("path", "href", "content"), partitions).mapInArrow(run, schema)
+    # lineage is the same for every record of an archive: computed once, before the archive is
+    # opened; only a name without a year leaves its period to the metadata line
+    named = named_period_col(F.col("path"), contract)
+    prepared = spread_archives(archives.select("path", "href", "content"), partitions).select(
+        "path", "href", "content", named.alias("snapshot_period"),
+        archive_federation(F.col("href"), contract).alias("federation"),
+        table_slug_col(named, contract.table_prefix).alias("snapshot_table"))
+    period = F.coalesce("snapshot_period", snapshot_period_col(F.col("path"), F.col("metadata_line"), contract))
+    return prepared.mapInArrow(run, schema).withColumns({
+        "snapshot_period": period,
+        "snapshot_table": F.coalesce("snapshot_table", table_slug_col(period, contract.table_prefix))})

@@ -45,7 +45,7 @@ HEADERS = st.text(alphabet=st.sampled_from(list("aBc_ 9-/.ñÓéÿ\t")), max_siz
 def test_header_rules_agree_between_python_and_spark(spark, headers, fold):
     df = spark.createDataFrame([(headers,)], "h array<string>")
     snake = df.select(F.transform("h", lambda x: names.snake_case_col(F.trim(x), fold)).alias("s")).first()["s"]
-    assert snake == [names.snake_case(h, fold) for h in headers]
+    assert snake == [names.column_name(h, fold) for h in headers]
     final_py = names.resolve_header(headers, DENUE.aliases, fold)
     from regsnap.operators.headers import resolve_layout
     layout = resolve_layout(df.withColumnRenamed("h", "header").withColumn("path", F.lit("p")), fold_accents=fold)
@@ -61,7 +61,9 @@ def test_period_and_table_names(spark):
     tables = [r[0] for r in spark.createDataFrame([("2019",), ("",), ("A.b--C",)], "p string")
               .select(names.table_slug_col(F.col("p"), "denue_")).collect()]
     assert tables == ["denue_2019", "denue_unknown", "denue_a_b_c"]
-    assert names.table_slug("A.b--C", "denue_") == "denue_a_b_c"
+    hrefs = [("https://x/2015/denue_9_25022015_csv.zip",), ("https://x/DENUE_31-33_2015_csv.zip",), ("https://x/denue.zip",), (None,)]
+    feds = spark.createDataFrame(hrefs, "h string").select(releases.archive_federation(F.col("h"))).collect()
+    assert [r[0] for r in feds] == ["09", "31-33", "unknown", "unknown"]
 
 
 def test_lineage_computed_per_archive_agrees_with_column_rules(spark, data_dir):
@@ -86,21 +88,3 @@ def test_lineage_computed_per_archive_agrees_with_column_rules(spark, data_dir):
                       "source_file").collect()}
         for path, table in tables.items():
             assert table == routed[path][1]
-
-
-NAMES = st.text(alphabet=st.sampled_from(list("denu_0192-3.ZIPcsv/ ")), max_size=30)
-LINES = st.one_of(st.none(), st.text(alphabet=st.sampled_from(list("Identifr: .-ABc19\r\n\t\xa0")), max_size=30))
-
-
-@settings(max_examples=40, deadline=None)
-@given(st.lists(st.tuples(NAMES, LINES), min_size=1, max_size=5))
-def test_period_federation_and_table_rules_agree(spark, rows):
-    df = spark.createDataFrame(rows, "name string, meta string")
-    got = df.select(releases.snapshot_period_col(F.col("name"), F.col("meta")).alias("p"),
-                    releases.archive_federation(F.col("name")).alias("f")).collect()
-    for (name, meta), r in zip(rows, got):
-        base = name.rsplit("/", 1)[-1]
-        assert r["p"] == names.snapshot_period(base, meta, DENUE.period_pattern, DENUE.metadata_prefix)
-        assert r["f"] == (names.federation_code(name, DENUE.federation_pattern) or "unknown")
-    slugs = df.select(names.table_slug_col(F.col("name"), "denue_").alias("s")).collect()
-    assert [r["s"] for r in slugs] == [names.table_slug(n, "denue_") for n, _ in rows]
