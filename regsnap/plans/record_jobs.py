@@ -188,31 +188,42 @@ def establishment_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.establishment_history(year_periods(inputs.yearly))
 
 
+_APPLIED = "snapshot_period string, version int, paths array<string>"
+
+
 def upsert_current_registry(spark: SparkSession, base_dir: str, registry_dir: str | None = None) -> DataFrame:
     """Merge the yearly snapshots into a registry table, one period at a time
     in ascending order.
 
     Each merged version is written to ``registry_dir`` (a fresh folder under
-    the checkpoint folder by default) as ``v<n>``, and the period it applied
-    is recorded in ``applied``.  A later run over the same folder starts from
-    the latest version and merges only periods after the last one applied, so
-    re-merging an applied period changes nothing."""
+    the checkpoint folder by default) as ``v<n>``; ``applied`` records its
+    period and the releases merged.  A later run keeps the versions whose
+    releases are still the chosen ones and merges what comes after them.  A
+    release that lands late, or replaces another, so takes the registry back to
+    the version before its period; without news, nothing is merged."""
     from regsnap.session import scratch_dir
     inputs = Inputs(spark, base_dir)
     root = (registry_dir or scratch_dir(spark, "registry")).rstrip("/")
     applied_dir = f"{root}/applied"
-    done = {}
+    applied = []
     if _exists(spark, applied_dir):
-        done = {r["snapshot_period"]: r["version"] for r in spark.read.parquet(applied_dir).collect()}
-    last_period = max(done) if done else None
-    version = max(done.values()) if done else -1
-    registry = (spark.read.parquet(f"{root}/v{version:04d}") if done
-                else H.empty_registry(spark, inputs.contract))
-    # the periods and their federations: one row per year period
+        applied = spark.read.schema(_APPLIED).parquet(applied_dir).orderBy("version").collect()
+    version = applied[-1]["version"] if applied else -1
+    current: list = []                          # the merges that the latest version builds on
+    for merge in applied:
+        current = [m for m in current if m["snapshot_period"] < merge["snapshot_period"]] + [merge]
+    # the periods and their releases: one row per year period
     plan = (year_periods(inputs.chosen_releases)
-            .groupBy("snapshot_period").agg(F.sort_array(F.collect_set("federation")).alias("feds"))
+            .groupBy("snapshot_period").agg(F.sort_array(F.collect_set("federation")).alias("feds"),
+                                            F.sort_array(F.collect_set("path")).alias("paths"))
             .orderBy("snapshot_period").collect())
-    todo = [r for r in plan if last_period is None or r["snapshot_period"] > last_period]
+    kept = 0
+    while kept < min(len(plan), len(current)) and all(
+            plan[kept][c] == current[kept][c] for c in ("snapshot_period", "paths")):
+        kept += 1
+    registry = (spark.read.parquet(f"{root}/v{current[kept - 1]['version']:04d}") if kept
+                else H.empty_registry(spark, inputs.contract))
+    todo = plan[kept:]
     yearly = year_periods(inputs.yearly).cache() if todo else None
     for row in todo:
         period, feds = row["snapshot_period"], list(row["feds"])
@@ -221,7 +232,7 @@ def upsert_current_registry(spark: SparkSession, base_dir: str, registry_dir: st
         merged = H.merge_period(registry, snapshot, period, feds, inputs.contract)
         target = f"{root}/v{version:04d}"
         merged.write.mode("overwrite").parquet(target)
-        spark.createDataFrame([(period, version)], "snapshot_period string, version int") \
+        spark.createDataFrame([(period, version, row["paths"])], _APPLIED) \
             .write.mode("append").parquet(applied_dir)
         registry = spark.read.parquet(target)
     if yearly is not None:

@@ -121,6 +121,26 @@ def test_registry_rerun_changes_nothing(spark, data_dir):
     assert sorted(n for n in os.listdir(root) if n.startswith("v")) == versions
 
 
+def test_registry_takes_in_late_releases(spark, data_dir, tmp_path):
+    import os
+    import pyarrow.parquet as pq
+    whole = os.path.join(data_dir, "sf0.001")
+    archives = pq.read_table(f"{whole}/landed_archives.parquet")
+    years = [brute.archive_period(p) for p in archives["path"].to_pylist()]
+    late = sorted(set(years))[1]                # this year's archives land after all others
+    part = tmp_path / "part"
+    part.mkdir()
+    for name in os.listdir(whole):
+        if name != "landed_archives.parquet":
+            os.symlink(os.path.join(whole, name), part / name)
+    pq.write_table(archives.filter([y != late for y in years]), part / "landed_archives.parquet")
+    root = str(tmp_path / "registry")
+    first = {tuple(r) for r in record_jobs.upsert_current_registry(spark, str(part), registry_dir=root).collect()}
+    then = {tuple(r) for r in record_jobs.upsert_current_registry(spark, whole, registry_dir=root).collect()}
+    together = {tuple(r) for r in record_jobs.upsert_current_registry(spark, whole).collect()}
+    assert then == together != first
+
+
 def test_release_changes(spark, folder, yearly_cache):
     rows, periods = yearly(folder, yearly_cache)
     per = last_per(rows, ("federation", "snapshot_period", "id"))
