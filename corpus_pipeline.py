@@ -23,8 +23,9 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that ten or more of them share."""
-    found = common_lines.drop_common_lines(docs, into="__found")
+    """Documents without the lines that ten or more of them share.  The first of
+    them keeps the line: a text with many copies has to stay in one."""
+    found = common_lines.drop_common_lines(docs, into="__found", keep_first=True)
     changed = {"text": F.col("__found.text"), "n_chars": F.char_length("__found.text").cast(docs.schema["n_chars"].dataType)}
     return found.select(*[changed[c].alias(c) if c in changed else F.col(c) for c in docs.columns])
 

@@ -69,7 +69,7 @@ class LineRuns:
 
 def drop_common_lines(docs: DataFrame, *, text: str = "text", doc_id: str = "doc_id", least_docs: int = 10,
                       least_chars: int = 1, batches: int = 4, into: str = "lines",
-                      keep: list[str] | None = None) -> DataFrame:
+                      keep: list[str] | None = None, keep_first: bool = False) -> DataFrame:
     """``docs`` with a column ``into``: the number ``n`` of lines of the text,
     ``n_dropped``, and the ``text`` of those that stay.
 
@@ -77,6 +77,9 @@ def drop_common_lines(docs: DataFrame, *, text: str = "text", doc_id: str = "doc
     characters and is in at least ``least_docs`` rows; within a row it counts
     once.  Null and empty texts are one empty line.  If all lines go, the text
     is empty.  Repeated rows count as so many documents.
+
+    With ``keep_first``, the document with the least id of those that hold a
+    common line keeps it, so that no content leaves the corpus altogether.
     """
     columns = [c for c in (docs.columns if keep is None else keep) if c.lower() != into.lower()]
     digest = F.transform(line_keys(_lines(F.col(text))), lambda key: F.when(F.char_length(key) >= least_chars, F.md5(key)))
@@ -87,9 +90,13 @@ def drop_common_lines(docs: DataFrame, *, text: str = "text", doc_id: str = "doc
     for k in range(batches):
         own = keyed.where(batch_of == k).select(F.explode(F.array_distinct("keys")).alias("key"))
         runs.add(own.where(F.col("key").isNotNull()))
-    places = (keyed.select("id", "text_hash", F.posexplode("keys").alias("at", "key"))
-              .join(runs.common(), "key", "left_semi")
-              .groupBy("id", "text_hash").agg(F.collect_set("at").alias("gone")))
+    held = keyed.select("id", "text_hash", F.posexplode("keys").alias("at", "key")).join(runs.common(), "key", "left_semi")
+    if keep_first:
+        held = stored(held, "common-lines")
+        owner = F.struct("id", "text_hash")
+        first = held.groupBy("key").agg(F.min(owner).alias("first"))
+        held = held.join(first, "key").where(owner != F.col("first"))
+    places = held.groupBy("id", "text_hash").agg(F.collect_set("at").alias("gone"))
 
     # the lines are a column below the join, so that picking some doesn't split the text each time
     full = docs.select(*columns, F.col(doc_id).alias("__id"), F.xxhash64(text).alias("__hash"), _lines(F.col(text)).alias("__lines"))

@@ -42,6 +42,13 @@ def test_repeated_rows_and_ids(spark):
     assert drop_common_lines(docs.limit(0)).count() == 0
 
 
+def test_first_document_can_keep_a_common_line(spark):
+    texts = [(None, "menu\nno id"), (3, "menu\nstory\nend"), (4, "menu\nstory\nend"), (5, "Story\nown\nstory"), (6, "end\nmenu")]
+    docs = spark.createDataFrame(texts, "doc_id int, text string").repartition(3)
+    got = {r.doc_id: (r.lines.n_dropped, r.lines.text) for r in drop_common_lines(docs, least_docs=3, keep_first=True).collect()}
+    assert got == {None: (0, "menu\nno id"), 3: (1, "story\nend"), 4: (3, ""), 5: (2, "own"), 6: (2, "")}
+
+
 def test_runs_are_merged_and_known_lines_are_not_counted_again(spark):
     runs = LineRuns(least_docs=3, merge_at=2)
     for _ in range(5):
