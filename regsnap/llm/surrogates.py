@@ -35,13 +35,26 @@ from regsnap.sources.tables import read_table
 FEMALE = ["Anna", "Carmen", "Claire", "Elena", "Emma", "Hannah", "Julia", "Laura", "Lucia", "Maria", "Marie", "Sarah", "Sofia", "Sophie"]
 MALE = ["Antonio", "Carlos", "David", "Hans", "Jean", "John", "Jose", "Juan", "Lukas", "Michael", "Paul", "Peter", "Pierre", "Thomas"]
 
+#: Country codes of telephone numbers.  None in use begins another.
+_COUNTRY = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d{0,2})"
+_ABROAD = r"(?:\+|00[ \u00a0\u202f]?)"
+_DASH = r"[ \u00a0\u202f./-]"
+_GAP = rf"(?:{_DASH}| [/–-] |{_DASH}?\(|\){_DASH}?)?"         # between two digits of a number
+_TRUNK = rf"(?:{_GAP}\(0\))?"                               # the 0 that is only dialled within the country
+_DATE = r"\d\d(?P<dash>[./-])\d\d(?P=dash)(?:19|20)?\d\d(?!(?P=dash)?\d)"
+_PHONE = "|".join([
+    rf"{_ABROAD}(?:1(?:{_GAP}\d){{10}}|3[34]{_TRUNK}(?:{_GAP}\d){{9}}|(?!1|3[34]){_COUNTRY}{_TRUNK}(?:{_GAP}\d){{6,12}})(?!\w|\.\d)",
+    rf"(?<!\d[.,])(?!{_DATE})(?:0[1-9](?:{_DASH}?\d\d){{4}}|\(?0[1-9](?:{_GAP}\d){{7,10}})(?!\w|[.:]\d)",
+    rf"(?:[6-9]\d\d{_DASH}\d\d|[89]\d{_DASH}\d{{3}})(?:{_DASH}\d\d){{2}}(?!\w|[.:]\d)",
+    r"(?!(?:\d{4}[ -]){3}\d)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\w)"])
+
 _TITLE = r"(?:Mrs|Mr|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señora|Señor|Sra|Sr)"
 _ENTITY = re.compile(
     r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
     r"|(?P<access>\b(?:AKIA|ASIA)[0-9A-Z]{16}\b)"
     r"|\b(?i:password|passwd|secret|token|api[_-]?key)\b[\"']?\s?[=:]\s?[\"']?(?P<secret>[\w+/.~-]{6,})"
     r"|(?<![\d.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?![\d]|\.\d)"
-    r"|(?<![\w+])(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4})(?!\w)"
+    rf"|(?<![\w+])(?P<phone>{_PHONE})"
     r"|(?<!\w)(?P<card>\d(?:[ -]?\d){12,18})(?!\w)"
     rf"|\b{_TITLE}\.? (?P<name>[^\W\d_]+(?:[ -][^\W\d_a-zß-ÿ][^\W\d_]+)*)")
 #: No entity is in a text without one of these.
@@ -124,9 +137,10 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
         return disguise(name, key, kind) + "." + top
     if kind == "access":
         return value[:4] + disguise(value[4:], key, kind)
-    if kind == "phone" and value[0] == "+":
-        country = re.match(r"\+\d{1,3}(?=\D)|\+\d", value)[0]
-        return country + disguise(value[len(country):], key, kind)
+    if kind == "phone":
+        # what tells a number's kind stays; no such beginning is that of another kind
+        begin = re.match(rf"{_ABROAD}{_COUNTRY}(?:{_GAP}\(\d\))?|[+(0 \u00a0\u202f./-]*\d", value)[0]
+        return begin + disguise(value[len(begin):], key, kind)
     if kind == "name":
         first, gap, rest = value.partition(" ")
         for names in (FEMALE, MALE):
@@ -202,7 +216,9 @@ def with_surrogates(docs: DataFrame, key: bytes, *, text: str = "text", into: st
     how many entities were replaced.
 
     Null texts stay null; texts without entities stay as they are.  Titles,
-    top-level domains, country codes, and first digits of cards stay.  Up to
+    top-level domains, country codes, and first digits of cards and of national
+    telephone numbers stay.  Digits without any separator are a telephone number
+    only if they begin with + or 0.  Up to
     ``sent_rows`` exceptions to the plain permutation go to every task; more
     are joined to the documents that hold them.
     """
