@@ -1,7 +1,9 @@
 """Replaces personal data and secrets by keyed surrogates of the same form.
 
 E-mail addresses, telephone numbers, IPv4 addresses, card numbers, access keys,
-secrets and names after a title are found by pattern.  A surrogate is a keyed
+secrets and names after a title are found by pattern; what is part of such a
+name is replaced in all of the document.  Parts of names have surrogates of
+their own, so that a full name and a surname still agree.  A surrogate is a keyed
 permutation of the entity within its form: digits stay digits, letters stay
 letters of their script and case, vowels and consonants keep their places,
 common given names stay within their gender, and card numbers keep a valid
@@ -57,6 +59,7 @@ _ENTITY = re.compile(
     rf"|(?<![\w+])(?P<phone>{_PHONE})"
     r"|(?<!\w)(?P<card>\d(?:[ -]?\d){12,18})(?!\w)"
     rf"|\b{_TITLE}\.? (?P<name>[^\W\d_]+(?:[ -][^\W\d_a-zß-ÿ][^\W\d_]+)*)")
+_WORD = re.compile(r"(?<!\w)[^\W\d_]+(?!\w)")
 #: No entity is in a text without one of these.
 _HINT = re.compile(rf"[0-9@=:]|\b{_TITLE}\.? ")
 
@@ -142,23 +145,43 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
         begin = re.match(rf"{_ABROAD}{_COUNTRY}(?:{_GAP}\(\d\))?|[+(0 \u00a0\u202f./-]*\d", value)[0]
         return begin + disguise(value[len(begin):], key, kind)
     if kind == "name":
-        first, gap, rest = value.partition(" ")
         for names in (FEMALE, MALE):
-            if first in names and rest:
-                return names[permute([names.index(first)], [len(names)], key, names[0])[0]] + gap + disguise(rest, key, kind)
+            if value in names:
+                return names[permute([names.index(value)], [len(names)], key, names[0])[0]]
+        new = disguise(value, key, kind)
+        while new in FEMALE or new in MALE:                             # those stand for each other only
+            new = disguise(new, key, kind)
+        return new
     return disguise(value, key, kind)
 
 
 def entities(text: str | None) -> Iterator[tuple[int, int, str, str]]:
-    """Start, end, kind and value of every entity in ``text``."""
-    if text and _HINT.search(text):
-        for found in _ENTITY.finditer(text):
-            kind = found.lastgroup
-            yield *found.span(kind), kind, found[kind]
+    """Start, end, kind and value of every entity in ``text``.  Each part of a
+    name is one, also where the text mentions it again without a title."""
+    if not text or not _HINT.search(text):
+        return
+    found, names = [], set()
+    for match in _ENTITY.finditer(text):
+        kind = match.lastgroup
+        if kind == "name":
+            parts = [(*part.span(), kind, part[0]) for part in _WORD.finditer(text, *match.span(kind))]
+            names.update(value.lower() for *_, value in parts if len(value) > 1 and value[0].isupper())
+            found += parts
+        else:
+            found.append((*match.span(kind), kind, match[kind]))
+    if names:
+        again, at = [], 0
+        for start, end, *_ in [*found, (len(text), len(text))]:
+            again += [(*word.span(), "name", word[0]) for word in _WORD.finditer(text, at, start)
+                      if word[0][0].isupper() and word[0].lower() in names]
+            at = end
+        found = sorted(found + again)
+    yield from found
 
 
 def replace(text: str | None, key: bytes, walked: dict[tuple[str, str], str], known: dict) -> tuple[str | None, int]:
-    parts, at, n = [], 0, 0
+    """``text`` with surrogates, and how many entities it had; a name of several parts is one."""
+    parts, at, n, last = [], 0, 0, None
     for start, end, kind, value in entities(text):
         entity = (kind, value)
         new = walked.get(entity) or known.get(entity)
@@ -166,8 +189,10 @@ def replace(text: str | None, key: bytes, walked: dict[tuple[str, str], str], kn
             if len(known) > 100_000:
                 known.clear()
             new = known[entity] = surrogate(kind, value, key)
-        parts += [text[at:start], new]
-        at, n = end, n + 1
+        between = text[at:start]
+        n += not (kind == last == "name" and between in (" ", "-"))
+        parts += [between, new]
+        at, last = end, kind
     return ("".join([*parts, text[at:]]) if n else text), n
 
 
