@@ -28,6 +28,7 @@ from regsnap.llm.words import U64, mix
 from regsnap.sources.tables import read_table
 
 ORDER = 4
+USUAL_SHARE = 0.95             # of the texts for calibration; the others may be mislabelled or no language
 UNKNOWN = "und"
 _BITS = 16                     # of a character in a packed gram
 _SPACE = 32
@@ -163,11 +164,12 @@ class LanguageModels:
         return (entropies[np.arange(len(n)), best] - self.usual[best]) * np.sqrt(n / (n + 50.0))
 
     def calibrate(self, seen: pd.DataFrame) -> None:
-        """``seen``: ``lang``, the ``entropy`` of its own model and ``n`` characters of unseen texts."""
+        """``seen``: ``lang``, the ``entropy`` of its own model and ``n`` characters of unseen texts.
+        A few texts in another language, or in none, change little."""
         for lang, rows in seen.groupby("lang"):
-            self.usual[lang] = np.average(rows["entropy"], weights=rows["n"])
+            self.usual[lang] = rows["entropy"].median()
             above = (rows["entropy"] - self.usual[lang]) * np.sqrt(rows["n"] / (rows["n"] + 50.0))
-            self.spread[lang] = max(above.max(), 0.5)
+            self.spread[lang] = max(above.quantile(USUAL_SHARE, interpolation="lower"), 0.5)
 
     def identify(self, texts: pa.Array, tolerance: float) -> pa.Array:
         entropies, n = self.entropies(texts)
@@ -228,7 +230,7 @@ def identify(docs: DataFrame, models: LanguageModels, *, text: str = "text", int
 
     Null texts and those without a letter are ``und``, with score 0, and
     rejected.  Others are rejected if their cross-entropy is above the usual by
-    more than ``tolerance`` times the most that a text for calibration was.
+    more than ``tolerance`` times what nearly all texts for calibration keep to.
     Equally likely languages go by name.  Repeated rows get equal results.
     """
     shared = docs.sparkSession.sparkContext.broadcast(models)

@@ -1,5 +1,7 @@
 """Language identification on held-out documents and odd texts."""
 
+import random
+
 import numpy as np
 import pyarrow as pa
 
@@ -17,6 +19,20 @@ def test_held_out_documents_and_odd_texts(spark, data_dir):
     assert odd[3]["rejected"] and all(0 <= r["score"] <= 1 for r in odd)
 
 
+def test_gibberish_is_rejected_though_some_labels_are_wrong(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    rng = random.Random(3)
+
+    def gibberish(letters):                     # made up for the test
+        return " ".join("".join(rng.choices(letters, k=rng.randint(2, 9))) for _ in range(60))
+    latin, greek = "abcdefghijklmnopqrstuvwxyz", "αβγδεζηθικλμνξοπρστυφχψω"
+    wrong = [(-i, gibberish(latin if i % 2 else greek), lang) for lang in ("de", "en", "es", "fr") for i in range(1, 5)]
+    models = language_id.fit(docs.where("doc_id % 4 > 0").unionByName(spark.createDataFrame(wrong, docs.schema)))
+    assert all(r["rejected"] for r in models.identify(pa.array([gibberish(x) for x in (latin, greek, "абвгдежзиклмнопрст") for _ in range(20)]), 2.0).to_pylist())
+    rows = language_id.identify(docs.where("doc_id % 4 = 0"), models).collect()
+    assert np.mean([r.language.rejected for r in rows]) < 0.02
+
+
 def test_probabilities_add_up():
     gram, n = np.unique(language_id.grams(pa.array(["the cat sat on the mat", "Émile"]))[0], return_counts=True)
     counts = language_id.pd.DataFrame({"lang": 0, "gram": gram.view(np.int64), "n": n})
