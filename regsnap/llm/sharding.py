@@ -1,10 +1,10 @@
 """Shards of equal row counts that keep copies of a text together.
 
 Documents with equal texts are linked.  Balanced label propagation starts from
-an even spread and, round by round, moves linked documents to the shard that
-most of their copies are in, as far as its quota has room; a group too large
-for one shard fills as few as it can.  Documents without copies then fill the
-shards up, so that counts differ by one at most.
+an even spread.  Each group of copies takes the label that most of them have,
+if that shard has room for all; else it goes on to others that have.  What fits
+into no shard as a whole comes last, and fills as few as it can.  Documents
+without copies then fill the shards up, so that counts differ by one at most.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from regsnap.llm.storage import stored
 from regsnap.sources.tables import read_table
 
+_BUCKETS = 1024            # of groups that a shard takes or refuses together
 _PART_BITS = 33            # a generated row id is the number of its partition and that of the row in it
 
 
@@ -34,27 +35,60 @@ def _numbered(rows: DataFrame, by: str, into: str) -> DataFrame:
             .withColumn(into, F.col(into) + F.col("__before")).drop("__part", "__before"))
 
 
-def propagate(linked: DataFrame, quotas: list[int], rounds: int = 12) -> DataFrame:
-    """``linked(row, key, shard)`` with ``shard`` changed so that rows of equal
-    ``key`` are together as far as ``quotas`` allow."""
-    for turn in range(rounds):
-        loads = {r["shard"]: r["count"] for r in linked.groupBy("shard").count().collect()}
-        room = [max(0, quota - loads.get(shard, 0)) for shard, quota in enumerate(quotas)]
-        rank = F.struct(F.col("n"), F.xxhash64("key", "shard").alias("tie"), F.col("shard"))
-        held = linked.groupBy("key", "shard").agg(F.count("*").alias("n")).withColumn("rank", rank)
-        offers = held.groupBy("key").agg(F.collect_list("rank").alias("offers"))       # one for each shard at most
-        better = F.filter("offers", lambda o: (o > F.col("rank")) & (_picked(room, o["shard"]) > 0))
-        wishes = stored(held.join(offers, "key").select("key", "shard", "n", F.array_max(better)["shard"].alias("target"))
-                        .where(F.col("target").isNotNull()), "label-propagation")
-        wanted = {r["target"]: r["n"] for r in wishes.groupBy("target").agg(F.sum("n").alias("n")).collect()}
+def _accepted(wishes: list, room: list[int]) -> list[tuple]:
+    """The buckets of groups that fit, larger groups first, and of the others the
+    smallest group if that does.  Takes their rows off ``room``."""
+    taken, refused = [], []
+    for w in sorted(wishes, key=lambda w: (-w["size"], w["bucket"])):
+        if w["n"] <= room[w["target"]]:
+            room[w["target"]] -= w["n"]
+            taken.append((w["target"], w["size"], w["bucket"], None))
+        else:
+            refused.append(w)
+    for w in refused:
+        if w["least"]["n"] <= room[w["target"]]:
+            room[w["target"]] -= w["least"]["n"]
+            taken.append((w["target"], w["size"], w["bucket"], w["least"]["key"]))
+    return taken
+
+
+def propagate(groups: DataFrame, room: list[int]) -> tuple[DataFrame, DataFrame]:
+    """The ``shard`` of each of ``groups(key, n, label)`` that fits into one, and
+    the groups that don't: fewer than two for each shard.  Takes the rows of
+    the former off ``room``."""
+    spark, turn = groups.sparkSession, 0
+    placed, waiting = groups.select("key", F.col("label").alias("shard")).limit(0), groups
+    while True:
+        open_shards = F.filter(F.array(*[F.struct(F.lit(s).alias("shard"), F.lit(r).cast("long").alias("room")) for s, r in enumerate(room)]),
+                               lambda s: s["room"] >= F.col("n"))
+        other = F.get("open", F.pmod(F.xxhash64("key", F.lit(turn)), F.greatest(F.size("open"), F.lit(1))).cast("int"))["shard"]
+        target = F.when((F.lit(turn) == 0) & (_picked(room, F.col("label")) >= F.col("n")), F.col("label")).otherwise(other)
+        wishes = waiting.withColumn("open", open_shards).withColumn("target", target).drop("open").withColumns({
+            "size": F.floor(F.log2("n")).cast("int"), "bucket": F.pmod(F.xxhash64("key", F.lit(-1 - turn)), F.lit(_BUCKETS)).cast("int")})
+        wanted = wishes.where(F.col("target").isNotNull()).groupBy("target", "size", "bucket").agg(
+            F.sum("n").alias("n"), F.min(F.struct("n", "key")).alias("least")).collect()
         if not wanted:
-            break
-        steps = 1 << 20
-        chance = [min(steps, room[s] * steps // wanted[s]) if s in wanted else 0 for s in range(len(quotas))]
-        goes = F.pmod(F.xxhash64("row", F.lit(turn)), F.lit(steps)) < _picked(chance, F.col("target"))
-        linked = stored(linked.join(wishes.drop("n"), ["key", "shard"], "left").select(
-            "row", "key", F.when(goes, F.col("target")).otherwise(F.col("shard")).alias("shard")), "label-propagation")
-    return linked
+            return placed, waiting
+        taken = spark.createDataFrame(_accepted(wanted, room), "target int, size int, bucket int, only string")
+        decided = stored(wishes.join(F.broadcast(taken.withColumn("taken", F.lit(True))), ["target", "size", "bucket"], "left").select(
+            "key", "n", "label", F.when(F.col("taken") & (F.col("only").isNull() | (F.col("only") == F.col("key"))), F.col("target")).alias("shard")),
+            "label-propagation")
+        placed = placed.unionByName(decided.where(F.col("shard").isNotNull()).select("key", "shard"))
+        waiting, turn = decided.where(F.col("shard").isNull()).drop("shard"), turn + 1
+
+
+def _pieces(groups: list, room: list[int]) -> list[tuple]:
+    """Cuts groups, small ones first, into ``key, start, end, shard``."""
+    out = []
+    for group in sorted(groups, key=lambda g: (g["n"], g["key"])):
+        start = 0
+        while start < group["n"]:
+            shard = max(range(len(room)), key=lambda s: room[s])
+            end = min(group["n"], start + room[shard])
+            out.append((group["key"], start, end, shard))
+            room[shard] -= end - start
+            start = end
+    return out
 
 
 def balanced_shards(docs: DataFrame, shards: int, *, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -72,11 +106,16 @@ def balanced_shards(docs: DataFrame, shards: int, *, text: str = "text", doc_id:
         F.monotonically_increasing_id().alias("row")), "shards")
     total = rows.count()
     quotas = [total // shards + (s < total % shards) for s in range(shards)]
-    copied = rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     start = F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")
-    linked = propagate(stored(rows.join(copied, "key").select("row", "key", start.alias("shard")), "shards"), quotas)
-
-    labelled = rows.drop("key").join(linked.select("row", "shard"), "row", "left").withColumn("shard", F.coalesce("shard", F.lit(-1)))
+    spread = rows.groupBy("key", start.alias("shard")).agg(F.count("*").alias("n"))
+    groups = stored(spread.groupBy("key").agg(F.sum("n").alias("n"), F.max(F.struct("n", "shard"))["shard"].alias("label")).where("n > 1"), "shards")
+    room = list(quotas)
+    whole, others = propagate(groups, room)
+    pieces = docs.sparkSession.createDataFrame(_pieces(others.collect(), room), "key string, start long, end long, shard int")
+    split = F.broadcast(pieces.select("key").distinct())
+    parts = _numbered(rows.join(split, "key"), "key", "nth").join(F.broadcast(pieces), "key").where("nth >= start AND nth < end")
+    labelled = (rows.join(split, "key", "left_anti").join(whole, "key", "left").withColumn("shard", F.coalesce("shard", F.lit(-1)))
+                .unionByName(parts.drop("nth", "start", "end")).drop("key"))
     placed = stored(_numbered(labelled, "shard", "slot").withColumn(
         "fits", (F.col("shard") >= 0) & (F.col("slot") < F.coalesce(_picked(quotas, F.greatest("shard", F.lit(0))), F.lit(0)))), "shards")
     taken = {r["shard"]: r["count"] for r in placed.where("fits").groupBy("shard").count().collect()}

@@ -29,10 +29,20 @@ def test_copies_stay_together_and_sizes_are_equal(spark):
     for r in rows:
         homes[by_id[r.doc_id]].add(r.shard)
     groups = [len(homes[f"copied {i}é"]) for i in range(40)]
-    assert sum(n == 1 for n in groups) >= 34
+    assert groups == [1] * 40
     assert len(homes["everywhere"]) <= 5            # 430 rows do not fit in three shards of 161
 
 
+def test_groups_stay_whole_where_every_row_has_a_copy(spark):
+    texts = [(i, f"pair {i // 2}") for i in range(1000)] + [(1000 + i, "everywhere") for i in range(504)] + [(2000 + i, f"many {i // 48}") for i in range(96)]
+    rows = balanced_shards(spark.createDataFrame(texts, "doc_id long, text string").repartition(5), 16).collect()
+    check(rows, texts, 16)
+    homes, by_id = defaultdict(set), dict(texts)
+    for r in rows:
+        homes[by_id[r.doc_id]].add(r.shard)
+    assert [text for text, own in homes.items() if len(own) > 1] == ["everywhere"]
+
+
 @pytest.mark.parametrize("texts", [[], [(1, None)], [(1, None), (1, None), (None, ""), (2, "x"), (2, "x")]])
 def test_small_tables(spark, texts):
     rows = balanced_shards(spark.createDataFrame(texts, "doc_id long, text string"), 4).collect()
