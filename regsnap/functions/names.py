@@ -2,15 +2,11 @@
 
 Source headers drift between releases (``Código Postal``, ``codigo_postal``,
 ``CodigoDeActividad``).  They are snake-cased, optionally accent-folded, and
-looked up in the contract's alias table.  The header rules also exist in
-Python, since a header is first seen inside the task that opens its archive;
-tests keep the two forms in agreement.
+looked up in the contract's alias table.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,32 +14,6 @@ from pyspark.sql import functions as F
 ACCENTED = "ÀÁÂÃÄÅÇÈÉÊËÌÍÎÏÑÒÓÔÕÖØÙÚÛÜÝàáâãäåçèéêëìíîïñòóôõöøùúûüý"
 UNACCENTED = "AAAAAACEEEEIIIINOOOOOOUUUUYaaaaaaceeeeiiiinoooooouuuuy"
 
-_WORD = re.compile(r"[a-zA-Z0-9]+")
-_FOLD = str.maketrans(ACCENTED, UNACCENTED)
-
-
-def column_name(header: str, fold: bool = False) -> str:
-    """The ASCII words of a header, in lower case with ``_`` between them.
-    Accented letters are no part of a word unless ``fold`` makes them ASCII."""
-    return "_".join(_WORD.findall(header.translate(_FOLD) if fold else header)).lower()
-
-
-def resolve_header(names: list[str], aliases: dict[str, str], fold: bool = False) -> list[str]:
-    """Final column name of each header position: alias lookup, then the
-    leftmost position keeps a repeated name and later ones get ``name__pos``."""
-    seen: set[str] = set()
-    final = []
-    for pos, name in enumerate(names):
-        snake = column_name(name, fold)
-        resolved = aliases.get(snake, snake)
-        if resolved in seen:
-            final.append(f"{resolved}__{pos}")
-        else:
-            seen.add(resolved)
-            final.append(resolved)
-    return final
-
-
 def fold_accents_col(col: Column) -> Column:
     return F.translate(col, ACCENTED, UNACCENTED)
 

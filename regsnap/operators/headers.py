@@ -9,7 +9,7 @@ tables are produced with ``posexplode`` only at the end.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regsnap.contract import DENUE, SchemaContract
@@ -24,8 +24,13 @@ def resolve_layout(inspected: DataFrame, contract: SchemaContract = DENUE,
                    fold_accents: bool = False) -> DataFrame:
     """Per archive with a header: ``header``, ``snake_names``, ``resolved_names``
     and ``final_names`` arrays, position for position."""
+    return with_layout(inspected.where(F.col("header").isNotNull()), contract, fold_accents)
+
+
+def with_layout(inspected: DataFrame, contract: SchemaContract = DENUE, fold_accents: bool = False) -> DataFrame:
+    """The names of :func:`resolve_layout` for every row; NULL where ``header`` is."""
     snake = F.transform("header", lambda x: snake_case_col(F.trim(x), fold_accents))
-    with_snake = inspected.where(F.col("header").isNotNull()).withColumn("snake_names", snake)
+    with_snake = inspected.withColumn("snake_names", snake)
     resolved = F.transform("snake_names", lambda x: alias_col(x, contract.aliases))
     with_resolved = with_snake.withColumn("resolved_names", resolved)
     # leftmost position keeps a repeated name; later ones become name__pos
@@ -37,6 +42,14 @@ def resolve_layout(inspected: DataFrame, contract: SchemaContract = DENUE,
     return with_resolved.withColumn("final_names", final)
 
 
+def resolve_names(spark: SparkSession, names: list[str], contract: SchemaContract = DENUE,
+                  fold_accents: bool = False) -> tuple[list[str], list[str]]:
+    """The resolved and the final names of one header."""
+    header = spark.createDataFrame([(names,)], "header array<string>")
+    row = with_layout(header, contract, fold_accents).select("resolved_names", "final_names").first()
+    return row["resolved_names"], row["final_names"]
+
+
 def archive_headers(inspected: DataFrame) -> DataFrame:
     """One row per header field of every archive's data member: path, pos, raw_name."""
     return (inspected.where(F.col("header").isNotNull())

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regsnap.contract import DENUE, SchemaContract
+from regsnap.operators.headers import resolve_names
 from regsnap.operators.releases import archive_federation, snapshot_period_col
 from regsnap.functions.names import table_slug_col
 
@@ -95,10 +96,7 @@ def conform_frame(df: DataFrame, snapshot_period: str, source_file: str, federat
     Its column names are resolved like an archive header (snake case,
     aliases, leftmost wins); values are cast to text.  Returns the 48-column
     frame, the required columns it lacks, and its sorted unknown columns."""
-    from regsnap.functions.names import column_name, resolve_header
-    plain_names = [column_name(c, fold_accents) for c in df.columns]
-    resolved_names = [contract.aliases.get(c, c) for c in plain_names]
-    final = resolve_header(df.columns, contract.aliases, fold_accents)
+    resolved_names, final = resolve_names(df.sparkSession, df.columns, contract, fold_accents)
     position = {name: pos for pos, name in enumerate(final)}
     known = set(contract.columns)
     extras = [pos for pos, name in enumerate(final) if name not in known]

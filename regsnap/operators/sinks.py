@@ -1,18 +1,10 @@
-"""Sinks for conformed records: a Parquet folder or a catalog table,
+"""Plain sinks for conformed records: a Parquet folder or a catalog table,
 partitioned by period table.
 
-Records are written under ``snapshot_table=<t>/load_key=<k>``.  The load
-key names the run and link a batch came from, so
-
-* appends never touch earlier files, and the rows a run added are read
-  back by partition pruning on its keys (no second pass over the data);
-* a load that is repeated replaces exactly its own partitions (dynamic
-  partition overwrite), so a restarted run never duplicates an archive and
-  never keeps a half-written one;
-* a period can be rebuilt by overwriting its ``snapshot_table`` partition
-  alone.
-
-Partition values are always read back as strings, through an explicit schema.
+Appends only add files.  What a run appended is the growth of each partition,
+counted from the footers of its files.  Partition values are always read back
+as strings, through an explicit schema.  For loads that have to survive a
+restart, or to be replaced, see :mod:`regsnap.operators.period_tables`.
 """
 
 from __future__ import annotations
@@ -24,113 +16,69 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from regsnap.contract import DENUE, SchemaContract
-
-LOAD_KEY = "load_key"
+from regsnap.sources.folders import exists
 
 
 def stored_schema(contract: SchemaContract = DENUE) -> T.StructType:
-    return T.StructType([T.StructField(c, T.StringType()) for c in contract.columns]
-                        + [T.StructField("snapshot_table", T.StringType()),
-                           T.StructField(LOAD_KEY, T.StringType())])
+    return T.StructType([T.StructField(c, T.StringType()) for c in (*contract.columns, "snapshot_table")])
 
 
 def new_run_id() -> str:
     return uuid.uuid4().hex[:16]
 
 
-def _stored(records: DataFrame, contract: SchemaContract, load_key: str | None) -> DataFrame:
-    """Stored layout; the load key is ``load_key``, the records' own key, or both joined."""
-    if LOAD_KEY in records.columns:
-        own = F.col(LOAD_KEY).cast("string")
-        key = F.concat(F.lit(load_key + "-"), own) if load_key else own
-    else:
-        key = F.lit(load_key or new_run_id())
-    return records.select(*[F.col(c).cast("string") for c in contract.columns],
-                          F.col("snapshot_table").cast("string"), key.alias(LOAD_KEY))
+def _stored(records: DataFrame, contract: SchemaContract) -> DataFrame:
+    return records.select(*[F.col(c).cast("string") for c in (*contract.columns, "snapshot_table")])
 
 
 def read_parquet_sink(spark: SparkSession, folder: str, contract: SchemaContract = DENUE) -> DataFrame:
     return spark.read.schema(stored_schema(contract)).parquet(folder)
 
 
-def _rows_by_table(stored: DataFrame, key_prefix: str) -> DataFrame:
-    return (stored.where(F.col(LOAD_KEY).startswith(key_prefix))
-            .groupBy("snapshot_table").agg(F.count("*").alias("rows_appended")))
+def _rows(stored: DataFrame) -> dict[str, int]:
+    return {r[0]: r[1] for r in stored.groupBy("snapshot_table").count().collect()}
 
 
-def append_parquet(records: DataFrame, folder: str, contract: SchemaContract = DENUE,
-                   load_key: str | None = None) -> DataFrame:
+def _growth(before: dict[str, int], after: DataFrame) -> DataFrame:
+    """Rows that each period table has gained."""
+    gained = [(t, n - before.get(t, 0)) for t, n in sorted(_rows(after).items()) if n > before.get(t, 0)]
+    return after.sparkSession.createDataFrame(gained, "snapshot_table string, rows_appended long")
+
+
+def append_parquet(records: DataFrame, folder: str, contract: SchemaContract = DENUE) -> DataFrame:
     """Append records as new files under ``folder``; returns rows appended per snapshot_table.
 
-    ``records`` carries the 48 contract columns and ``snapshot_table``, and
-    optionally its own ``load_key`` column; otherwise one key names this call."""
-    key = load_key or new_run_id()
-    (_stored(records, contract, key).write.mode("append")
-     .partitionBy("snapshot_table", LOAD_KEY).parquet(folder))
-    return _rows_by_table(read_parquet_sink(records.sparkSession, folder, contract), key)
+    ``records`` carries the 48 contract columns and ``snapshot_table``."""
+    spark = records.sparkSession
+    before = _rows(read_parquet_sink(spark, folder, contract)) if exists(spark, folder) else {}
+    _stored(records, contract).write.mode("append").partitionBy("snapshot_table").parquet(folder)
+    return _growth(before, read_parquet_sink(spark, folder, contract))
 
 
 def append_table(records: DataFrame, table: str, location: str | None = None,
-                 contract: SchemaContract = DENUE, load_key: str | None = None) -> DataFrame:
+                 contract: SchemaContract = DENUE) -> DataFrame:
     """Append records to catalog table ``table`` (created if absent, partitioned by
     snapshot_table), matching columns by name; then (re)create one view per
     snapshot_table.  Returns rows appended per snapshot_table."""
     spark = records.sparkSession
-    key = load_key or new_run_id()
-    stored = _stored(records, contract, key)
+    stored = _stored(records, contract)
+    before = {}
     if spark.catalog.tableExists(table):
-        ordered = stored.select(*spark.table(table).columns)
-        ordered.write.mode("append").insertInto(table)
+        before = _rows(spark.table(table))
+        stored.select(*spark.table(table).columns).write.mode("append").insertInto(table)
     else:
-        writer = stored.write.mode("append").format("parquet").partitionBy("snapshot_table", LOAD_KEY)
+        writer = stored.write.mode("append").format("parquet").partitionBy("snapshot_table")
         if location:
             writer = writer.option("path", location)
         writer.saveAsTable(table)
     refresh_period_views(spark, table, contract)
-    return _rows_by_table(spark.table(table), key)
+    return _growth(before, spark.table(table))
 
 
 def refresh_period_views(spark: SparkSession, table: str, contract: SchemaContract = DENUE) -> list[str]:
     """One temporary view per stored snapshot_table, holding exactly its rows."""
     spark.catalog.refreshTable(table)
     names = [r[0] for r in spark.table(table).select("snapshot_table").distinct().collect()]
-    cols = ", ".join(f"`{c}`" for c in contract.columns)
     for name in names:
-        safe = name.replace("'", "''")
-        spark.sql(f"CREATE OR REPLACE TEMP VIEW `{name}` AS SELECT {cols} FROM {table} "
-                  f"WHERE snapshot_table = '{safe}'")
+        spark.table(table).where(F.col("snapshot_table") == name).select(*contract.columns).createOrReplaceTempView(name)
     return names
-
-
-def publish_parquet(records: DataFrame, folder: str, contract: SchemaContract = DENUE) -> None:
-    """Write records keyed by their own ``load_key``, replacing exactly those
-    load partitions if they exist (a repeated or interrupted load)."""
-    (_stored(records, contract, None).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("snapshot_table", LOAD_KEY).parquet(folder))
-
-
-def publish_table(records: DataFrame, table: str, location: str | None,
-                  contract: SchemaContract = DENUE) -> None:
-    spark = records.sparkSession
-    stored = _stored(records, contract, None)
-    if not spark.catalog.tableExists(table):
-        writer = stored.limit(0).write.mode("append").format("parquet").partitionBy("snapshot_table", LOAD_KEY)
-        if location:
-            writer = writer.option("path", location)
-        writer.saveAsTable(table)
-    ordered = stored.select(*spark.table(table).columns)
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        ordered.write.mode("overwrite").insertInto(table)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-
-
-def overwrite_period_parquet(records: DataFrame, folder: str, snapshot_table: str,
-                             contract: SchemaContract = DENUE, load_key: str | None = None) -> None:
-    """Replace every stored row of one period table; other tables are untouched."""
-    stored = _stored(records.where(F.col("snapshot_table") == snapshot_table), contract, load_key)
-    (stored.drop("snapshot_table").write.mode("overwrite").partitionBy(LOAD_KEY)
-     .parquet(f"{folder.rstrip('/')}/snapshot_table={snapshot_table}"))

@@ -13,23 +13,24 @@ from regsnap.sources import archives
 
 def list_archive_members(spark: SparkSession, base_dir: str) -> DataFrame:
     """Member listing of every archive whose zip directory can be read."""
-    return releases.list_archive_members(Inputs(spark, base_dir).headers_only)
+    inputs = Inputs(spark, base_dir)
+    return releases.list_archive_members(archives.inspect_archives(inputs.archives, inputs.contract, members_only=True))
 
 
 def select_data_member(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per archive, the CSV member that holds the establishment records."""
-    return releases.select_data_member(Inputs(spark, base_dir).headers_only)
+    inputs = Inputs(spark, base_dir)
+    return releases.select_data_member(archives.inspect_archives(inputs.archives, inputs.contract, members_only=True))
 
 
 def infer_snapshot_period(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per archive, its snapshot period: a year in its name, else the metadata identifier."""
-    return releases.infer_snapshot_period(Inputs(spark, base_dir).headers_only)
+    return Inputs(spark, base_dir).periods
 
 
 def route_snapshots(spark: SparkSession, base_dir: str, sink_kind: str | None = "table") -> DataFrame:
     """Per archive, the period table it loads into; validates the requested sink kind."""
-    periods = releases.infer_snapshot_period(Inputs(spark, base_dir).headers_only)
-    return releases.route_snapshots(periods, sink_kind=sink_kind)
+    return releases.route_snapshots(Inputs(spark, base_dir).periods, sink_kind=sink_kind)
 
 
 def archive_headers(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,19 +4,18 @@ tables, a per-link ledger and a run report.
 A run
 
 1. validates its options before reading anything;
-2. discovers and selects links and writes the manifest;
-3. reads every selected archive through once for its facts (loadable or
-   not, header drift, record count) - one row per archive;
-4. loads the records of loadable archives in batches of links.  Each batch
-   is published under load keys ``<run_id>-<link_order>`` with dynamic
-   partition overwrite, then recorded in a durable ledger of published
-   keys.  A restarted run with the same ``run_id`` skips recorded keys and
-   rewrites any key that was being written when it stopped, so it ends
-   exactly as one uninterrupted run;
+2. discovers and selects links, and writes the manifest with the batch of
+   each link; batches are bounded by the bytes of their archives;
+3. for each batch, reads the archives through once and stages what they give:
+   their records, and one row each on what was found or why it can't load;
+4. publishes the staged records of sound archives as one load of the period
+   tables, which readers see whole or not at all;
 5. writes the ledger (file stats) and the JSON run report.
 
-Failed archives are recorded with their stage and message and publish
-nothing; the run goes on.
+A restarted run with the same ``run_id`` and ``state_dir`` goes on with the
+first batch that is not staged or not published, and so ends exactly as one
+uninterrupted run.  Failed archives are recorded with their stage and message
+and publish nothing; the run goes on.
 """
 
 from __future__ import annotations
@@ -24,16 +23,20 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regsnap.contract import DENUE, SchemaContract
 from regsnap.operators import headers, ledger, links, records, sinks
+from regsnap.operators.fetch import fetch_archives
+from regsnap.operators.period_tables import PeriodTables
 from regsnap.operators.releases import check_sink_kind
 from regsnap.plans.inputs import DEFAULT_RUN_TS, Inputs
 from regsnap.session import scratch_dir
 from regsnap.sources import archives
+from regsnap.sources.folders import exists, is_complete
 
 BADGE_WARNING = "Discovered link count did not match page badge_denue"
 
@@ -44,16 +47,19 @@ class StoppedRun(RuntimeError):
 
 @dataclass
 class IngestOptions:
+    # "parquet" leaves the period tables as files, "table" also names them in the session's catalog
     sink_kind: str = "table"
     federation_filter: str | None = None
     max_files: int | None = None
     run_ts: datetime = DEFAULT_RUN_TS
     run_id: str | None = None
-    # Parquet folder, or the location of the catalog table
+    # location of the period tables
     target: str | None = None
+    # view over the records of all period tables
     table: str = "registry_records"
-    # ledger, manifest and report folder
+    # ledger, manifest, staged records and report
     state_dir: str | None = None
+    batch_bytes: int = 64 << 30
     batch_links: int | None = None
     max_batches: int | None = None
     contract: SchemaContract = field(default_factory=lambda: DENUE)
@@ -69,6 +75,8 @@ class IngestResult:
     run_id: str
     target: str
     state_dir: str
+    stored: PeriodTables
+    links: DataFrame
 
 
 def _validate(opts: IngestOptions) -> str:
@@ -80,119 +88,104 @@ def _validate(opts: IngestOptions) -> str:
     return kind
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def _written_once(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
     """The table that an earlier start of the run completed under ``path``, or else
     a new one.  What a stopped write left behind is passed over."""
     attempt = 0
-    while _exists(spark, f"{path}/{attempt}") and not _exists(spark, f"{path}/{attempt}/_SUCCESS"):
+    while exists(spark, f"{path}/{attempt}") and not is_complete(spark, f"{path}/{attempt}"):
         attempt += 1
-    if not _exists(spark, f"{path}/{attempt}"):
-        make().write.parquet(f"{path}/{attempt}")
+    if not exists(spark, f"{path}/{attempt}"):
+        made = make()
+        made.write.parquet(f"{path}/{attempt}")
+        return spark.read.schema(made.schema).parquet(f"{path}/{attempt}")
     return spark.read.parquet(f"{path}/{attempt}")
 
 
-def _stored_rows(spark: SparkSession, kind: str, opts: IngestOptions, target: str) -> DataFrame:
-    if kind == "parquet":
-        return sinks.read_parquet_sink(spark, target, opts.contract)
-    return spark.table(opts.table)
+def _in_batches(manifest: DataFrame, index: DataFrame, opts: IngestOptions) -> DataFrame:
+    """``manifest`` with the ``batch`` of each link, by the running sum of archive bytes."""
+    sizes = index.groupBy(F.col("href").alias("fetch_key")).agg(F.sum("length").alias("length"))
+    before = Window.orderBy("link_order").rowsBetween(Window.unboundedPreceding, 0)
+    batch = (F.floor(F.col("link_order") / opts.batch_links) if opts.batch_links
+             else F.floor(F.sum(F.coalesce("length", F.lit(0))).over(before) / opts.batch_bytes))
+    return manifest.join(sizes, "fetch_key", "left").withColumn("batch", batch.cast("int")).drop("length")
+
+
+def staged_records(staged: DataFrame, links_of: DataFrame, run_ts: datetime, contract: SchemaContract = DENUE) -> DataFrame:
+    """Conformed records of the archives that ``staged`` says are sound, once for
+    each of the links that point to them."""
+    sound = staged.where("status.records IS NOT NULL AND status.error IS NULL").select("path", F.col("href").alias("fetch_key"))
+    loads = sound.join(links_of.select("fetch_key"), "fetch_key").groupBy("path").agg(F.count("*").alias("times"))
+    rows = staged.where(F.col("record_no").isNotNull()).join(F.broadcast(loads), "path")
+    again = F.when(F.col("times") > 1, F.sequence(F.lit(1), F.col("times"))).otherwise(F.array(F.lit(1).cast("long")))
+    return records.conformed_records(rows.withColumn("time", F.explode(again)), run_ts, contract)
 
 
-def ingest(spark: SparkSession, base_dir: str, opts: IngestOptions | None = None) -> IngestResult:
+def ingest(spark: SparkSession, base_dir: str, opts: IngestOptions | None = None,
+           landed: Callable[[DataFrame], DataFrame] | None = None) -> IngestResult:
+    """Runs a load.  ``landed`` gives the archives for a manifest of links: rows of
+    ``path, href, landed_at, length`` with ``content``, or without it for files at
+    those paths; by default these are the table ``landed_archives``."""
     opts = opts or IngestOptions()
     kind = _validate(opts)
     started = datetime.now(timezone.utc)
     run_id = opts.run_id or sinks.new_run_id()
     state = opts.state_dir or scratch_dir(spark, f"ingest-{run_id}")
-    target = opts.target or f"{state}/records"
     inputs = Inputs(spark, base_dir, opts.contract, opts.run_ts)
-
-    # links: the manifest is written once per run and reused on restart
-    # archive links of the captures: one small table shared by the manifest,
-    # the discovered count and the badge check
-    found = links.archive_links(inputs.pages, opts.contract).cache()
-    manifest = _written_once(spark, f"{state}/manifest", lambda: links.discover_links(
-        inputs.pages, opts.contract, federation_filter=opts.federation_filter, max_files=opts.max_files, found=found))
+    stored = PeriodTables(spark, opts.target or f"{state}/records", opts.contract)
+
+    # archive links of the captures, one small table: shared by the manifest, the discovered count and the badge check
+    found = _written_once(spark, f"{state}/links", lambda: links.archive_links(inputs.pages, opts.contract))
+    selected = links.discover_links(inputs.pages, opts.contract, federation_filter=opts.federation_filter,
+                                    max_files=opts.max_files, found=found)
+    if landed:
+        selected = _written_once(spark, f"{state}/selected", lambda selected=selected: selected)
+    source = landed(selected) if landed else inputs.archives
+    index = source.drop("content")
+    manifest = _written_once(spark, f"{state}/manifest", lambda: _in_batches(selected, index, opts))
     discovered = links.dedupe_links(found)
     badge = links.reconcile_link_count(inputs.pages, opts.contract, found=found)
     warnings = [BADGE_WARNING] if badge.where(~F.col("matches")).limit(1).count() else []
 
-    # per-archive facts of the selected archives only
-    wanted = manifest.select(F.col("fetch_key").alias("href")).distinct()
-    picked = inputs.archives.join(F.broadcast(wanted), "href", "left_semi")
-    inspected = archives.inspect_archives(picked, opts.contract, check=True).cache()
-    facts = _facts(inputs, inspected)
-    linked = ledger.link_archives(manifest, facts).cache()
-    layout = headers.resolve_layout(inspected, opts.contract)
-    drift = headers.unknown_columns(layout, opts.contract).join(
-        headers.missing_required(layout, opts.contract), "path")
-    stats = ledger.file_stats(linked, drift).cache()
-    failures = ledger.isolate_failures(linked).cache()
-
-    # load in batches, skipping keys a previous attempt of this run published
-    published_path = f"{state}/published"
-    done = set()
-    if _exists(spark, published_path):
-        done = {r[0] for r in spark.read.schema(f"{sinks.LOAD_KEY} string").parquet(published_path).collect()}
-    loadable = (linked.where(F.col("path").isNotNull() & F.col("error_stage").isNull())
-                .select("link_order", "path")
-                .withColumn(sinks.LOAD_KEY, F.format_string(f"{run_id}-%08d", F.col("link_order"))))
-    todo = sorted((r["link_order"], r["path"], r[sinks.LOAD_KEY]) for r in loadable.collect()
-                  if r[sinks.LOAD_KEY] not in done)
-    size = opts.batch_links or max(len(todo), 1)
-    batches = [todo[i:i + size] for i in range(0, len(todo), size)]
-    if not batches and not (_exists(spark, target) if kind == "parquet" else spark.catalog.tableExists(opts.table)):
-        _load_batch(spark, inputs, [], kind, opts, target)          # an empty sink, so that the run can report
-    for n, batch in enumerate(batches):
-        if opts.max_batches is not None and n >= opts.max_batches:
-            raise StoppedRun(f"run {run_id} stopped after {n} batch(es); rerun to continue")
-        _load_batch(spark, inputs, batch, kind, opts, target)
-        keys = spark.createDataFrame([(k,) for _, _, k in batch], f"{sinks.LOAD_KEY} string")
-        keys.write.mode("append").parquet(published_path)
-
-    stored = _stored_rows(spark, kind, opts, target)
-    written = (stored.where(F.col(sinks.LOAD_KEY).startswith(run_id + "-"))
-               .groupBy("snapshot_table").agg(F.count("*").alias("rows")))
+    statuses = []
+    for done, batch in enumerate(sorted(r[0] for r in manifest.select("batch").distinct().collect())):
+        if opts.max_batches is not None and done >= opts.max_batches:
+            raise StoppedRun(f"run {run_id} stopped after {done} batch(es); rerun to continue")
+        own = manifest.where(F.col("batch") == batch)
+        picked = source.join(F.broadcast(own.select(F.col("fetch_key").alias("href")).distinct()), "href", "left_semi")
+        staged = _written_once(spark, f"{state}/staged-{batch}", lambda: archives.read_archives(picked, opts.contract, statuses=True))
+        stored.append(f"{run_id}-{batch}", lambda: staged_records(staged, own, opts.run_ts, opts.contract))
+        statuses.append(own.join(_facts(staged), "fetch_key", "left"))
+    if not statuses:
+        nothing = archives.read_archives(source.limit(0), opts.contract, statuses=True)
+        statuses.append(manifest.join(_facts(nothing), "fetch_key", "left"))
+    linked = statuses[0]
+    for more in statuses[1:]:
+        linked = linked.unionByName(more)
+    linked = _written_once(spark, f"{state}/linked", lambda: linked)
     if kind == "table":
-        sinks.refresh_period_views(spark, opts.table, opts.contract)
-
-    run = ledger.run_totals(discovered, linked, stats).cache()
-    stats.write.mode("overwrite").parquet(f"{state}/file_stats")
-    report = ledger.run_report(run, stats, failures, warnings, started, datetime.now(timezone.utc))
+        stored.create_views()
+        stored.records().createOrReplaceTempView(opts.table)
+
+    stats = _written_once(spark, f"{state}/file_stats", lambda: _stats(linked, opts.contract))
+    failures = ledger.isolate_failures(linked)
+    run = ledger.run_totals(discovered, linked, stats)
+    report = _written_once(spark, f"{state}/report_rows", lambda: ledger.run_report(
+        run, stats, failures, warnings, started, datetime.now(timezone.utc)))
     report.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(f"{state}/report")
-    return IngestResult(written, stats, failures, run, report, run_id, target, state)
-
-
-def _facts(inputs: Inputs, inspected: DataFrame) -> DataFrame:
-    from regsnap.operators import releases
-    period = releases.snapshot_period_col(F.col("path"), F.col("metadata_line"), inputs.contract)
-    return (inputs.archive_index.join(
-        inspected.select("path", "readable", "data_member", "error_stage", "error", "records",
-                         period.alias("snapshot_period")), "path")
-        .withColumn("snapshot_table", releases.table_slug_col(F.col("snapshot_period"),
-                                                              inputs.contract.table_prefix)))
-
-
-def _load_batch(spark: SparkSession, inputs: Inputs, batch: list[tuple[int, str, str]], kind: str,
-                opts: IngestOptions, target: str) -> None:
-    keys = spark.createDataFrame(batch, f"link_order int, path string, {sinks.LOAD_KEY} string")
-    paths = sorted({p for _, p, _ in batch})
-    content = inputs.archives.where(F.col("path").isin(paths))
-    scanned = archives.scan_conformed(content, opts.contract)
-    conformed = records.conformed_records(scanned, opts.run_ts, opts.contract)
-    # a batch holds at most batch_links keys, so the key table is broadcast
-    keyed = conformed.join(F.broadcast(keys.drop("link_order").withColumnRenamed("path", "source_file")),
-                           "source_file")
-    if kind == "parquet":
-        sinks.publish_parquet(keyed, target, opts.contract)
-    else:
-        sinks.publish_table(keyed, opts.table, target, opts.contract)
+    written = stored.records(f"{run_id}-").groupBy("snapshot_table").agg(F.count("*").alias("rows"))
+    return IngestResult(written, stats, failures, run, report, run_id, stored.location, state, stored, manifest)
+
+
+def _facts(staged: DataFrame) -> DataFrame:
+    """What reading them through has shown of the archives, one row each."""
+    return staged.where(F.col("record_no").isNull()).select(
+        F.col("href").alias("fetch_key"), "path", "snapshot_period", "snapshot_table", "status.*")
+
+
+def _stats(linked: DataFrame, contract: SchemaContract) -> DataFrame:
+    layout = linked.where(F.col("final_names").isNotNull()).select("path", "resolved_names", "final_names").dropDuplicates(["path"])
+    drift = headers.unknown_columns(layout, contract).join(headers.missing_required(layout, contract), "path")
+    return ledger.file_stats(linked, drift)
 
 
 # --- jobs of (spark, base_dir) -------------------------------------------------------------
@@ -225,21 +218,21 @@ def resume_interrupted_ingest(spark: SparkSession, base_dir: str, batch_links: i
         pass
     opts.max_batches = None
     result = ingest(spark, base_dir, opts)
-    stored = sinks.read_parquet_sink(spark, result.target, opts.contract)
-    return stored.groupBy("snapshot_table").agg(F.count("*").alias("rows"))
+    return result.stored.records().groupBy("snapshot_table").agg(F.count("*").alias("rows"))
 
 
 def reload_period(spark: SparkSession, base_dir: str, snapshot_table: str = "denue_2019",
                   folder: str | None = None, repeats: int = 2) -> DataFrame:
-    """Rebuild one period table from its landed archives, replacing only its rows."""
+    """Rebuild one period table from its landed archives, replacing only its rows.
+    Only the archives of that period are parsed."""
     inputs = Inputs(spark, base_dir)
-    folder = folder or scratch_dir(spark, "reload")
-    routed = inputs.conformed.where(F.col("snapshot_table") == snapshot_table)
+    stored = PeriodTables(spark, folder or scratch_dir(spark, "reload"), inputs.contract)
+    own = inputs.routed.where(F.col("snapshot_table") == snapshot_table).select("path")
+    picked = inputs.archives.join(F.broadcast(own), "path", "left_semi")
+    routed = records.conformed_records(archives.scan_conformed(picked, inputs.contract), inputs.run_ts, inputs.contract)
     for _ in range(repeats):
-        sinks.overwrite_period_parquet(routed, folder, snapshot_table, inputs.contract,
-                                       load_key=sinks.new_run_id())
-    stored = sinks.read_parquet_sink(spark, folder, inputs.contract)
-    counts = stored.where(F.col("snapshot_table") == snapshot_table).agg(F.count("*").alias("rows"))
+        stored.replace(snapshot_table, routed)
+    counts = stored.records().where(F.col("snapshot_table") == snapshot_table).agg(F.count("*").alias("rows"))
     return counts.select(F.lit(snapshot_table).alias("snapshot_table"), F.col("rows"))
 
 
@@ -251,32 +244,26 @@ def _selected_manifest(inputs: Inputs) -> DataFrame:
     return links.discover_links(inputs.pages, inputs.contract)
 
 
-def _linked(inputs: Inputs, manifest: DataFrame) -> DataFrame:
-    return ledger.link_archives(manifest, _facts(inputs, inputs.inspected)).cache()
+def _linked(inputs: Inputs) -> DataFrame:
+    """The default selection of links, with what reading their archives through shows."""
+    facts = inputs.inspected.withColumnRenamed("href", "fetch_key")
+    return _selected_manifest(inputs).join(facts, "fetch_key", "left").cache()
 
 
 def file_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """The per-link ledger of the default selection: landing, period, rows, drift and errors."""
     inputs = Inputs(spark, base_dir)
-    linked = _linked(inputs, _selected_manifest(inputs))
-    layout = headers.resolve_layout(inputs.inspected, inputs.contract)
-    drift = headers.unknown_columns(layout).join(headers.missing_required(layout), "path")
-    return ledger.file_stats(linked, drift)
+    return _stats(_linked(inputs), inputs.contract)
 
 
 def isolate_failures(spark: SparkSession, base_dir: str) -> DataFrame:
     """Selected links that do not load, with the stage that failed and the message."""
-    inputs = Inputs(spark, base_dir)
-    return ledger.isolate_failures(_linked(inputs, _selected_manifest(inputs)))
+    return ledger.isolate_failures(_linked(Inputs(spark, base_dir)))
 
 
 def _totals(inputs: Inputs) -> DataFrame:
-    manifest = _selected_manifest(inputs)
-    linked = _linked(inputs, manifest)
-    layout = headers.resolve_layout(inputs.inspected, inputs.contract)
-    drift = headers.unknown_columns(layout).join(headers.missing_required(layout), "path")
-    stats = ledger.file_stats(linked, drift)
-    return ledger.run_totals(links.deduped_archive_links(inputs.pages), linked, stats)
+    linked = _linked(inputs)
+    return ledger.run_totals(links.deduped_archive_links(inputs.pages), linked, _stats(linked, inputs.contract))
 
 
 def run_totals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -284,6 +271,11 @@ def run_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return _totals(Inputs(spark, base_dir))
 
 
+def run_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The report of a whole load: totals, times, completeness, and the files and errors in link order."""
+    return ingest(spark, base_dir, IngestOptions(sink_kind="parquet")).report
+
+
 def completeness_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of expected files processed, as the run report states it."""
     return ledger.completeness_ratio(_totals(Inputs(spark, base_dir)))
@@ -310,10 +302,53 @@ def append_table(spark: SparkSession, base_dir: str, table: str | None = None) -
     return sinks.append_table(inputs.conformed, name, location, inputs.contract)
 
 
-def fetch_archives(spark: SparkSession, base_dir: str, landing_root: str | None = None,
-                   max_parallel: int = 8) -> DataFrame:
-    """Download every selected link's archive to ``landing_root`` (a fresh folder
-    under the checkpoint folder by default); one row per link with its outcome."""
-    from regsnap.operators.fetch import fetch_archives as fetch
+def fetch_selected(spark: SparkSession, base_dir: str, mirror: DataFrame | None = None,
+                   landing_root: str | None = None) -> DataFrame:
+    """Download the archive of every distinct selected link; one row per link with its outcome.
+
+    ``mirror(fetch_key, url)`` names where else a link's archive is; links that
+    it lacks have none there."""
     manifest = links.discover_links(Inputs(spark, base_dir).pages)
-    return fetch(manifest, landing_root or scratch_dir(spark, "landing"), max_parallel=max_parallel)
+    return fetch_archives(manifest, landing_root or scratch_dir(spark, "landing"), mirror=mirror)
+
+
+def fetch_and_ingest(spark: SparkSession, base_dir: str, mirror: DataFrame | None = None,
+                     opts: IngestOptions | None = None, landing_root: str | None = None) -> IngestResult:
+    """Download the archives of the selected links and load those same files."""
+    opts = opts or IngestOptions(sink_kind="parquet")
+    root = landing_root or scratch_dir(spark, "landing")
+
+    def landed(manifest: DataFrame) -> DataFrame:
+        fetched = fetch_archives(manifest, root, mirror=mirror)
+        return fetched.where(F.col("path").isNotNull()).select(
+            "path", F.col("fetch_key").alias("href"), "landed_at", F.col("bytes").alias("length"))
+
+    return ingest(spark, base_dir, opts, landed)
+
+
+def link_outcomes(result: IngestResult) -> DataFrame:
+    """One row per selected link of a load: whether its archive landed and loaded, and if not, why."""
+    failed = result.failures.select("link_order", "abs_href", "stage", F.col("message").alias("error"))
+    manifest = result.links.select(F.col("link_order").cast("int").alias("link_order"), "abs_href")
+    return manifest.join(result.file_stats, "link_order").join(failed.drop("abs_href"), "link_order", "left").select(
+        "link_order", "abs_href", F.coalesce(F.col("stage") != "download", F.lit(True)).alias("landed"),
+        "snapshot_period", "processed", "written_rows", "error")
+
+
+def durable_period_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Two registries in stores of their own, one of all states and one of state 15, as
+    a session that has loaded neither finds them: rows, establishments and files of each table."""
+    root = scratch_dir(spark, "registries")
+    for name, states in (("national", None), ("state_15", "15")):
+        ingest(spark, base_dir, IngestOptions(sink_kind="parquet", federation_filter=states, target=f"{root}/{name}"))
+    return table_summary(spark.newSession(), {name: f"{root}/{name}" for name in ("national", "state_15")})
+
+
+def table_summary(spark: SparkSession, stores: dict[str, str]) -> DataFrame:
+    """Stored rows, distinct establishments and source files of every period table of some stores."""
+    counts = []
+    for registry, location in stores.items():
+        stored = PeriodTables(spark, location)
+        counts.append(stored.records().groupBy(F.lit(registry).alias("registry"), "snapshot_table").agg(
+            F.count("*").alias("rows"), F.countDistinct("id").alias("establishments"), F.countDistinct("source_file").alias("source_files")))
+    return reduce(DataFrame.unionByName, counts)

@@ -65,10 +65,33 @@ class Inputs:
         """Members, metadata line, data member and header; members are not read through."""
         return archives.inspect_archives(self.archives, self.contract, check=False).cache()
 
+    @cached_property
+    def periods(self) -> DataFrame:
+        """``path`` and ``snapshot_period`` of every archive.  Only those whose names have no year are opened."""
+        named = releases.named_period_col(F.col("path"), self.contract)
+        by_name = self.archive_index.select("path", named.alias("snapshot_period"))
+        others = self.archives.where(named.isNull())
+        known = by_name.where(F.col("snapshot_period").isNotNull())
+        if not self.archive_index.where(named.isNull()).limit(1).count():
+            return known
+        return known.unionByName(releases.infer_snapshot_period(
+            archives.inspect_archives(others, self.contract, check=False), self.contract))
+
+    @cached_property
+    def routed(self) -> DataFrame:
+        """``path``, ``snapshot_period`` and ``snapshot_table`` of every archive."""
+        return releases.route_snapshots(self.periods, self.contract)
+
     @cached_property
     def inspected(self) -> DataFrame:
-        """Per-archive facts after reading every data member through."""
-        return archives.inspect_archives(self.archives, self.contract, check=True).cache()
+        """Per-archive facts after reading every data member through: path, href, period,
+        table, names of the header, record count, and why an archive can't load."""
+        facts = archives.inspect_archives(self.archives, self.contract, check=True)
+        period = releases.snapshot_period_col(F.col("path"), F.col("metadata_line"), self.contract)
+        return headers.with_layout(facts, self.contract).select(
+            "path", "readable", "data_member", "header", "resolved_names", "final_names", "error_stage", "error", "records",
+            "metadata_line", period.alias("snapshot_period"), releases.table_slug_col(period, self.contract.table_prefix).alias("snapshot_table")
+        ).join(self.archive_index.select("path", "href"), "path").cache()
 
     def layout(self, fold_accents: bool = False) -> DataFrame:
         return headers.resolve_layout(self.headers_only, self.contract, fold_accents)
@@ -77,13 +100,7 @@ class Inputs:
     def archive_facts(self) -> DataFrame:
         """Per archive: path, href, landed_at, length, snapshot period, table,
         federation, and whether and why it does not load."""
-        period = releases.snapshot_period_col(F.col("path"), F.col("metadata_line"), self.contract)
-        facts = self.inspected.select(
-            "path", "readable", "data_member", "header", "error_stage", "error", "records",
-            period.alias("snapshot_period"))
-        return (self.archive_index.join(facts, "path")
-                .withColumn("snapshot_table", releases.table_slug_col(F.col("snapshot_period"),
-                                                                      self.contract.table_prefix))
+        return (self.archive_index.join(self.inspected.drop("href"), "path")
                 .withColumn("federation", releases.archive_federation(F.col("href"), self.contract))
                 .withColumn("processed", F.col("error_stage").isNull()))
 

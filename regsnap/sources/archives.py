@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from regsnap.contract import DENUE, SchemaContract
-from regsnap.functions.names import resolve_header, table_slug_col
-from regsnap.operators.releases import archive_federation, named_period_col, snapshot_period_col
+from regsnap.functions.names import table_slug_col
+from regsnap.operators.headers import with_layout
+from regsnap.operators.releases import archive_federation, snapshot_period_col
 from regsnap.sources import zipped_csv as zc
+from regsnap.sources.folders import arrow_path
 
 MEMBER = T.StructType([
     T.StructField("member_pos", T.IntegerType()),
@@ -87,57 +89,62 @@ def _members_array(members: list[tuple[int, str, int]]) -> list[dict]:
     return [{"member_pos": p, "member_name": n, "uncompressed_size": s} for p, n, s in members]
 
 
-def _inspect_one(path: str, content: pa.Buffer | None, contract: SchemaContract, check: bool,
-                 audit: bool) -> dict:
+def _content(batch: pa.RecordBatch, i: int) -> pa.Buffer | pa.NativeFile | None:
+    """The bytes of an archive that the row holds, or else the file at its path."""
+    if "content" in batch.schema.names:
+        return batch.column("content")[i].as_buffer()
+    filesystem, inner = arrow_path(batch.column("path")[i].as_py())
+    source = filesystem.open_input_file(inner)
+    return source if source.size() else None
+
+
+def _inspect_one(batch: pa.RecordBatch, i: int, contract: SchemaContract, check: bool, audit: bool,
+                 members_only: bool) -> dict:
+    row = {f.name: None for f in INSPECT_SCHEMA.fields}
+    row.update(path=batch.column("path")[i].as_py(), readable=False)
     try:
-        return _inspect_archive(path, content, contract, check, audit)
+        return _inspect_archive(row, _content(batch, i), contract, check, audit, members_only)
     except Exception as exc:  # a damaged archive gets a status row; it never fails the job
-        row = {f.name: None for f in INSPECT_SCHEMA.fields}
-        row.update(path=path, readable=zc.open_zip(content) is not None, error_stage="read", error=str(exc))
-        return row
+        return row | {"error_stage": "read" if row["readable"] else "open", "error": str(exc)}
 
 
-def _inspect_archive(path: str, content: pa.Buffer | None, contract: SchemaContract, check: bool,
-                     audit: bool) -> dict:
-    row = {f.name: None for f in INSPECT_SCHEMA.fields}
-    row["path"] = path
+def _inspect_archive(row: dict, content, contract: SchemaContract, check: bool, audit: bool, members_only: bool) -> dict:
     zf = zc.open_zip(content)
     if zf is None:
-        row.update(readable=False, error_stage="open", error=zc.zip_error(content))
-        return row
+        return row | {"error_stage": "open", "error": zc.zip_error(content)}
     with zf:
         members = zc.list_members(zf)
         row.update(readable=True, members=_members_array(members))
-        row["metadata_line"] = zc.metadata_line(zf, contract.metadata_marker)
         member = zc.choose_data_member([m[1] for m in members], contract.data_suffix,
                                        contract.dictionary_marker)
         row["data_member"] = member
+        if not members_only:
+            row["metadata_line"] = zc.metadata_line(zf, contract.metadata_marker)
         if member is None:
-            row.update(error_stage="open", error=contract.missing_member_error)
-            return row
-        if not check:
-            try:
-                row["header"] = zc.header_names(_read_header(zf, member))
-            except zc.ArchiveError as exc:
-                row.update(error_stage=exc.stage, error=exc.message)
+            return row | {"error_stage": "open", "error": contract.missing_member_error}
+        if members_only:
             return row
         try:
+            # kept also where the member turns out to be damaged further on
+            row["header"] = zc.header_names(_read_header(zf, member))
+            if not check:
+                return row
             facts = zc.audit_member(zf, member) if audit else zc.check_member(zf, member)
         except zc.ArchiveError as exc:
-            row.update(error_stage=exc.stage, error=exc.message)
-            return row
+            return row | {"error_stage": exc.stage, "error": exc.message}
         row.update(
-            header=zc.header_names(facts.header), records=facts.records,
-            short_records=facts.short_records, long_records=facts.long_records,
-            multiline_records=facts.multiline_records, blank_lines=facts.blank_lines,
-        )
+            records=facts.records, short_records=facts.short_records, long_records=facts.long_records,
+            multiline_records=facts.multiline_records, blank_lines=facts.blank_lines)
         if facts.long_records:
-            row.update(error_stage="read", error=(
-                f"Error tokenizing data: {facts.long_records} record(s) have more than "
-                f"the {len(facts.header)} fields of the header"))
+            row.update(error_stage="read", error=_too_long(facts))
     return row
 
 
+def _too_long(facts: zc.MemberCheck) -> str:
+    return (f"Error tokenizing data: {facts.long_records} record(s) have more than "
+            f"the {len(facts.header)} fields of the header")
+
+
 def _read_header(zf, member: str) -> list[str]:
     import csv
     import io
@@ -153,23 +160,28 @@ def _read_header(zf, member: str) -> list[str]:
 
 
 def inspect_archives(archives: DataFrame, contract: SchemaContract = DENUE, check: bool = True,
-                     audit: bool = False, partitions: int | None = None) -> DataFrame:
+                     audit: bool = False, partitions: int | None = None, members_only: bool = False) -> DataFrame:
     """One row per archive: whether its zip directory reads, its members, the
     metadata line, the chosen data member and its header.  With ``check`` the
     member is read through and its records counted; ``error_stage`` and
     ``error`` then say why an archive cannot load.  ``audit`` also counts the
-    empty lines skipped, with the slower line-exact reader."""
+    empty lines skipped, with the slower line-exact reader.  ``members_only``
+    reads the zip directory alone.
+
+    Archives are in the column ``content``; without one, tasks open the file
+    at each ``path``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths = batch.column("path").to_pylist()
-            contents = batch.column("content")
-            rows = [_inspect_one(paths[i], contents[i].as_buffer(), contract, check, audit)
-                    for i in range(batch.num_rows)]
+            rows = [_inspect_one(batch, i, contract, check, audit, members_only) for i in range(batch.num_rows)]
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, schema=_arrow_schema(INSPECT_SCHEMA))
 
-    return spread_archives(archives.select("path", "content"), partitions).mapInArrow(run, INSPECT_SCHEMA)
+    return _picked(archives, partitions, "path").mapInArrow(run, INSPECT_SCHEMA)
+
+
+def _picked(archives: DataFrame, partitions: int | None, *columns: str) -> DataFrame:
+    return spread_archives(archives.select(*columns, *(c for c in ["content"] if c in archives.columns)), partitions)
 
 
 def _arrow_schema(schema: T.StructType) -> pa.Schema:
@@ -177,25 +189,23 @@ def _arrow_schema(schema: T.StructType) -> pa.Schema:
     return to_arrow_schema(schema)
 
 
-def _sound_members(batch: pa.RecordBatch, contract: SchemaContract):
-    """Yield (row index, zipfile, member, parsed member) for archives that load."""
-    contents = batch.column("content")
-    for i in range(batch.num_rows):
-        zf = zc.open_zip(contents[i].as_buffer())
+def _parse(batch: pa.RecordBatch, i: int, contract: SchemaContract):
+    """The open zip, data member and parsed member of an archive that loads;
+    raises :class:`zipped_csv.ArchiveError` for any other."""
+    try:
+        content = _content(batch, i)
+        zf = zc.open_zip(content)
         if zf is None:
-            continue
-        with zf:
-            member = zc.choose_data_member(zf.namelist(), contract.data_suffix,
-                                           contract.dictionary_marker)
-            if member is None:
-                continue
-            try:
-                parsed = zc.parse_member(zf, member)
-            except (zc.ArchiveError, *zc.READ_ERRORS):
-                continue
-            if parsed.check.long_records:
-                continue
-            yield i, zf, member, parsed
+            raise zc.ArchiveError("open", zc.zip_error(content))
+        member = zc.choose_data_member(zf.namelist(), contract.data_suffix, contract.dictionary_marker)
+        if member is None:
+            raise zc.ArchiveError("open", contract.missing_member_error)
+        parsed = zc.parse_member(zf, member)
+    except zc.READ_ERRORS as exc:
+        raise zc.ArchiveError("read", str(exc)) from exc
+    if parsed.check.long_records:
+        raise zc.ArchiveError("read", _too_long(parsed.check))
+    return zf, member, parsed
 
 
 def _list_of_rows(columns: list[pa.Array]) -> pa.Array:
@@ -221,9 +231,11 @@ def scan_zipped_csv(archives: DataFrame, contract: SchemaContract = DENUE,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths = batch.column("path").to_pylist()
-            for i, zf, member, parsed in _sound_members(batch, contract):
-                path = paths[i]
+            for i, path in enumerate(batch.column("path").to_pylist()):
+                try:
+                    zf, member, parsed = _parse(batch, i, contract)
+                except zc.ArchiveError:
+                    continue
                 for start, cols in zc.iter_member_columns(zf, member, parsed):
                     if not keep_null_tokens:
                         cols = [zc.null_tokens_to_null(c, tokens) for c in cols]
@@ -234,68 +246,113 @@ def scan_zipped_csv(archives: DataFrame, contract: SchemaContract = DENUE,
                         _list_of_rows(cols),
                     ], schema=out_schema)
 
-    return spread_archives(archives.select("path", "content"), partitions).mapInArrow(run, FIELDS_SCHEMA)
+    return _picked(archives, partitions, "path").mapInArrow(run, FIELDS_SCHEMA)
+
+
+STATUS = T.StructType([
+    T.StructField("data_member", T.StringType()),
+    T.StructField("resolved_names", T.ArrayType(T.StringType())),
+    T.StructField("final_names", T.ArrayType(T.StringType())),
+    T.StructField("records", T.LongType()),
+    T.StructField("error_stage", T.StringType()),
+    T.StructField("error", T.StringType()),
+])
+
+
+def _opened(archives: DataFrame, contract: SchemaContract, partitions: int | None) -> DataFrame:
+    """``archives`` with the metadata line and header of each; the rest of it is not read."""
+    source = _picked(archives, partitions, "path", "href")
+    schema = T.StructType([*source.schema.fields, T.StructField("metadata_line", T.StringType()),
+                           T.StructField("header", T.ArrayType(T.StringType()))])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [_inspect_one(batch, i, contract, False, False, False) for i in range(batch.num_rows)]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array([r["metadata_line"] for r in rows], pa.string()),
+                 pa.array([r["header"] for r in rows], pa.list_(pa.string()))], names=schema.names)
+
+    return source.mapInArrow(run, schema)
 
 
-def scan_conformed(archives: DataFrame, contract: SchemaContract = DENUE,
-                   fold_accents: bool = False, partitions: int | None = None) -> DataFrame:
+def read_archives(archives: DataFrame, contract: SchemaContract = DENUE, fold_accents: bool = False,
+                  partitions: int | None = None, statuses: bool = False) -> DataFrame:
     """Records of every loadable archive laid out by the contract, with the
     archive's path, href, metadata line and lineage (snapshot period,
     federation and period table, by the contract's rules) on every row.
 
-    Each archive's header is resolved once (snake case, aliases, leftmost
-    wins on a clash) and its columns are placed under the contract names
-    without copying; absent columns are NULL.  Positions outside the
+    Archives are opened for their headers, Spark resolves these, and the next
+    step of the same task parses each data member and places its columns under
+    the contract's names; absent columns are NULL.  Columns outside the
     contract go to ``extras`` (name -> text, NULL kept), and a source column
-    named ``raw_extra_json`` to ``source_extra_json``."""
+    named ``raw_extra_json`` to ``source_extra_json``.
+
+    With ``statuses``, every archive also gives one row without a
+    ``record_no`` whose ``status`` says what was found, or why it can't load.
+    Archives are in the column ``content``, or in the files at their paths."""
     tokens = pa.array(list(contract.null_tokens), pa.string())
     schema = conformed_scan_schema(contract)
+    if statuses:
+        schema = schema.add("status", STATUS)
     out_schema = _arrow_schema(schema)
     known = set(contract.columns)
     extras_type = out_schema.field("extras").type
+    of_archive = ["path", "href", "metadata_line", "snapshot_period", "federation", "snapshot_table"]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def records(batch: pa.RecordBatch, i: int, zf, member: str, parsed: zc.ParsedMember) -> Iterator[pa.RecordBatch]:
         import numpy as np
+        final = batch.column("final_names")[i].as_py()
+        position = {name: pos for pos, name in enumerate(final)}
+        extra_pos = [p for p, name in enumerate(final) if name not in known]
+        extra_keys = pa.array([final[p] for p in extra_pos], pa.string())
+        raw_json_pos = position.get("raw_extra_json")
+        constant = [batch.column(c)[i] for c in of_archive]
+        for start, cols in zc.iter_member_columns(zf, member, parsed):
+            cols = [zc.null_tokens_to_null(c, tokens) for c in cols]
+            n = len(cols[0])
+            null_col = pa.nulls(n, pa.string())
+            arrays = [pa.repeat(v, n) if v.is_valid else null_col for v in constant]
+            arrays.append(pa.array(range(start, start + n), pa.int64()))
+            for name in contract.source_columns:
+                pos = position.get(name)
+                arrays.append(null_col if pos is None else cols[pos])
+            if extra_pos:
+                k = len(extra_pos)
+                keys = pa.concat_arrays([extra_keys] * n) if n else extra_keys.slice(0, 0)
+                items = _list_of_rows([cols[p] for p in extra_pos]).flatten()
+                offsets = pa.array(np.arange(0, n * k + 1, k, dtype=np.int32))
+                arrays.append(pa.MapArray.from_arrays(offsets, keys, items, type=extras_type))
+            else:
+                arrays.append(pa.nulls(n, extras_type))
+            arrays.append(null_col if raw_json_pos is None else cols[raw_json_pos])
+            if statuses:
+                arrays.append(pa.nulls(n, out_schema.field("status").type))
+            yield pa.RecordBatch.from_arrays(arrays, schema=out_schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths = batch.column("path").to_pylist()
-            hrefs = batch.column("href").to_pylist()
-            for i, zf, member, parsed in _sound_members(batch, contract):
-                path, href, header = paths[i], hrefs[i], parsed.check.header
-                meta = zc.metadata_line(zf, contract.metadata_marker)
-                lineage = [batch.column(c)[i].as_py() for c in ("snapshot_period", "federation", "snapshot_table")]
-                final = resolve_header(zc.header_names(header), contract.aliases, fold_accents)
-                position = {name: pos for pos, name in enumerate(final)}
-                extra_pos = [p for p, name in enumerate(final) if name not in known]
-                extra_keys = pa.array([final[p] for p in extra_pos], pa.string())
-                raw_json_pos = position.get("raw_extra_json")
-                for start, cols in zc.iter_member_columns(zf, member, parsed):
-                    cols = [zc.null_tokens_to_null(c, tokens) for c in cols]
-                    n = len(cols[0])
-                    null_col = pa.nulls(n, pa.string())
-                    arrays = [pa.array([v] * n, pa.string()) for v in [path, href, meta] + lineage]
-                    arrays.append(pa.array(range(start, start + n), pa.int64()))
-                    for name in contract.source_columns:
-                        pos = position.get(name)
-                        arrays.append(null_col if pos is None else cols[pos])
-                    if extra_pos:
-                        k = len(extra_pos)
-                        keys = pa.concat_arrays([extra_keys] * n) if n else extra_keys.slice(0, 0)
-                        items = _list_of_rows([cols[p] for p in extra_pos]).flatten()
-                        offsets = pa.array(np.arange(0, n * k + 1, k, dtype=np.int32))
-                        arrays.append(pa.MapArray.from_arrays(offsets, keys, items, type=extras_type))
-                    else:
-                        arrays.append(pa.nulls(n, extras_type))
-                    arrays.append(null_col if raw_json_pos is None else cols[raw_json_pos])
-                    yield pa.RecordBatch.from_arrays(arrays, schema=out_schema)
-
-    # lineage is the same for every record of an archive: computed once, before the archive is
-    # opened; only a name without a year leaves its period to the metadata line
-    named = named_period_col(F.col("path"), contract)
-    prepared = spread_archives(archives.select("path", "href", "content"), partitions).select(
-        "path", "href", "content", named.alias("snapshot_period"),
+            for i in range(batch.num_rows):
+                status = {c: batch.column(c)[i].as_py() for c in ("resolved_names", "final_names")}
+                try:
+                    zf, member, parsed = _parse(batch, i, contract)
+                    status.update(data_member=member, records=parsed.check.records)
+                    yield from records(batch, i, zf, member, parsed)
+                except zc.ArchiveError as exc:
+                    status.update(error_stage=exc.stage, error=exc.message)
+                if statuses:
+                    row = {c: batch.column(c)[i].as_py() for c in of_archive} | {"status": status}
+                    yield pa.RecordBatch.from_pylist([row], schema=out_schema)
+
+    opened = with_layout(_opened(archives, contract, partitions), contract, fold_accents)
+    period = snapshot_period_col(F.col("path"), F.col("metadata_line"), contract)
+    return opened.select(
+        "path", "href", "metadata_line", period.alias("snapshot_period"),
         archive_federation(F.col("href"), contract).alias("federation"),
-        table_slug_col(named, contract.table_prefix).alias("snapshot_table"))
-    period = F.coalesce("snapshot_period", snapshot_period_col(F.col("path"), F.col("metadata_line"), contract))
-    return prepared.mapInArrow(run, schema).withColumns({
-        "snapshot_period": period,
-        "snapshot_table": F.coalesce("snapshot_table", table_slug_col(period, contract.table_prefix))})
+        table_slug_col(period, contract.table_prefix).alias("snapshot_table"),
+        "resolved_names", "final_names", *(c for c in ["content"] if c in archives.columns)).mapInArrow(run, schema)
+
+
+def scan_conformed(archives: DataFrame, contract: SchemaContract = DENUE, fold_accents: bool = False,
+                   partitions: int | None = None) -> DataFrame:
+    """The records of :func:`read_archives`."""
+    return read_archives(archives, contract, fold_accents, partitions)

@@ -49,8 +49,10 @@ class ArchiveError(Exception):
         self.message = message
 
 
-def zip_source(content: bytes | pa.Buffer | None):
-    """A seekable reader over archive bytes; Arrow buffers are read in place, not copied."""
+def zip_source(content: bytes | pa.Buffer | pa.NativeFile | None):
+    """A seekable reader over archive bytes or an open file; Arrow buffers are read in place, not copied."""
+    if isinstance(content, pa.NativeFile):
+        return content
     if content is None or len(content) == 0:
         return None
     return pa.BufferReader(content) if isinstance(content, pa.Buffer) else io.BytesIO(content)

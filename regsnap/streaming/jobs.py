@@ -16,6 +16,7 @@ periodically; a restart resumes from the checkpoint.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -24,9 +25,11 @@ from pyspark.sql import functions as F
 
 from regsnap.contract import DENUE, SchemaContract
 from regsnap.operators import links as L
-from regsnap.operators import records, releases, sinks
+from regsnap.operators import records
+from regsnap.operators.period_tables import PeriodTables
 from regsnap.session import configure, scratch_dir
 from regsnap.sources import archives, tables
+from regsnap.sources.folders import exists
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -62,62 +65,63 @@ def _run(df: DataFrame, handler, paths: StreamPaths, mode: str = "append") -> No
     query.awaitTermination()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+# --- incremental load ---------------------------------------------------------------
 
+def stage_new_archives(batch: DataFrame, ledger_dir: str, staging: str, contract: SchemaContract) -> DataFrame:
+    """Reads the archives of a micro-batch that the ledger doesn't have through once,
+    into a table of their records and statuses.  Of a path that came twice, the
+    latest landing counts."""
+    spark = batch.sparkSession
+    fresh = batch.select("path", "href", F.col("landed_at").cast("timestamp").alias("landed_at"), "length", "content")
+    if exists(spark, ledger_dir):
+        fresh = fresh.join(spark.read.schema("path string").parquet(ledger_dir), "path", "left_anti")
+    latest = fresh.groupBy("path").agg(F.max("landed_at").alias("landed_at"))
+    picked = fresh.join(F.broadcast(latest), ["path", "landed_at"])        # no more rows than the batch has archives
+    staged = archives.read_archives(picked, contract, statuses=True)
+    folder = f"{staging}/{uuid.uuid4().hex}"
+    staged.write.parquet(folder)
+    return spark.read.schema(staged.schema).parquet(folder)
+
+
+def load_key(statuses: DataFrame) -> str:
+    """A name for a set of archives, the same whenever these come again."""
+    row = statuses.agg(F.count("*"), F.coalesce(F.bit_xor(F.xxhash64("path")), F.lit(0))).first()
+    return f"archives-{row[0]}-{row[1]}"
 
-# --- incremental load ---------------------------------------------------------------
 
 def ingest_incremental(spark: SparkSession, base_dir: str, checkpoint: str | None = None,
                        output: str | None = None, contract: SchemaContract = DENUE,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = 64) -> DataFrame:
     """Load each newly landed archive once into its period table; a ledger keyed
     by path records every archive seen.  Returns stored rows per period table.
 
-    Records of an archive are published under a load key derived from its
-    path with dynamic partition overwrite, and the archive is recorded in
-    the ledger afterwards: a replayed batch rewrites the same partitions and
-    skips archives already in the ledger, so nothing is stored twice."""
+    The archives of a micro-batch are one load of the period tables, and are
+    recorded in the ledger afterwards.  A replayed batch skips archives that
+    the ledger has, and a load that the tables have, so nothing is stored twice."""
     configure(spark)
     paths = stream_paths(spark, "incremental", checkpoint, output)
-    records_dir, ledger_dir = f"{paths.output}/records", f"{paths.output}/ledger"
+    ledger_dir = f"{paths.output}/ledger"
+    stored = PeriodTables(spark, f"{paths.output}/records", contract)
     stream = table_stream(spark, base_dir, "landed_archives", max_files_per_trigger)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
         batch_ts = datetime.now(timezone.utc)
-        fresh = batch.select("path", "href", "landed_at", "length", "content").dropDuplicates(["path"])
-        if _exists(session, ledger_dir):
-            seen = session.read.schema("path string").parquet(ledger_dir)
-            fresh = fresh.join(seen, "path", "left_anti")
-        fresh = fresh.cache()
-        try:
-            facts = archives.inspect_archives(fresh, contract, check=True).select(
-                "path", "error_stage", "error", "records", "metadata_line")
-            scanned = archives.scan_conformed(fresh, contract)
-            conformed = records.conformed_records(scanned, batch_ts, contract)
-            key = F.substring(F.sha2(F.col("source_file"), 256), 1, 16)
-            sinks.publish_parquet(conformed.withColumn(sinks.LOAD_KEY, key), records_dir, contract)
-            period = releases.snapshot_period_col(F.col("path"), F.col("metadata_line"), contract)
-            entry = (fresh.select("path", "href").join(facts, "path")
-                     .select("path", "href", period.alias("snapshot_period"),
-                             releases.table_slug_col(period, contract.table_prefix).alias("snapshot_table"),
-                             F.col("error_stage").isNull().alias("processed"),
-                             F.when(F.col("error_stage").isNull(), F.col("records")).otherwise(F.lit(0))
-                             .cast("long").alias("rows"),
-                             "error", F.lit(batch_id).cast("long").alias("batch_id"),
-                             F.lit(batch_ts).cast("timestamp").alias("loaded_at")))
-            entry.write.mode("append").parquet(ledger_dir)
-        finally:
-            fresh.unpersist()
+        staged = stage_new_archives(batch, ledger_dir, f"{paths.output}/staged", contract)
+        facts = staged.where(F.col("record_no").isNull())
+        sound = facts.where("status.error IS NULL").select("path")
+        rows = staged.where(F.col("record_no").isNotNull()).join(F.broadcast(sound), "path", "left_semi")
+        key = load_key(facts)
+        if key.startswith("archives-0-"):
+            return
+        stored.append(key, lambda: records.conformed_records(rows, batch_ts, contract))
+        loaded = F.col("status.error").isNull()
+        facts.select("path", "href", "snapshot_period", "snapshot_table", loaded.alias("processed"),
+                     F.when(loaded, F.col("status.records")).otherwise(F.lit(0)).cast("long").alias("rows"),
+                     "status.error", F.lit(batch_id).cast("long").alias("batch_id"),
+                     F.lit(batch_ts).cast("timestamp").alias("loaded_at")).write.mode("append").parquet(ledger_dir)
 
     _run(stream, load, paths)
-    if not _exists(spark, records_dir):
-        return spark.createDataFrame([], "snapshot_table string, rows bigint")
-    stored = sinks.read_parquet_sink(spark, records_dir, contract)
-    return stored.groupBy("snapshot_table").agg(F.count("*").alias("rows"))
+    return stored.records().groupBy("snapshot_table").agg(F.count("*").alias("rows"))
 
 
 # --- latest-value tables written from update-mode streams -------------------------------
@@ -163,7 +167,7 @@ def landed_archives_per_hour(spark: SparkSession, base_dir: str, checkpoint: str
                    F.count_if(F.col("length") == 0).alias("empty_archives"))
               .select(F.col("window.start").alias("window_start"), "archives", "bytes", "empty_archives"))
     _run(hourly, lambda b, i: _append_versions(b, i, paths.output), paths, mode="update")
-    if not _exists(spark, paths.output):
+    if not exists(spark, paths.output):
         return spark.createDataFrame([], "window_start timestamp, archives bigint, bytes bigint, "
                                          "empty_archives bigint")
     return latest_versions(spark, paths.output, ["window_start"]).select(
@@ -219,7 +223,7 @@ def stream_fetch_status(spark: SparkSession, base_dir: str, checkpoint: str | No
                       F.col("latest.started_at").alias("latest_started_at"),
                       F.col("latest.error").alias("latest_error"), "landed_ever"))
     _run(status, lambda b, i: _append_versions(b, i, paths.output), paths, mode="update")
-    if not _exists(spark, paths.output):
+    if not exists(spark, paths.output):
         return spark.createDataFrame([], "href string, latest_attempt_id bigint, latest_run_id bigint, "
                                          "latest_started_at timestamp, latest_error string, "
                                          "landed_ever boolean")
@@ -266,7 +270,7 @@ def stream_new_releases(spark: SparkSession, base_dir: str, checkpoint: str | No
          .partitionBy("url_key").parquet(alerts_dir))
 
     _run(stream, update, paths)
-    if not _exists(spark, alerts_dir):
+    if not exists(spark, alerts_dir):
         return spark.createDataFrame([], "page_id bigint, url string, captured_at timestamp, abs_href string")
     return (spark.read.parquet(alerts_dir).where(F.col("abs_href").isNotNull())
             .select("page_id", "url", "captured_at", "abs_href"))

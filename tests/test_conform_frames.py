@@ -1,4 +1,4 @@
-"""Conforming plain DataFrames, and the header rules against the column expressions."""
+"""Conforming plain DataFrames, and the header rules."""
 
 import json
 from datetime import datetime, timezone
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from regsnap.contract import DENUE
 from regsnap.functions import names
 from regsnap.operators import records, releases
+from regsnap.operators.headers import resolve_names
 
 RUN = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
@@ -40,16 +41,22 @@ def test_missing_required_columns_still_load(spark):
 HEADERS = st.text(alphabet=st.sampled_from(list("aBc_ 9-/.ñÓéÿ\t")), max_size=12)
 
 
+def plain_name(header, fold):
+    """Character by character, as the header rules say."""
+    folded = "".join(dict(zip(names.ACCENTED, names.UNACCENTED)).get(c, c) if fold else c for c in header)
+    out = ""
+    for c in folded:
+        out += c.lower() if c.isascii() and c.isalnum() else "" if out.endswith("_") else "_"
+    return out.strip("_")
+
+
 @settings(max_examples=40, deadline=None)
 @given(st.lists(HEADERS, min_size=1, max_size=6), st.booleans())
-def test_header_rules_agree_between_python_and_spark(spark, headers, fold):
-    df = spark.createDataFrame([(headers,)], "h array<string>")
-    snake = df.select(F.transform("h", lambda x: names.snake_case_col(F.trim(x), fold)).alias("s")).first()["s"]
-    assert snake == [names.column_name(h, fold) for h in headers]
-    final_py = names.resolve_header(headers, DENUE.aliases, fold)
-    from regsnap.operators.headers import resolve_layout
-    layout = resolve_layout(df.withColumnRenamed("h", "header").withColumn("path", F.lit("p")), fold_accents=fold)
-    assert layout.first()["final_names"] == final_py
+def test_header_names_follow_the_rules(spark, headers, fold):
+    plain = [plain_name(h, fold) for h in headers]
+    resolved, final = resolve_names(spark, headers, fold_accents=fold)
+    assert resolved == [DENUE.aliases.get(name, name) for name in plain]
+    assert final == [f"{name}__{i}" if name in resolved[:i] else name for i, name in enumerate(resolved)]
 
 
 def test_period_and_table_names(spark):

@@ -42,5 +42,5 @@ def test_dedupe_is_idempotent(spark, folder):
 def test_stored_rows_equal_ledger_written_rows(spark, folder):
     result = ingest.ingest(spark, folder, ingest.IngestOptions(sink_kind="parquet"))
     written = result.file_stats.agg(F.sum("written_rows")).first()[0] or 0
-    assert spark.read.parquet(result.target).count() == written
+    assert result.stored.records().count() == written
     assert sum(r["rows"] for r in result.tables.collect()) == written

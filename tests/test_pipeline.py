@@ -4,6 +4,7 @@ import json
 import os
 
 
+from regsnap.operators.period_tables import PeriodTables
 from regsnap.plans import archive_jobs, ingest, record_jobs
 from tests import fixtures as fx
 
@@ -31,7 +32,7 @@ def test_one_row_per_release_lands_in_its_period_table(spark):
               for line in open(f"{report_dir}/{name}")]
     assert report[0]["completeness_ratio"] == 1.0 and len(report[0]["file_reports"]) == 4
     # values are text: codes keep their leading zeros
-    stored = spark.read.parquet(result.target)
+    stored = result.stored.records()
     assert {r["cve_ent"] for r in stored.collect()} == {"09"}
 
 
@@ -62,7 +63,7 @@ def test_rerun_appends_again_and_resume_finishes_exactly_once(spark):
     target = os.path.join(fx.tempfile.mkdtemp(prefix="sink-"), "records")
     for _ in range(2):
         ingest.ingest(spark, folder, ingest.IngestOptions(sink_kind="parquet", target=target))
-    assert spark.read.parquet(target).count() == 8
+    assert PeriodTables(spark, target).records().count() == 8
     state = fx.tempfile.mkdtemp(prefix="state-")
     opts = ingest.IngestOptions(sink_kind="parquet", run_id="resumed", state_dir=state, batch_links=1,
                                 max_batches=2)
@@ -70,10 +71,10 @@ def test_rerun_appends_again_and_resume_finishes_exactly_once(spark):
         ingest.ingest(spark, folder, opts)
     except ingest.StoppedRun:
         pass
-    assert spark.read.parquet(f"{state}/records").count() == 2
+    assert PeriodTables(spark, f"{state}/records").records().count() == 2
     opts.max_batches = None
     result = ingest.ingest(spark, folder, opts)
-    assert spark.read.parquet(result.target).count() == 4
+    assert result.stored.records().count() == 4
 
 
 def test_options_are_validated_before_any_work(spark):

@@ -15,7 +15,7 @@ def test_nothing_selected_still_reports(spark, data_dir, kind):
 
 
 def test_restart_passes_over_unfinished_folders(spark, data_dir, tmp_path):
-    for name in ("manifest/0", "published"):
+    for name in ("manifest/0", "staged-0/0", "records/versions/1", "records/data/load=0"):
         os.makedirs(tmp_path / name / "_temporary" / "0")
     opts = IngestOptions(sink_kind="parquet", run_id=new_run_id(), state_dir=str(tmp_path), max_files=2)
     first = {tuple(r) for r in ingest(spark, f"{data_dir}/sf0.001", opts).tables.collect()}

@@ -24,6 +24,7 @@ def test_parquet_appends_and_reads_partitions_as_text(spark):
     assert first == second == {"denue_2019": 2, "denue_0020": 1}
     stored = sinks.read_parquet_sink(spark, folder)
     assert stored.count() == 6
+    assert spark.read.parquet(folder).columns == [*DENUE.columns, "snapshot_table"]
     assert dict(stored.dtypes)["snapshot_table"] == "string"
     assert {r[0] for r in stored.select("snapshot_table").distinct().collect()} == {"denue_2019", "denue_0020"}
 
@@ -37,21 +38,11 @@ def test_catalog_table_appends_by_name_with_period_views(spark):
     shuffled = df.select(*reversed(df.columns))
     counts = {r[0]: r[1] for r in sinks.append_table(shuffled, table, location).collect()}
     assert counts == {"denue_2019": 1, "denue_2020": 1}
-    assert spark.table(table).count() == 4
+    assert spark.table(table).count() == 4 and sorted(spark.table(table).columns) == sorted([*DENUE.columns, "snapshot_table"])
     assert spark.table("denue_2019").count() == 2 and spark.table("denue_2019").columns == list(DENUE.columns)
     assert {r["id"] for r in spark.table("denue_2020").collect()} == {"2"}
 
 
-def test_period_overwrite_touches_only_its_table(spark):
-    folder = os.path.join(tempfile.mkdtemp(prefix="sink-"), "records")
-    sinks.append_parquet(records(spark, [("1", "2019", "denue_2019"), ("2", "2020", "denue_2020")]), folder)
-    for _ in range(2):
-        sinks.overwrite_period_parquet(records(spark, [("7", "2019", "denue_2019"), ("8", "2019", "denue_2019")]),
-                                       folder, "denue_2019")
-    stored = {r["id"]: r["snapshot_table"] for r in sinks.read_parquet_sink(spark, folder).collect()}
-    assert stored == {"7": "denue_2019", "8": "denue_2019", "2": "denue_2020"}
-
-
 def test_sink_kind_is_trimmed_and_case_insensitive():
     assert check_sink_kind(" Parquet ") == "parquet" and check_sink_kind("TABLE") == "table"
     with pytest.raises(ValueError):
