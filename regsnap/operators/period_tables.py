@@ -116,9 +116,11 @@ class PeriodTables:
 
     def create_views(self, prefix: str = "") -> list[str]:
         """A view in this session for each period table, as it is now."""
-        for name in self.names():
-            self.table(name).createOrReplaceTempView(f"{prefix}{name}")
-        return [f"{prefix}{name}" for name in self.names()]
+        entries = self.entries()
+        stored, names = self._read(entries), sorted({e["snapshot_table"] for e in entries if e["snapshot_table"]})
+        for name in names:
+            stored.where(F.col("snapshot_table") == name).select(*self.contract.columns).createOrReplaceTempView(f"{prefix}{name}")
+        return [f"{prefix}{name}" for name in names]
 
     # upkeep -------------------------------------------------------------------
     def sizes(self) -> DataFrame:

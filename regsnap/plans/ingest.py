@@ -153,7 +153,8 @@ def ingest(spark: SparkSession, base_dir: str, opts: IngestOptions | None = None
         own = manifest.where(F.col("batch") == batch)
         picked = source.join(F.broadcast(own.select(F.col("fetch_key").alias("href")).distinct()), "href", "left_semi")
         staged = _written_once(spark, f"{state}/staged-{batch}", lambda: archives.read_archives(picked, opts.contract, statuses=True))
-        stored.append(f"{run_id}-{batch}", lambda: staged_records(staged, own, opts.run_ts, opts.contract))
+        # an archive's records lie together in the staged files, so they need no shuffle on their way to its table
+        stored.append(f"{run_id}-{batch}", lambda: staged_records(staged, own, opts.run_ts, opts.contract), spread=False)
         statuses.append(own.join(_facts(staged), "fetch_key", "left"))
     if not statuses:
         nothing = archives.read_archives(source.limit(0), opts.contract, statuses=True)
