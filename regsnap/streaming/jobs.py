@@ -59,7 +59,7 @@ def stream_paths(spark: SparkSession, name: str, checkpoint: str | None, output:
     return StreamPaths(checkpoint or f"{root}/checkpoint", output or f"{root}/output")
 
 
-def _run(df: DataFrame, handler, paths: StreamPaths, mode: str = "append") -> None:
+def run_batches(df: DataFrame, handler, paths: StreamPaths, mode: str = "append") -> None:
     query = (df.writeStream.outputMode(mode).foreachBatch(handler)
              .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
@@ -120,7 +120,7 @@ def ingest_incremental(spark: SparkSession, base_dir: str, checkpoint: str | Non
                      "status.error", F.lit(batch_id).cast("long").alias("batch_id"),
                      F.lit(batch_ts).cast("timestamp").alias("loaded_at")).write.mode("append").parquet(ledger_dir)
 
-    _run(stream, load, paths)
+    run_batches(stream, load, paths)
     return stored.records().groupBy("snapshot_table").agg(F.count("*").alias("rows"))
 
 
@@ -166,7 +166,7 @@ def landed_archives_per_hour(spark: SparkSession, base_dir: str, checkpoint: str
               .agg(F.count("*").alias("archives"), F.sum("length").alias("bytes"),
                    F.count_if(F.col("length") == 0).alias("empty_archives"))
               .select(F.col("window.start").alias("window_start"), "archives", "bytes", "empty_archives"))
-    _run(hourly, lambda b, i: _append_versions(b, i, paths.output), paths, mode="update")
+    run_batches(hourly, lambda b, i: _append_versions(b, i, paths.output), paths, mode="update")
     if not exists(spark, paths.output):
         return spark.createDataFrame([], "window_start timestamp, archives bigint, bytes bigint, "
                                          "empty_archives bigint")
@@ -222,7 +222,7 @@ def stream_fetch_status(spark: SparkSession, base_dir: str, checkpoint: str | No
                       F.col("latest.run_id").alias("latest_run_id"),
                       F.col("latest.started_at").alias("latest_started_at"),
                       F.col("latest.error").alias("latest_error"), "landed_ever"))
-    _run(status, lambda b, i: _append_versions(b, i, paths.output), paths, mode="update")
+    run_batches(status, lambda b, i: _append_versions(b, i, paths.output), paths, mode="update")
     if not exists(spark, paths.output):
         return spark.createDataFrame([], "href string, latest_attempt_id bigint, latest_run_id bigint, "
                                          "latest_started_at timestamp, latest_error string, "
@@ -269,7 +269,7 @@ def stream_new_releases(spark: SparkSession, base_dir: str, checkpoint: str | No
         (alerts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("url_key").parquet(alerts_dir))
 
-    _run(stream, update, paths)
+    run_batches(stream, update, paths)
     if not exists(spark, alerts_dir):
         return spark.createDataFrame([], "page_id bigint, url string, captured_at timestamp, abs_href string")
     return (spark.read.parquet(alerts_dir).where(F.col("abs_href").isNotNull())
