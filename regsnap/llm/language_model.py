@@ -5,9 +5,10 @@ then a byte that ends it.  The tree gives each byte its probability after the
 longest context that is kept.  Beside it, a score from plain word counts serves
 as the base to compare with.
 
-Bytes and words are counted in each task and added up by Spark.  The tree is
-bounded: only contexts that make up a millionth of the corpus are considered.
-So is the table of the most frequent words that every task gets; the few others
+Bytes and words are counted in each task and added up by Spark.  A context that
+was seen a few times may be in the tree, however large the corpus is, so the
+tree is a table.  What each different word and stretch of bytes adds to a score
+is worked out once.  Every task gets the most frequent of these; the few others
 of a document are looked up by a join.
 """
 
@@ -25,21 +26,21 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, Stru
 
 from regsnap.llm.sampling import id_remainder
 from regsnap.llm.storage import stored
-from regsnap.llm.suffix_tree import SuffixTree
+from regsnap.llm.suffix_tree import SuffixTree, grow
 from regsnap.llm.text_columns import slices, with_text_column
 from regsnap.llm.words import LOWER, NON_SPACE, U64, split_words, text_bytes
 from regsnap.sources.tables import read_table
 
 DEPTH = 5
-LEAST_SHARE = 1_000_000           # a context must be at least one in so many places
-FREQUENT_WORDS = 1_000_000        # at most so many are sent to every task
+LEAST_SEEN = 20                   # a context must occur so often
+FREQUENT = {"word": 1_000_000, "gram": 3_000_000}        # at most so many are sent to every task
 END, SPACE = 0xFF, 0x20           # no UTF-8 text has the first
 END_TOKEN = -1                    # stands for the end among word hashes
 _STRETCH = 1 << 20
 _WORD, _GRAM = 0, 1
 _KIND = StructType([StructField("n_tokens", LongType()), StructField("n_known", LongType()),
                     StructField("base", DoubleType()), StructField("score", DoubleType()),
-                    StructField("rare", ArrayType(LongType()))])
+                    StructField("rare_words", ArrayType(LongType())), StructField("rare_grams", ArrayType(LongType()))])
 
 
 def stream(texts: pa.Array) -> np.ndarray:
@@ -96,11 +97,12 @@ class _Tally:
         return self.keys[0], self.counts[0]
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tallies = {_WORD: _Tally(), _GRAM: _Tally()}
+def _count(batches: Iterator[pa.RecordBatch], kinds: tuple[int, ...]) -> Iterator[pa.RecordBatch]:
+    tallies = {kind: _Tally() for kind in kinds}
     for batch in batches:
         for part in slices(batch, 0):
-            tallies[_WORD].add(tokens(part.column(0))[0])
+            if _WORD in tallies:
+                tallies[_WORD].add(tokens(part.column(0))[0])
             for gram in byte_grams(stream(part.column(0))):
                 tallies[_GRAM].add(gram.view(np.int64))
     for kind, tally in tallies.items():
@@ -111,70 +113,89 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              names=["kind", "key", "n"])
 
 
+def _counted(docs: DataFrame, text: str, *kinds: int) -> DataFrame:
+    """How often all ``docs`` have each word or gram: ``kind, key, n``."""
+    return stored(docs.select(F.col(text).cast("string").alias("text"))
+                  .mapInArrow(lambda batches: _count(batches, kinds), "kind int, key long, n long")
+                  .groupBy("kind", "key").agg(F.sum("n").alias("n")), "language-model")
+
+
 @dataclass
 class LanguageModel:
     tree: SuffixTree
     words: DataFrame               # ``key, n`` of every word
     total: int
     distinct: int
-    frequent: np.ndarray           # hashes, sorted
-    frequent_n: np.ndarray
-    least_frequent: int            # words with at least this count are in ``frequent``
 
 
 def fit(docs: DataFrame, *, text: str = "text") -> LanguageModel:
     """Learns from all ``docs``.  Null texts are empty and count as an end."""
-    counts = stored(docs.select(F.col(text).cast("string").alias("text")).mapInArrow(_count, "kind int, key long, n long")
-                    .groupBy("kind", "key").agg(F.sum("n").alias("n")), "language-model")
+    counts = _counted(docs, text, _WORD, _GRAM)
     words, grams = (counts.where(F.col("kind") == kind).select("key", "n") for kind in (_WORD, _GRAM))
+    size = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    return LanguageModel(grow(grams, DEPTH, LEAST_SEEN), words, size[0], size[1])
+
 
-    size = F.floor(F.log2("n")).cast("int")
-    by_size = words.groupBy(size.alias("size")).agg(F.count("*").alias("words"), F.sum("n").alias("n")).collect()
-    least, held = 62, 0
-    for row in sorted(by_size, reverse=True):
-        held += row["words"]
-        if held > FREQUENT_WORDS:
-            break
-        least = row["size"]
-    frequent = words.where(size >= least).toArrow()
-    order = np.argsort(frequent.column("key").to_numpy())
-
-    places = grams.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    least_places = max(2, places // LEAST_SHARE)
-    levels = F.array(*[F.struct(F.lit(k).alias("k"), F.col("key").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("pair"))
-                       for k in range(DEPTH + 1)])
-    pairs = (grams.select(F.explode(levels).alias("at"), "n").groupBy("at.k", "at.pair").agg(F.sum("n").alias("n"))
-             .withColumn("context", F.shiftright("pair", 8)))
-    often = pairs.groupBy("k", "context").agg(F.sum("n").alias("all")).where(F.col("all") >= least_places)
-    kept = pairs.join(often, ["k", "context"], "left_semi").select("k", "pair", "n").toArrow().to_pandas()
-    tree = SuffixTree([(own["pair"].to_numpy().view(U64), own["n"].to_numpy().astype(float))
-                       for own in (kept[kept["k"] == k] for k in range(DEPTH + 1))])
-    return LanguageModel(tree, words, sum(r["n"] for r in by_size), sum(r["words"] for r in by_size),
-                         frequent.column("key").to_numpy()[order], frequent.column("n").to_numpy()[order], 1 << least)
-
-
-def _score(texts: pa.Array, tree: SuffixTree, frequent: np.ndarray, counts: np.ndarray) -> pa.Array:
+@dataclass
+class _Frequent:
+    """What the most frequent keys add to a score, by key; the others are in ``rare``."""
+    keys: np.ndarray
+    adds: np.ndarray
+
+    @classmethod
+    def of(cls, values: DataFrame, most: int) -> tuple[_Frequent, DataFrame]:
+        """Splits ``values(key, n, adds)`` by the power of two that ``n`` reaches, so that at most ``most`` are frequent."""
+        size = F.floor(F.log2("n")).cast("int")
+        least, held = 63, 0
+        for row in sorted(values.groupBy(size.alias("size")).count().collect(), reverse=True):
+            held += row["count"]
+            if held > most:
+                break
+            least = row["size"]
+        found = values.where(size >= least).select("key", "adds").toArrow()
+        keys = found.column("key").to_numpy()
+        order = np.argsort(keys)
+        return cls(keys[order], found.column("adds").to_numpy()[order]), values.where(size < least)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What each key adds (0 for a rare one), and which are frequent."""
+        if not len(self.keys):
+            return np.zeros(len(keys)), np.zeros(len(keys), dtype=bool)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        known = self.keys[at] == keys
+        return np.where(known, self.adds[at], 0.0), known
+
+
+def _sums(keys: Iterator[np.ndarray], first: np.ndarray, frequent: _Frequent) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """For each text, what its frequent keys add, how many they are, and its other keys."""
+    adds, known, rare = [], [], []
+    for some in keys:
+        which, distinct = pd.factorize(some)
+        value, often = frequent.find(distinct)
+        adds.append(value[which])
+        known.append(often[which])
+        rare.append(some[~known[-1]])
+    known = np.concatenate(known)
+    at = np.concatenate([[0], np.cumsum(~known)])[first]
+    return (np.add.reduceat(np.concatenate(adds), first[:-1]), np.add.reduceat(known.astype(np.int64), first[:-1]),
+            pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(np.concatenate(rare), pa.int64())))
+
+
+def _score(texts: pa.Array, words: _Frequent, grams: _Frequent) -> pa.Array:
     token, first = tokens(texts)
-    which, distinct = pd.factorize(token)
-    at = np.minimum(np.searchsorted(frequent, distinct), max(len(frequent) - 1, 0))
-    known = frequent[at] == distinct if len(frequent) else np.zeros(len(distinct), dtype=bool)
-    value = np.zeros(len(distinct))
-    value[known] = np.log10(counts[at[known]] + 1)
-    base = np.add.reduceat(value[which], first[:-1])
-    n_known = np.add.reduceat(known[which].astype(np.int64), first[:-1])
-    rare = ~known[which]
-    rare_first = np.concatenate([[0], np.cumsum(rare)])[first]
-
-    data, log_p = stream(texts), []
-    for gram in byte_grams(data):
-        which, distinct = pd.factorize(gram.view(np.int64))
-        log_p.append(tree.log_p(distinct.view(U64))[which])
-    ends = np.flatnonzero(data == END)
-    score = np.add.reduceat(np.concatenate(log_p), np.append(0, ends[:-1] + 1)) / np.log(10)
+    base, n_known, rare_words = _sums(iter([token]), first, words)
+    data = stream(texts)
+    begins = np.append(0, np.flatnonzero(data == END) + 1)
+    score, _, rare_grams = _sums((gram.view(np.int64) for gram in byte_grams(data)), begins, grams)
     return pa.StructArray.from_arrays(
-        [pa.array(np.diff(first), pa.int64()), pa.array(n_known), pa.array(base), pa.array(score),
-         pa.ListArray.from_arrays(pa.array(rare_first, pa.int32()), pa.array(token[rare]))],
-        names=["n_tokens", "n_known", "base", "score", "rare"])
+        [pa.array(np.diff(first), pa.int64()), pa.array(n_known), pa.array(base), pa.array(score), rare_words, rare_grams],
+        names=_KIND.names)
+
+
+def _rest(scored: DataFrame, rare: str, values: DataFrame, prefix: str) -> DataFrame:
+    """What the rare keys of each row add, and how many of them ``values`` has."""
+    return (scored.select("__row", F.explode(f"__own.{rare}").alias("key")).join(values.select("key", "adds"), "key")
+            .groupBy("__row").agg(F.sum("adds").alias(f"{prefix}adds"), F.count("*").alias(f"{prefix}n")))
 
 
 def score(docs: DataFrame, model: LanguageModel, *, text: str = "text", into: str = "likelihood",
@@ -186,18 +207,20 @@ def score(docs: DataFrame, model: LanguageModel, *, text: str = "text", into: st
     Null, empty and blank texts are one end.  Equal texts score alike.
     """
     columns = [c for c in (docs.columns if keep is None else keep) if c.lower() != into.lower()]
-    shared = docs.sparkSession.sparkContext.broadcast((model.tree, model.frequent, model.frequent_n))
+    grams = stored(model.tree.log_p(_counted(docs, text, _GRAM).select("key", "n")).select(
+        "key", "n", (F.col("log_p") / np.log(10)).alias("adds")), "language-model")
+    often_words, rare_words = _Frequent.of(model.words.withColumn("adds", F.log10(F.col("n") + 1)), FREQUENT["word"])
+    often_grams, rare_grams = _Frequent.of(grams, FREQUENT["gram"])
+    shared = docs.sparkSession.sparkContext.broadcast((often_words, often_grams))
     scored = stored(with_text_column(docs, text, "__own", _KIND, lambda: lambda texts: _score(texts, *shared.value), columns)
                     .withColumn("__row", F.monotonically_increasing_id()), "language-model")
-    seldom = model.words.where(F.col("n") < model.least_frequent)
-    rare = (scored.select("__row", F.explode("__own.rare").alias("key")).join(seldom, "key", "left")
-            .groupBy("__row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("__base"), F.count("n").alias("__known")))
-    own = F.col("__own")
-    none = F.log10(F.lit(float(model.total + model.distinct + 1)))
+    own, none = F.col("__own"), F.log10(F.lit(float(model.total + model.distinct + 1)))
     result = F.struct(
-        own["n_tokens"].alias("n_tokens"), (own["n_known"] + F.coalesce("__known", F.lit(0))).alias("n_known"),
-        own["score"].alias("score"), (own["base"] + F.coalesce("__base", F.lit(0.0)) - own["n_tokens"] * none).alias("base_score"))
-    return scored.join(rare, "__row", "left").select(*columns, result.alias(into))
+        own["n_tokens"].alias("n_tokens"), (own["n_known"] + F.coalesce("__w_n", F.lit(0))).alias("n_known"),
+        (own["score"] + F.coalesce("__g_adds", F.lit(0.0))).alias("score"),
+        (own["base"] + F.coalesce("__w_adds", F.lit(0.0)) - own["n_tokens"] * none).alias("base_score"))
+    return (scored.join(_rest(scored, "rare_words", rare_words, "__w_"), "__row", "left")
+            .join(_rest(scored, "rare_grams", rare_grams, "__g_"), "__row", "left").select(*columns, result.alias(into)))
 
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:

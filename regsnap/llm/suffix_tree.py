@@ -1,73 +1,68 @@
-"""A probabilistic suffix tree over bytes: the next byte given the longest kept context."""
+"""A probabilistic suffix tree over bytes: the next byte given the longest kept context.
+
+A gram is a byte with those before it, packed into a whole number with the
+byte itself last.  The tree is a table of contexts for each length, so it may
+grow with what it is learned from.
+"""
 
 from __future__ import annotations
 
-import numpy as np
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from regsnap.llm.words import U64, mix
+from regsnap.llm.storage import stored
 
 SYMBOLS = 256
 
 
-def tail(gram: np.ndarray, k: int) -> np.ndarray:
-    """The last ``k`` bytes of packed grams."""
-    return gram & U64((1 << (8 * k)) - 1) if k < 8 else gram
+def _tail(gram: Column, k: int) -> Column:
+    """The last ``k`` bytes of a gram."""
+    return gram.bitwiseAND((1 << 8 * k) - 1)
 
 
-def _sorted(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    hashes = mix(keys)
-    order = np.argsort(hashes)
-    return hashes[order], values[order]
+@dataclass
+class SuffixTree:
+    """``levels[k]``: the kept contexts of ``k`` bytes, with what is added for a byte
+    never seen after one (``rest``), and the log-probability of each that was (``after``)."""
+    levels: list[DataFrame]
 
+    def log_p(self, grams: DataFrame, upto: int | None = None) -> DataFrame:
+        """``grams`` with ``log_p``, the natural log-probability of the last byte of ``key`` after those before it."""
+        out = grams.withColumn("log_p", F.lit(-math.log(SYMBOLS)))
+        for k, level in enumerate(self.levels[:upto]):
+            seen = F.element_at("after", F.col("key").bitwiseAND(255).cast("int"))
+            out = (out.withColumn("context", F.shiftright(_tail(F.col("key"), k + 1), 8)).join(level, "context", "left")
+                   .withColumn("log_p", F.coalesce(seen, F.col("log_p") + F.coalesce("rest", F.lit(0.0))))
+                   .drop("context", "rest", "after"))
+        return out
 
-def _find(hashes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    wanted = mix(keys)
-    if not len(hashes):
-        return np.zeros(len(keys), np.int64), np.zeros(len(keys), dtype=bool)
-    at = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
-    return at, hashes[at] == wanted
 
+def grow(grams: DataFrame, depth: int, least: int, gain: float = 1.5) -> SuffixTree:
+    """The tree of ``grams(key, n)`` of ``depth`` bytes and the one that follows.
 
-class SuffixTree:
-    """Contexts of any length up to that of the deepest level.
-
-    A context is kept if what follows it diverges from what follows its
-    longest kept suffix: the log-likelihood gained over the training text must
-    exceed ``gain`` for each different byte that follows.  Distributions are
-    smoothed towards those of the shorter context (Witten-Bell).
+    A context seen ``least`` times is kept if what follows it diverges from what
+    follows its longest kept suffix: the log-likelihood gained over the training
+    text must exceed ``gain`` for each different byte that follows.
+    Distributions are smoothed towards those of the shorter context (Witten-Bell).
     """
-
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]], least: int = 1, gain: float = 1.5):
-        """``levels[k]``: the packed pairs of a context of ``k`` bytes and the byte
-        after it, and how often each was seen; contexts seen under ``least``
-        times are not considered."""
-        self.nodes: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
-        for k, (pairs, count) in enumerate(levels):
-            contexts, of = np.unique(pairs >> U64(8), return_inverse=True)
-            total = np.bincount(of, weights=count, minlength=len(contexts))
-            often = total >= least
-            pairs, count, of = pairs[often[of]], count[often[of]], of[often[of]]
-            kinds = np.bincount(of, minlength=len(contexts))
-            shorter = np.exp(self.log_p(tail(pairs, k))) if k else np.full(len(pairs), 1 / SYMBOLS)
-            p = (count + kinds[of] * shorter) / (total + kinds)[of]
-            gained = np.bincount(of, weights=count * np.log(p / shorter), minlength=len(contexts))
-            keep = often & ((gained > gain * kinds) | (k == 0))
-            rest = np.log(kinds[keep] / (total + kinds)[keep])
-            chosen = keep[of]
-            self.nodes.append((*_sorted(pairs[chosen], np.log(p[chosen])), *_sorted(contexts[keep], rest)))
-
-    def log_p(self, gram: np.ndarray, k: int | None = None) -> np.ndarray:
-        """Natural log-probability of the last byte of each gram after those before it."""
-        k = len(self.nodes) if k is None else k
-        if k == 0:
-            return np.full(len(gram), -np.log(SYMBOLS))
-        pairs, log_p, contexts, rest = self.nodes[k - 1]
-        out = np.empty(len(gram))
-        at, seen = _find(pairs, tail(gram, k))
-        out[seen] = log_p[at[seen]]
-        left = np.flatnonzero(~seen)
-        if len(left):
-            at, known = _find(contexts, tail(gram[left], k) >> U64(8))
-            out[left] = self.log_p(gram[left], k - 1)
-            out[left[known]] += rest[at[known]]
-        return out
+    pairs = [grams.select("key", "n")]
+    for k in range(depth, 0, -1):
+        pairs.append(stored(pairs[-1].groupBy(_tail(F.col("key"), k).alias("key")).agg(F.sum("n").alias("n")), "suffix-tree"))
+    tree = SuffixTree([])
+    for k, own in enumerate(reversed(pairs)):
+        # a context has 256 followers at most, so its rows are few wherever they meet
+        context = F.shiftright("key", 8)
+        often = own.groupBy(context.alias("of")).agg(F.sum("n").alias("total"), F.count("*").alias("kinds")).where(
+            (F.col("total") >= least) | F.lit(k == 0))
+        shorter = tree.log_p(own.join(often, context == F.col("of"))).withColumn("shorter", F.exp("log_p"))
+        p = (F.col("n") + F.col("kinds") * F.col("shorter")) / (F.col("total") + F.col("kinds"))
+        entry = F.struct(F.col("key").bitwiseAND(255).cast("int").alias("byte"), F.log("p").alias("log_p"))
+        nodes = shorter.withColumn("p", p).groupBy(F.col("of").alias("context")).agg(
+            F.sum(F.col("n") * F.log(F.col("p") / F.col("shorter"))).alias("gained"), F.first("kinds").alias("kinds"),
+            F.first("total").alias("total"), F.map_from_entries(F.collect_list(entry)).alias("after"))
+        tree.levels.append(stored(nodes.where((F.col("gained") > gain * F.col("kinds")) | F.lit(k == 0)).select(
+            "context", F.log(F.col("kinds") / (F.col("total") + F.col("kinds"))).alias("rest"), "after"), "suffix-tree"))
+    return tree
