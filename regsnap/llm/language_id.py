@@ -48,12 +48,14 @@ def _class_table() -> np.ndarray:
 
 def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The packed gram that ends at each character of every text, and where
-    each text begins.  Letters beyond the basic plane share one class."""
+    each text begins.  Letters beyond the basic plane share one class; other signs there are no letters."""
     parts = [t.encode("utf-32-le", "replace") if t else b"" for t in texts.to_pylist()]
     first = np.concatenate([[0], np.cumsum([len(p) // 4 for p in parts])]).astype(np.int64)
     points = np.frombuffer(b"".join(parts), np.uint32)
     codes = _class_table()[np.minimum(points, (1 << _BITS) - 1)]
-    codes = np.where(points >= 1 << _BITS, np.uint16(0xFFFF), codes)
+    beyond = np.flatnonzero(points >= 1 << _BITS)
+    signs, which = np.unique(points[beyond], return_inverse=True)
+    codes[beyond] = np.array([0xFFFF if chr(c).isalpha() else _SPACE for c in signs], np.uint16)[which]
     begins = np.zeros(len(codes) + 1, dtype=bool)
     begins[first] = True
     again = (codes == _SPACE)
@@ -183,9 +185,10 @@ class LanguageModels:
             names=["lang", "score", "rejected"])
 
 
-def fit(rows: DataFrame, *, text: str = "text", lang: str = "lang", sample_rows: int = 2000) -> LanguageModels:
+def fit(rows: DataFrame, *, text: str = "text", lang: str = "lang", sample_rows: int = 2000) -> LanguageModels | None:
     """Models of every non-null value of ``lang`` from about ``sample_rows``
-    whole texts of each.  One in five of these is kept for calibration."""
+    whole texts of each.  One in five of these is kept for calibration.
+    There are none if no row has both a language and a text with letters."""
     labelled = rows.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).where(
         F.col("lang").isNotNull() & F.rlike("text", F.lit(r"\p{L}")))
     sample = about(labelled, "lang", sample_rows, F.col("text"))
@@ -205,7 +208,7 @@ def fit(rows: DataFrame, *, text: str = "text", lang: str = "lang", sample_rows:
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow().to_pandas())
     languages = sorted(counts["lang"].unique())
     if not languages:
-        raise ValueError("there is no labelled text to learn a language from")
+        return None
     index = {name: i for i, name in enumerate(languages)}
     models = LanguageModels(languages, counts.assign(lang=counts["lang"].map(index)))
     shared = rows.sparkSession.sparkContext.broadcast(models)
@@ -223,7 +226,7 @@ def fit(rows: DataFrame, *, text: str = "text", lang: str = "lang", sample_rows:
     return models
 
 
-def identify(docs: DataFrame, models: LanguageModels, *, text: str = "text", into: str = "language",
+def identify(docs: DataFrame, models: LanguageModels | None, *, text: str = "text", into: str = "language",
              tolerance: float = 2.0, keep: list[str] | None = None) -> DataFrame:
     """``docs`` with a column ``into``: the most likely ``lang``, a ``score``
     from 0 to 1 (its share of the likelihood of all), and ``rejected``.
@@ -232,7 +235,11 @@ def identify(docs: DataFrame, models: LanguageModels, *, text: str = "text", int
     rejected.  Others are rejected if their cross-entropy is above the usual by
     more than ``tolerance`` times what nearly all texts for calibration keep to.
     Equally likely languages go by name.  Repeated rows get equal results.
+    Without models every text is ``und``, with score 0, and none is rejected.
     """
+    if models is None:
+        columns = [c for c in (docs.columns if keep is None else keep) if c.lower() != into.lower()]
+        return docs.select(*columns, F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(False).alias("rejected")).alias(into))
     shared = docs.sparkSession.sparkContext.broadcast(models)
     return with_text_column(docs, text, into, _KIND,
                             lambda: lambda texts: shared.value.identify(texts, tolerance), keep)

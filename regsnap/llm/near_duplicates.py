@@ -246,14 +246,14 @@ def near_duplicates(docs: DataFrame, *, text: str = "text", doc_id: str = "doc_i
     labelled = (classes.select("key", "best").join(grouped, "key", "left")
                 .withColumn("component", F.coalesce("component", "key")))
     least = labelled.groupBy("component").agg(F.min("best").alias("best"))
-    chosen = labelled.select("key", "component").join(least, "component").select("key", "best")
+    chosen = labelled.select("key", "component").join(least, "component").select(F.col("key").alias("__key"), F.col("best").alias("__best"))
 
     alone = F.col("__set.n_shingles") == 0
     result = F.struct(
         F.col("__set.n_shingles").alias("n_shingles"),
-        F.when(alone, F.col(doc_id)).otherwise(F.col(f"best.{doc_id}")).alias("component_id"),
-        (alone | (F.col("best.__row") == F.col("__row"))).alias("kept"))
-    return (rows.join(chosen, rows["__set.key"] == chosen["key"], "left")
+        F.when(alone, F.col(doc_id)).otherwise(F.col("__best")[doc_id]).alias("component_id"),
+        (alone | (F.col("__best.__row") == F.col("__row"))).alias("kept"))
+    return (rows.join(chosen, F.col("__set.key") == F.col("__key"), "left")
             .select(*[rows[c] for c in columns], result.alias(into)))
 
 

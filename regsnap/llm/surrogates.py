@@ -268,9 +268,9 @@ def with_surrogates(docs: DataFrame, key: bytes, *, text: str = "text", into: st
         pa.list_(pa.struct([("kind", pa.string()), ("value", pa.string())]))), list(dict.fromkeys([*columns, text])))
         .withColumn("__row", F.monotonically_increasing_id()), "surrogates")
     own = (found.select("__row", F.explode("__found").alias("e")).select("__row", "e.*").join(exceptions, ["kind", "value"])
-           .groupBy("__row").agg(F.to_json(F.collect_list(F.array("kind", "value", "now"))).alias("own")))
+           .groupBy("__row").agg(F.to_json(F.collect_list(F.array("kind", "value", "now"))).alias("__own")))
     # the exceptions of a text travel in front of it, as one line of JSON
-    both = found.join(own, "__row", "left").withColumn("__both", F.when(F.col(text).isNotNull(), F.concat(F.coalesce("own", F.lit("[]")), F.lit("\n"), F.col(text))))
+    both = found.join(own, "__row", "left").withColumn("__both", F.when(F.col(text).isNotNull(), F.concat(F.coalesce("__own", F.lit("[]")), F.lit("\n"), F.col(text))))
 
     def apart(texts: pa.Array) -> pa.Array:
         rows = []

@@ -40,3 +40,14 @@ def test_probabilities_add_up():
     after = np.unique(gram & np.uint64(0xFFFF))
     context = gram[5] >> np.uint64(16) << np.uint64(16)
     assert 0.9 < np.exp(models.log_p(context | after)).sum() <= 1.0001
+
+
+def test_tables_without_labels_and_texts_without_letters(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, None, "en")], "doc_id int, text string, lang string")
+    for rows in (docs, docs.limit(0)):
+        got = language_id.identify(docs, language_id.fit(rows)).collect()
+        assert {tuple(r.language) for r in got} == {("und", 0.0, False)}
+    taught = spark.createDataFrame([(f"words of number {i} and others", "en") for i in range(40)], "text string, lang string")
+    odd = spark.createDataFrame([(1, "\U0001F600 \U0001F680"), (2, "12 !"), (3, "\U0001F600 others")], "doc_id int, text string")
+    got = {r.doc_id: r.language.lang for r in language_id.identify(odd, language_id.fit(taught)).collect()}
+    assert got == {1: "und", 2: "und", 3: "en"}

@@ -86,13 +86,14 @@ def test_scores_equal_a_plain_tree(spark):
 
 
 def test_a_larger_corpus_loses_no_context(spark, data_dir):
+    """A word that 30 texts have is as well known when all others are eight times as many."""
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("text")
-    # made-up texts that share next to nothing with the others
-    more = spark.range(40_000).select(F.sha2(F.col("id").cast("string"), 512).alias("text"))
-    few, many = (language_model.fit(d).tree.levels for d in (docs, docs.unionByName(more)))
-    for k in (3, DEPTH):
-        lost = few[k].join(many[k], "context", "left_anti").count()
-        assert lost <= 0.02 * few[k].count()
+    seldom = spark.createDataFrame([("quokka",)] * 30, "text string")
+    many = docs.crossJoin(spark.range(8)).select("text")
+    key = spark.createDataFrame([(int.from_bytes(b"quokka"[-DEPTH - 1:], "big"),)], "key long")
+    for others in (docs, many):
+        p = math.exp(language_model.fit(others.unionByName(seldom)).tree.log_p(key).first().log_p)
+        assert p > 0.9
 
 
 def test_nothing_to_learn_from(spark):

@@ -71,3 +71,12 @@ def test_repeated_rows_and_missing_ids(spark):
     kept = [(r.doc_id, r.text) for r in nd.near_duplicates(docs).collect() if r.duplicates.kept]
     assert sorted(kept, key=str) == sorted([(1, text), (None, "alone in the table"), (2, None)], key=str)
     assert nd.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_any_other_column_may_be_there(spark):
+    names = ["best", "key", "band", "n", "cluster", "component", "src", "duplicates"]
+    docs = spark.createDataFrame([(i, text, *names) for i, text in [(1, "a b c d e f g"), (2, "a b c d e f g"), (3, None)]],
+                                 "doc_id int, text string, " + ", ".join(f"{n} string" for n in names))
+    got = {r.doc_id: r for r in nd.near_duplicates(docs).collect()}
+    assert [got[i].duplicates.kept for i in (1, 2, 3)] == [True, False, True] and got[1].best == "best"
+    assert nd.near_duplicates(docs.limit(0)).count() == 0
