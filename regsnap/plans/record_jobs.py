@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from regsnap.operators import analytics as A
 from regsnap.operators import history as H
 from regsnap.operators import records as R
+from regsnap.operators.proximity import nearby_competitors as near
 from regsnap.operators.releases import year_periods
+from regsnap.operators.typed import typed_registry as typed
 from regsnap.plans.inputs import Inputs
 from regsnap.sources import archives
 
@@ -182,6 +184,20 @@ def current_registry(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.current_registry(year_periods(inputs.yearly), inputs.contract)
 
 
+def nearby_competitors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every establishment still listed, the others of its activity within 500 metres."""
+    inputs = Inputs(spark, base_dir)
+    newest = year_periods(inputs.chosen_releases).groupBy("federation").agg(F.max("snapshot_period").alias("snapshot_period"))
+    listed = H.current_registry(year_periods(inputs.yearly), inputs.contract)
+    return near(listed.join(F.broadcast(newest), ["federation", "snapshot_period"], "left_semi"))
+
+
+def typed_registry(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current establishments with repaired text and typed values."""
+    inputs = Inputs(spark, base_dir)
+    return typed(H.current_registry(year_periods(inputs.yearly), inputs.contract), inputs.states)
+
+
 def establishment_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Versions of each establishment: runs of years with unchanged tracked fields."""
     inputs = Inputs(spark, base_dir)
