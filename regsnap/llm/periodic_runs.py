@@ -14,7 +14,6 @@ All segments of some texts are worked on at once with array operations.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np

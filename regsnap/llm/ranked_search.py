@@ -20,10 +20,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, IntegerType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from regsnap.llm.text_columns import slices
-from regsnap.llm.words import ALPHANUMERIC, U64, Words, split_words
+from regsnap.llm.words import ALPHANUMERIC, Words, split_words
 from regsnap.sources.tables import read_table
 
 SEGMENT_BYTES = 8 << 20           # of text whose documents are inverted together
