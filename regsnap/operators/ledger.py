@@ -16,13 +16,6 @@ from pyspark.sql import functions as F
 DOWNLOAD_FAILED = "Archive was not downloaded: no landed file for %s"
 
 
-def link_archives(manifest: DataFrame, facts: DataFrame) -> DataFrame:
-    """Each selected link with its landed archive's facts (NULL when it never landed)."""
-    arch = facts.select(F.col("href").alias("fetch_key"), "path", "readable", "data_member",
-                        "error_stage", "error", "records", "snapshot_period", "snapshot_table")
-    return manifest.join(arch, "fetch_key", "left")
-
-
 def file_stats(linked: DataFrame, drift: DataFrame) -> DataFrame:
     """One row per selected link.  ``drift`` has per-path unknown_columns and
     missing_required (for archives whose header was read)."""

@@ -18,6 +18,7 @@ from regsnap.operators.releases import year_periods
 from regsnap.operators.typed import typed_registry as typed
 from regsnap.plans.inputs import Inputs
 from regsnap.sources import archives
+from regsnap.sources.folders import exists
 
 
 def scan_zipped_csv(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -222,7 +223,7 @@ def upsert_current_registry(spark: SparkSession, base_dir: str, registry_dir: st
     root = (registry_dir or scratch_dir(spark, "registry")).rstrip("/")
     applied_dir = f"{root}/applied"
     applied = []
-    if _exists(spark, applied_dir):
+    if exists(spark, applied_dir):
         applied = spark.read.schema(_APPLIED).parquet(applied_dir).orderBy("version").collect()
     version = applied[-1]["version"] if applied else -1
     current: list = []                          # the merges that the latest version builds on
@@ -256,14 +257,6 @@ def upsert_current_registry(spark: SparkSession, base_dir: str, registry_dir: st
     return registry.select(*H.REGISTRY_COLUMNS)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-# --- linking, zones and classification ------------------------------------------------------
-
 def link_establishments_across_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ids that denote one establishment re-registered under a new id."""
     from regsnap.operators.components import link_establishments_across_ids as link
