@@ -27,11 +27,12 @@ DEFAULT_RUN_TS = datetime(2026, 7, 1, tzinfo=timezone.utc)
 
 class Inputs:
     def __init__(self, spark: SparkSession, base_dir: str, contract: SchemaContract = DENUE,
-                 run_ts: datetime = DEFAULT_RUN_TS):
+                 run_ts: datetime = DEFAULT_RUN_TS, landed: str = "landed_archives"):
         self.spark = configure(spark)
         self.base_dir = base_dir
         self.contract = contract
         self.run_ts = run_ts
+        self.landed = landed                    # the table of archives
 
     # raw tables -------------------------------------------------------------
     @cached_property
@@ -44,12 +45,12 @@ class Inputs:
 
     @cached_property
     def archives(self) -> DataFrame:
-        return tables.landed_archives(self.spark, self.base_dir)
+        return tables.landed_archives(self.spark, self.base_dir, name=self.landed)
 
     @cached_property
     def archive_index(self) -> DataFrame:
         """Landed archives without their bytes."""
-        return tables.landed_archives(self.spark, self.base_dir, with_content=False)
+        return tables.landed_archives(self.spark, self.base_dir, with_content=False, name=self.landed)
 
     @cached_property
     def states(self) -> DataFrame:

@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from regsnap.operators import analytics as A
 from regsnap.operators import history as H
 from regsnap.operators import records as R
+from regsnap.operators.closure_risk import closure_risk as risk
+from regsnap.operators.closure_risk import yearly_panel
 from regsnap.operators.proximity import nearby_competitors as near
 from regsnap.operators.releases import year_periods
 from regsnap.operators.typed import typed_registry as typed
 from regsnap.plans.inputs import Inputs
+from regsnap.session import scratch_dir
 from regsnap.sources import archives
 from regsnap.sources.folders import exists
 
@@ -193,6 +196,16 @@ def nearby_competitors(spark: SparkSession, base_dir: str) -> DataFrame:
     return near(listed.join(F.broadcast(newest), ["federation", "snapshot_period"], "left_semi"))
 
 
+def closure_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely establishments are to be gone from their state's next yearly
+    release, learned from the panel of past ones."""
+    inputs = Inputs(spark, base_dir, landed="landed_revisions")
+    chain = H.period_chain(year_periods(inputs.chosen_releases))
+    target = scratch_dir(spark, "closure-panel")
+    yearly_panel(inputs.yearly, chain).write.parquet(target)
+    return risk(spark.read.parquet(target))
+
+
 def typed_registry(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current establishments with repaired text and typed values."""
     inputs = Inputs(spark, base_dir)
@@ -218,7 +231,6 @@ def upsert_current_registry(spark: SparkSession, base_dir: str, registry_dir: st
     releases are still the chosen ones and merges what comes after them.  A
     release that lands late, or replaces another, so takes the registry back to
     the version before its period; without news, nothing is merged."""
-    from regsnap.session import scratch_dir
     inputs = Inputs(spark, base_dir)
     root = (registry_dir or scratch_dir(spark, "registry")).rstrip("/")
     applied_dir = f"{root}/applied"

@@ -34,9 +34,9 @@ def fetch_attempts(spark: SparkSession, base_dir: str) -> DataFrame:
     return _utc(read_table(spark, base_dir, "fetch_attempts"), "started_at", "finished_at")
 
 
-def landed_archives(spark: SparkSession, base_dir: str, with_content: bool = True) -> DataFrame:
+def landed_archives(spark: SparkSession, base_dir: str, with_content: bool = True, name: str = "landed_archives") -> DataFrame:
     cols = ["path", "href", "landed_at", "length"] + (["content"] if with_content else [])
-    return _utc(read_table(spark, base_dir, "landed_archives", *cols), "landed_at")
+    return _utc(read_table(spark, base_dir, name, *cols), "landed_at")
 
 
 def state_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
