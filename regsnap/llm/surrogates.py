@@ -7,7 +7,7 @@ their own, so that a full name and a surname still agree.  A surrogate is a keye
 permutation of the entity within its form: digits stay digits, letters stay
 letters of their script and case, vowels and consonants keep their places,
 common given names stay within their gender, and card numbers keep a valid
-check digit.  So equal entities get equal surrogates everywhere, and different
+check digit.  One number in several formats, or a name in other case, stays one.  So equal entities get equal surrogates everywhere, and different
 ones get different surrogates, without any table.
 
 A surrogate could still be an entity that some document really holds.  Spark
@@ -34,8 +34,18 @@ from regsnap.llm.text_columns import slices, with_text_column
 from regsnap.sources.tables import read_table
 
 #: Given names that tell a gender; a surrogate is another of the same list.
-FEMALE = ["Anna", "Carmen", "Claire", "Elena", "Emma", "Hannah", "Julia", "Laura", "Lucia", "Maria", "Marie", "Sarah", "Sofia", "Sophie"]
-MALE = ["Antonio", "Carlos", "David", "Hans", "Jean", "John", "Jose", "Juan", "Lukas", "Michael", "Paul", "Peter", "Pierre", "Thomas"]
+FEMALE = ["Alice", "Amélie", "Andrea", "Anna", "Anne", "Barbara", "Camille", "Carmen", "Catherine", "Charlotte", "Claire", "Cristina", "Elena", "Elizabeth",
+          "Emily", "Emma", "Hannah", "Isabel", "Jane", "Jennifer", "Julia", "Karen", "Katharina", "Laura", "Lena", "Linda", "Lucia", "Manon", "Maria", "María",
+          "Marie", "Mary", "Monika", "Nathalie", "Patricia", "Petra", "Pilar", "Sabine", "Sarah", "Sofia", "Sophie", "Susan", "Ursula", "Valérie"]
+MALE = ["Alejandro", "Andreas", "Antoine", "Antonio", "Carlos", "Charles", "Daniel", "David", "Diego", "François", "Frank", "George", "Hans", "Henri", "James",
+        "Jean", "Jens", "John", "Jorge", "Jose", "José", "Juan", "Jürgen", "Klaus", "Louis", "Luis", "Lukas", "Manuel", "Markus", "Michael", "Michel", "Miguel",
+        "Nicolas", "Paul", "Pedro", "Peter", "Philippe", "Pierre", "Richard", "Robert", "Stefan", "Thomas", "William", "Wolfgang"]
+
+#: Words that may follow a title, also with a capital, but are no names.
+NO_NAMES = ("a an and are at but by can for from had has he her his in is it my no not of on or our she so that the their they this to was we were who will with you your "
+            "aber als am auf aus bei das dem den der des die ein eine für hat ich im ist kann mit nicht oder sie sind und uns von war wie wir wird zu "
+            "à au aux avec ce dans de du elle en est et il je la le les ma mais ne nous ou par pas pour que qui sa se son sur un une vous "
+            "al como con del el ella es está ha lo los las más me muy o para pero por se si sin su una y ya").split()
 
 #: Country codes of telephone numbers.  None in use begins another.
 _COUNTRY = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d{0,2})"
@@ -51,14 +61,17 @@ _PHONE = "|".join([
     r"(?!(?:\d{4}[ -]){3}\d)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\w)"])
 
 _TITLE = r"(?:Mrs|Mr|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señora|Señor|Sra|Sr)"
+_CAPITAL = r"[^\W\d_a-zß-öø-ÿа-џ]"
+_NAME = rf"(?!(?i:{'|'.join(NO_NAMES)})(?!\w)|[\w.+-]+@){_CAPITAL}[^\W\d_]*(?!\w)"
 _ENTITY = re.compile(
     r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
     r"|(?P<access>\b(?:AKIA|ASIA)[0-9A-Z]{16}\b)"
-    r"|\b(?i:password|passwd|secret|token|api[_-]?key)\b[\"']?\s?[=:]\s?[\"']?(?P<secret>[\w+/.~-]{6,})"
+    # what merely follows a colon may be an ordinary word
+    r"|\b(?i:password|passwd|secret|token|api[_-]?key)\b[\"']?\s?(?:=\s?[\"']?|:\s?(?:[\"']|(?=[\w+/.~-]*(?:\d|[a-z][A-Z]))))(?P<secret>[\w+/.~-]{6,})"
     r"|(?<![\d.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?![\d]|\.\d)"
     rf"|(?<![\w+])(?P<phone>{_PHONE})"
-    r"|(?<!\w)(?P<card>\d(?:[ -]?\d){12,18})(?!\w)"
-    rf"|\b{_TITLE}\.? (?P<name>[^\W\d_]+(?:[ -][^\W\d_a-zß-ÿ][^\W\d_]+)*)")
+    r"|(?<!\w)(?P<card>[2-6](?:[ -]?\d){12,18})(?!\w)"
+    rf"|\b{_TITLE}\.? (?P<name>(?:{_CAPITAL}\. ?)*{_NAME}(?:[ -]{_NAME})*)")
 _WORD = re.compile(r"(?<!\w)[^\W\d_]+(?!\w)")
 #: No entity is in a text without one of these.
 _HINT = re.compile(rf"[0-9@=:]|\b{_TITLE}\.? ")
@@ -124,35 +137,68 @@ def _check_digit(digits: list[int]) -> int:
     return -sum(doubled) % 10
 
 
-def surrogate(kind: str, value: str, key: bytes) -> str:
-    """Another value of the same form; different values never get the same one."""
+def _lower(text: str) -> str:
+    return "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+
+
+_GIVEN = [[_lower(n) for n in names] for names in (FEMALE, MALE)]
+_BEGIN = re.compile(rf"(?:{_ABROAD}{_COUNTRY})?[^1-9]*\d?")
+
+
+def identity(kind: str, value: str) -> str:
+    """What all ways to write one entity share: the letters of a name, whatever
+    their case, and the digits of a number, whatever stands between them.  Of a
+    telephone number, it is those that are also dialled within the country."""
+    if kind == "name":
+        return _lower(value)
+    if kind == "phone":
+        value = value[max(_BEGIN.match(value).end() - 1, 0):]
+    return "".join(c for c in value if c.isdigit()) if kind in ("card", "phone") else value
+
+
+def draw(kind: str, own: str, key: bytes) -> str:
+    """Another identity of the same form; different ones never get the same one."""
     if kind == "ip":
-        octets = permute([int(x) for x in value.split(".")], [256] * 4, key, kind)
-        return ".".join(map(str, octets))
+        return ".".join(map(str, permute([int(x) for x in own.split(".")], [256] * 4, key, kind)))
     if kind == "card":
-        digits = [int(c) for c in value if c.isdigit()]
+        digits = [int(c) for c in own]
         new = digits[:1] + permute(digits[1:-1], [10] * (len(digits) - 2), key, f"card{digits[0]}{len(digits)}")
-        new.append((_check_digit(new) + digits[-1] - _check_digit(digits[:-1])) % 10)
-        left = iter(new)
-        return "".join(str(next(left)) if c.isdigit() else c for c in value)
+        return "".join(map(str, [*new, (_check_digit(new) + digits[-1] - _check_digit(digits[:-1])) % 10]))
     if kind == "email":
-        name, _, top = value.rpartition(".")
+        name, _, top = own.rpartition(".")
         return disguise(name, key, kind) + "." + top
     if kind == "access":
-        return value[:4] + disguise(value[4:], key, kind)
+        return own[:4] + disguise(own[4:], key, kind)
     if kind == "phone":
-        # what tells a number's kind stays; no such beginning is that of another kind
-        begin = re.match(rf"{_ABROAD}{_COUNTRY}(?:{_GAP}\(\d\))?|[+(0 \u00a0\u202f./-]*\d", value)[0]
-        return begin + disguise(value[len(begin):], key, kind)
+        return own[:1] + disguise(own[1:], key, kind + own[:1])
     if kind == "name":
-        for names in (FEMALE, MALE):
-            if value in names:
-                return names[permute([names.index(value)], [len(names)], key, names[0])[0]]
-        new = disguise(value, key, kind)
-        while new in FEMALE or new in MALE:                             # those stand for each other only
+        for names in _GIVEN:
+            if own in names:
+                step = 1 + _number(key, names[0]) % (len(names) - 1)        # never stays the same name
+                return names[(names.index(own) + step) % len(names)]
+        new = disguise(own, key, kind)
+        while new in _GIVEN[0] or new in _GIVEN[1]:                     # those stand for each other only
             new = disguise(new, key, kind)
         return new
-    return disguise(value, key, kind)
+    return disguise(own, key, kind)
+
+
+def written(kind: str, value: str, new: str) -> str:
+    """The identity ``new`` in the way that ``value`` is written."""
+    if kind == "name":
+        if len(new) == len(value):
+            return "".join(n.upper() if v != _lower(v) else n for n, v in zip(new, value))
+        return new.upper() if value.isupper() else new.capitalize() if value[0].isupper() else new
+    if kind in ("card", "phone"):
+        start = max(_BEGIN.match(value).end() - 1, 0) if kind == "phone" else 0
+        left = iter(new)
+        return value[:start] + "".join(next(left) if c.isdigit() else c for c in value[start:])
+    return new
+
+
+def surrogate(kind: str, value: str, key: bytes) -> str:
+    """Another value of the same form, the same for every way to write it."""
+    return written(kind, value, draw(kind, identity(kind, value), key))
 
 
 def entities(text: str | None) -> Iterator[tuple[int, int, str, str]]:
@@ -163,6 +209,10 @@ def entities(text: str | None) -> Iterator[tuple[int, int, str, str]]:
     found, names = [], set()
     for match in _ENTITY.finditer(text):
         kind = match.lastgroup
+        if kind == "card":
+            *digits, last = (int(c) for c in match[kind] if c.isdigit())
+            if last != _check_digit(digits):
+                continue
         if kind == "name":
             parts = [(*part.span(), kind, part[0]) for part in _WORD.finditer(text, *match.span(kind))]
             names.update(value.lower() for *_, value in parts if len(value) > 1 and value[0].isupper())
@@ -183,14 +233,15 @@ def replace(text: str | None, key: bytes, walked: dict[tuple[str, str], str], kn
     """``text`` with surrogates, and how many entities it had; a name of several parts is one."""
     parts, at, n, last = [], 0, 0, None
     for start, end, kind, value in entities(text):
-        entity = (kind, value)
+        entity = (kind, identity(kind, value))
         new = walked.get(entity) or known.get(entity)
         if new is None:
             if len(known) > 100_000:
                 known.clear()
-            new = known[entity] = surrogate(kind, value, key)
+            new = known[entity] = draw(*entity, key)
+        new = written(kind, value, new)
         between = text[at:start]
-        n += not (kind == last == "name" and between in (" ", "-"))
+        n += not (kind == last == "name" and between in (" ", "-", ".", ". "))
         parts += [between, new]
         at, last = end, kind
     return ("".join([*parts, text[at:]]) if n else text), n
@@ -199,22 +250,22 @@ def replace(text: str | None, key: bytes, walked: dict[tuple[str, str], str], kn
 def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, 0):
-            found = {(kind, value) for text in part.column(0).to_pylist() for _, _, kind, value in entities(text)}
+            found = {(kind, identity(kind, value)) for text in part.column(0).to_pylist() for _, _, kind, value in entities(text)}
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.string()) for i in (0, 1)], names=["kind", "value"])
 
 
 def _drawn(frame: DataFrame, key: bytes) -> DataFrame:
     """``frame(kind, value)`` with the surrogate ``now`` that ``key`` gives."""
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def redrawn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            new = [surrogate(k, v, key) for k, v in zip(*(c.to_pylist() for c in batch.columns))]
+            new = [draw(k, v, key) for k, v in zip(*(c.to_pylist() for c in batch.columns))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(new, pa.string())], names=["kind", "value", "now"])
-    return frame.select("kind", "value").mapInArrow(draw, "kind string, value string, now string")
+    return frame.select("kind", "value").mapInArrow(redrawn, "kind string, value string, now string")
 
 
 def real_surrogates(docs: DataFrame, key: bytes, text: str = "text", draws: int = 16) -> DataFrame:
     """``kind, value, now`` of the entities whose first surrogate is an entity of
-    the corpus, with the one that they get instead.
+    the corpus, with the one that they get instead, all as identities.
 
     A form may have so few values that nearly all are taken.  What has found
     none after ``draws`` draws keeps its first surrogate, which is distinct.
@@ -264,7 +315,7 @@ def with_surrogates(docs: DataFrame, key: bytes, *, text: str = "text", into: st
     entry = StructType([StructField("kind", StringType()), StructField("value", StringType())])
     columns = [c for c in (docs.columns if keep is None else keep) if c.lower() != into.lower()]
     found = stored(with_text_column(docs, text, "__found", ArrayType(entry), lambda: lambda texts: pa.array(
-        [[{"kind": k, "value": v} for k, v in {(k, v) for _, _, k, v in entities(t)}] for t in texts.to_pylist()],
+        [[{"kind": k, "value": v} for k, v in {(k, identity(k, v)) for _, _, k, v in entities(t)}] for t in texts.to_pylist()],
         pa.list_(pa.struct([("kind", pa.string()), ("value", pa.string())]))), list(dict.fromkeys([*columns, text])))
         .withColumn("__row", F.monotonically_increasing_id()), "surrogates")
     own = (found.select("__row", F.explode("__found").alias("e")).select("__row", "e.*").join(exceptions, ["kind", "value"])
