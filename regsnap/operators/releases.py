@@ -98,8 +98,12 @@ def latest_release_per_period(processed: DataFrame) -> DataFrame:
             .select("federation", "snapshot_period", "releases", "chosen.path", "chosen.release_date"))
 
 
+#: A period that is a whole year.
+YEAR = r"^[0-9]{4}\z"
+
+
 def year_periods(df: DataFrame) -> DataFrame:
-    return df.where(F.col("snapshot_period").rlike(r"^[0-9]{4}$"))
+    return df.where(F.col("snapshot_period").rlike(YEAR))
 
 
 def release_size_changes(facts: DataFrame) -> DataFrame:

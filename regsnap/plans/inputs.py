@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from regsnap.contract import DENUE, SchemaContract
 from regsnap.operators import headers, records, releases
-from regsnap.session import configure
+from regsnap.session import configure, scratch_dir
 from regsnap.sources import archives, tables
 
 # Load time stamped on records when a run does not give one: a fixed value
@@ -124,15 +124,36 @@ class Inputs:
             "path", "federation", "snapshot_period", "landed_at")
         return releases.latest_release_per_period(processed)
 
+    # yearly releases ----------------------------------------------------------
     @cached_property
+    def _read_once(self) -> tuple[DataFrame, DataFrame]:
+        """Records of the archives that may belong to a year, and the release
+        chosen for each federation and year.
+
+        Which release counts depends on whether its archive can be read to its
+        end.  So each archive is parsed once, its records are kept under the
+        checkpoint folder, and the choice is made among them.  Archives whose
+        names tell another kind of period are left out unread."""
+        named = releases.named_period_col(F.col("path"), self.contract)
+        picked = self.archives.where(named.isNull() | named.rlike(releases.YEAR))
+        target = scratch_dir(self.spark, "yearly")
+        (archives.read_archives(picked, self.contract, statuses=True)
+         .drop("metadata_line", "extras", "source_extra_json").write.parquet(f"{target}/read"))
+        read = self.spark.read.parquet(f"{target}/read")
+        sound = read.where("record_no IS NULL AND status.error_stage IS NULL").select("path", "federation", "snapshot_period")
+        processed = sound.join(self.archive_index.select("path", "landed_at"), "path")
+        releases.year_periods(releases.latest_release_per_period(processed)).coalesce(1).write.parquet(f"{target}/chosen")
+        return read.where("record_no IS NOT NULL"), self.spark.read.parquet(f"{target}/chosen")
+
+    @property
+    def yearly_releases(self) -> DataFrame:
+        """The chosen release of each federation and year period: a small table."""
+        return self._read_once[1]
+
+    @property
     def yearly(self) -> DataFrame:
-        """Records of the chosen release of each federation and year period, non-NULL ids.
-
-        Only the chosen archives are parsed: the archive table is semi-joined
-        with the chosen paths (one row per federation and year, broadcast)
-        before the scan."""
-        chosen = releases.year_periods(self.chosen_releases).select("path")
-        picked = self.archives.join(F.broadcast(chosen), "path", "left_semi")
-        scanned = archives.scan_conformed(picked, self.contract)
-        return (records.conformed_records(scanned, self.run_ts, self.contract)
-                .where(F.col("id").isNotNull()))
+        """Records of these releases with an id: source columns, period, federation, file and number."""
+        read, chosen = self._read_once
+        lineage = records.lineage_columns(read, self.run_ts, self.contract)
+        return (read.join(F.broadcast(chosen.select("path")), "path", "left_semi").where(F.col("id").isNotNull())
+                .select(*self.contract.source_columns, *[lineage[c].alias(c) for c in ("snapshot_period", "source_file", "federation")], "record_no"))

@@ -16,7 +16,6 @@ from regsnap.operators import records as R
 from regsnap.operators.closure_risk import closure_risk as risk
 from regsnap.operators.closure_risk import yearly_panel
 from regsnap.operators.proximity import nearby_competitors as near
-from regsnap.operators.releases import year_periods
 from regsnap.operators.typed import typed_registry as typed
 from regsnap.plans.inputs import Inputs
 from regsnap.session import scratch_dir
@@ -149,7 +148,7 @@ def code_format_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 def _chain(inputs: Inputs) -> DataFrame:
     """Year periods with a chosen release, per federation: at most one row per
     federation and year, so it is broadcast to the record-level joins."""
-    return H.period_chain(year_periods(inputs.chosen_releases)).cache()
+    return H.period_chain(inputs.yearly_releases)
 
 
 def sector_growth(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -185,14 +184,14 @@ def release_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 def current_registry(spark: SparkSession, base_dir: str) -> DataFrame:
     """The most recent record of every establishment across the yearly releases."""
     inputs = Inputs(spark, base_dir)
-    return H.current_registry(year_periods(inputs.yearly), inputs.contract)
+    return H.current_registry(inputs.yearly, inputs.contract)
 
 
 def nearby_competitors(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every establishment still listed, the others of its activity within 500 metres."""
     inputs = Inputs(spark, base_dir)
-    newest = year_periods(inputs.chosen_releases).groupBy("federation").agg(F.max("snapshot_period").alias("snapshot_period"))
-    listed = H.current_registry(year_periods(inputs.yearly), inputs.contract)
+    newest = inputs.yearly_releases.groupBy("federation").agg(F.max("snapshot_period").alias("snapshot_period"))
+    listed = H.current_registry(inputs.yearly, inputs.contract)
     return near(listed.join(F.broadcast(newest), ["federation", "snapshot_period"], "left_semi"))
 
 
@@ -200,22 +199,21 @@ def closure_risk(spark: SparkSession, base_dir: str) -> DataFrame:
     """How likely establishments are to be gone from their state's next yearly
     release, learned from the panel of past ones."""
     inputs = Inputs(spark, base_dir, landed="landed_revisions")
-    chain = H.period_chain(year_periods(inputs.chosen_releases))
     target = scratch_dir(spark, "closure-panel")
-    yearly_panel(inputs.yearly, chain).write.parquet(target)
+    yearly_panel(inputs.yearly, _chain(inputs)).write.parquet(target)
     return risk(spark.read.parquet(target))
 
 
 def typed_registry(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current establishments with repaired text and typed values."""
     inputs = Inputs(spark, base_dir)
-    return typed(H.current_registry(year_periods(inputs.yearly), inputs.contract), inputs.states)
+    return typed(H.current_registry(inputs.yearly, inputs.contract), inputs.states)
 
 
 def establishment_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Versions of each establishment: runs of years with unchanged tracked fields."""
     inputs = Inputs(spark, base_dir)
-    return H.establishment_history(year_periods(inputs.yearly))
+    return H.establishment_history(inputs.yearly)
 
 
 _APPLIED = "snapshot_period string, version int, paths array<string>"
@@ -242,7 +240,7 @@ def upsert_current_registry(spark: SparkSession, base_dir: str, registry_dir: st
     for merge in applied:
         current = [m for m in current if m["snapshot_period"] < merge["snapshot_period"]] + [merge]
     # the periods and their releases: one row per year period
-    plan = (year_periods(inputs.chosen_releases)
+    plan = (inputs.yearly_releases
             .groupBy("snapshot_period").agg(F.sort_array(F.collect_set("federation")).alias("feds"),
                                             F.sort_array(F.collect_set("path")).alias("paths"))
             .orderBy("snapshot_period").collect())
@@ -253,19 +251,16 @@ def upsert_current_registry(spark: SparkSession, base_dir: str, registry_dir: st
     registry = (spark.read.parquet(f"{root}/v{current[kept - 1]['version']:04d}") if kept
                 else H.empty_registry(spark, inputs.contract))
     todo = plan[kept:]
-    yearly = year_periods(inputs.yearly).cache() if todo else None
     for row in todo:
         period, feds = row["snapshot_period"], list(row["feds"])
         version += 1
-        snapshot = H.period_snapshot(yearly, period, inputs.contract)
+        snapshot = H.period_snapshot(inputs.yearly, period, inputs.contract)
         merged = H.merge_period(registry, snapshot, period, feds, inputs.contract)
         target = f"{root}/v{version:04d}"
         merged.write.mode("overwrite").parquet(target)
         spark.createDataFrame([(period, version, row["paths"])], _APPLIED) \
             .write.mode("append").parquet(applied_dir)
         registry = spark.read.parquet(target)
-    if yearly is not None:
-        yearly.unpersist()
     return registry.select(*H.REGISTRY_COLUMNS)
 
 
