@@ -75,6 +75,14 @@ def test_rerun_appends_again_and_resume_finishes_exactly_once(spark):
     opts.max_batches = None
     result = ingest.ingest(spark, folder, opts)
     assert result.stored.records().count() == 4
+    assert sorted({e["key"] for e in result.stored.entries()}) == ["resumed-0..1", "resumed-2..3"]
+
+
+def test_loads_follow_the_bytes_of_archives_not_the_number_of_links():
+    sizes = {batch: 10 for batch in range(1000)}
+    assert ingest.plan_loads(sizes, {}, 10_000) == [(0, 999)]
+    assert ingest.plan_loads(sizes, {0: 0, 1: 4}, 6_000) == [(0, 0), (1, 4), (5, 604), (605, 999)]
+    assert ingest.plan_loads({0: 0, 1: 0, 2: 50, 3: 1}, {0: 0}, 20) == [(0, 0), (1, 1), (2, 2), (3, 3)]
 
 
 def test_options_are_validated_before_any_work(spark):
