@@ -83,7 +83,7 @@ def link_establishments_across_ids(records: DataFrame) -> DataFrame:
     keyed = base.select("id", match_key(base).alias("key")).distinct()
     hubs = keyed.groupBy("key").agg(F.min("id").alias("hub"))
     edges = (keyed.join(hubs, "key").where(F.col("id") != F.col("hub"))
-             .select(F.col("id").alias("src"), F.col("hub").alias("dst")))
+             .select(F.col("id").alias("src"), F.col("hub").alias("dst")).checkpoint())       # the records are read once
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node")))
     comps = connected_components(nodes, edges)
     sized = comps.groupBy("component").agg(F.count("*").alias("size"))
