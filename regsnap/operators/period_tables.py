@@ -21,6 +21,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,12 +147,16 @@ class PeriodTables:
         todo = {r[0] for r in repeated.select("snapshot_table").distinct().collect()}
         todo |= {t for t, r in before.items() if r["files"] > wanted[t]}
         if todo:
-            parts = self.spark.createDataFrame([(t, wanted[t]) for t in sorted(todo)], "snapshot_table string, parts long")
+            starts = accumulate((wanted[t] for t in sorted(todo)), initial=0)          # files are numbered through all tables
+            parts = self.spark.createDataFrame([(t, wanted[t], n) for t, n in zip(sorted(todo), starts)],
+                                               "snapshot_table string, parts long, start long")
             rows = self._read([e for e in self.entries() if e["snapshot_table"] in todo]).drop("load")
             latest = F.col("latest").isNull() | F.col("extraction_ts").eqNullSafe(F.col("latest"))
-            rows = (rows.join(repeated, ["snapshot_table", "source_file"], "left").where(latest).join(F.broadcast(parts), "snapshot_table")
-                    .withColumn("part", F.pmod(F.xxhash64("id", "source_file", "nom_estab"), "parts")))
-            self._change(todo, self._write(f"maintain-{uuid.uuid4().hex}", rows.repartition("snapshot_table", "part"), spread=False))
+            rows = (rows.join(F.broadcast(repeated), ["snapshot_table", "source_file"], "left").where(latest).join(F.broadcast(parts), "snapshot_table")
+                    .withColumn("part", (F.col("start") + F.pmod(F.xxhash64("id", "source_file", "nom_estab"), "parts")).cast("int")))
+            # a task for each file: by hash, several files could meet in one
+            rows = rows.repartitionById(sum(wanted[t] for t in todo), F.col("part"))
+            self._change(todo, self._write(f"maintain-{uuid.uuid4().hex}", rows, spread=False))
         repeated.unpersist()
         after = {r["snapshot_table"]: r for r in self.sizes().collect()}
         return self.spark.createDataFrame(

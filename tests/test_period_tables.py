@@ -99,3 +99,15 @@ def test_extras_fill_empty_columns(spark, tmp_path):
     before = stored.entries()
     stored.promote_extras(aliases)
     assert stored.entries() == before
+
+
+def test_upkeep_writes_every_file_in_a_task_of_its_own(spark, tmp_path, monkeypatch):
+    rows = records(spark, [(str(i), f"denue_{t}", "a", "t1", {}) for t in range(2019, 2023) for i in range(400)])
+    stored = PeriodTables(spark, str(tmp_path))
+    for key in ("one", "two", "three"):
+        stored.append(key, lambda: rows.repartition(8), spread=False)
+    size = {r["snapshot_table"]: r["bytes"] for r in stored.sizes().collect()}
+    monkeypatch.setattr("regsnap.operators.period_tables.FILE_BYTES", max(size.values()) // 5)
+    after = {r["snapshot_table"]: (r["rows_after"], r["files_after"]) for r in stored.maintain().collect()}
+    wanted = max(size.values()) // 5
+    assert after == {t: (1200, -(-b // wanted)) for t, b in size.items()}
