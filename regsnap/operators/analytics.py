@@ -133,6 +133,11 @@ def key_conflicts(records: DataFrame) -> DataFrame:
     return by_id.unionByName(by_key)
 
 
+def row_digest(row: Column) -> Column:
+    """SHA-256 of a struct of text columns; NULL and the empty text differ."""
+    return F.unhex(F.sha2(F.to_json(row, {"ignoreNullFields": "true"}), 256))
+
+
 def period_duplicate_ids(records: DataFrame, contract: SchemaContract = DENUE) -> DataFrame:
     """Ids stored more than once in a period table, and whether the copies agree."""
     row = F.struct(*contract.source_columns)

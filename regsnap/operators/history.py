@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regsnap.contract import DENUE, SchemaContract
-from regsnap.operators.analytics import sector_col
+from regsnap.operators.analytics import row_digest, sector_col
 
 TRACKED = ("nom_estab", "codigo_act", "per_ocu", "tipo_vial", "nom_vial", "numero_ext",
            "cod_postal", "latitud", "longitud")
@@ -166,16 +166,19 @@ def merge_period(registry: DataFrame, snapshot: DataFrame, period: str, federati
                  contract: SchemaContract = DENUE) -> DataFrame:
     """Apply one period: insert new ids, update changed ones, close active ids
     of the merged federations that are absent.  ``registry`` carries the
-    registry columns plus the stored source columns as ``row``."""
+    registry columns, the digest of the stored source columns and the period
+    they are from (``values_period``).  The columns themselves, as ``row``, are
+    in that period's version alone, so that a merge moves and writes only new values."""
     src = F.struct(*contract.source_columns)
-    incoming = snapshot.select("id", F.col("federation").alias("in_fed"), src.alias("in_row"))
-    joined = registry.join(incoming, "id", "full_outer")
+    incoming = snapshot.select("id", F.col("federation").alias("in_fed"), src.alias("in_row"), row_digest(src).alias("in_digest"))
+    joined = registry.drop("row").join(incoming, "id", "full_outer")
     seen = F.col("in_row").isNotNull()
     known = F.col("status").isNotNull()
-    changed = known & seen & ~F.col("row").eqNullSafe(F.col("in_row"))
+    changed = known & seen & (F.col("digest") != F.col("in_digest"))
     closes = (known & ~seen & (F.col("status") == "active")
               & F.col("federation").isin(federations))
     p = F.lit(period)
+    fresh = ~known | changed
     return joined.select(
         "id",
         F.when(seen, F.col("in_fed")).otherwise(F.col("federation")).alias("federation"),
@@ -185,14 +188,16 @@ def merge_period(registry: DataFrame, snapshot: DataFrame, period: str, federati
         F.when(seen, F.lit(None).cast("string")).when(closes, p)
         .otherwise(F.col("closed_period")).alias("closed_period"),
         (F.coalesce(F.col("updates"), F.lit(0)) + changed.cast("int")).cast("int").alias("updates"),
-        F.when(seen, F.col("in_row")).otherwise(F.col("row")).alias("row"),
+        F.when(seen, F.col("in_digest")).otherwise(F.col("digest")).alias("digest"),
+        F.when(fresh, p).otherwise(F.col("values_period")).alias("values_period"),
+        F.when(fresh, F.col("in_row")).alias("row"),
     )
 
 
 def empty_registry(spark, contract: SchemaContract = DENUE) -> DataFrame:
     row_type = ", ".join(f"{c}: string" for c in contract.source_columns)
     schema = ("id string, federation string, status string, first_period string, "
-              f"last_seen_period string, closed_period string, updates int, row struct<{row_type}>")
+              f"last_seen_period string, closed_period string, updates int, digest binary, values_period string, row struct<{row_type}>")
     return spark.createDataFrame([], schema)
 
 

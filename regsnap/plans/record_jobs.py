@@ -225,7 +225,8 @@ def upsert_current_registry(spark: SparkSession, base_dir: str, registry_dir: st
 
     Each merged version is written to ``registry_dir`` (a fresh folder under
     the checkpoint folder by default) as ``v<n>``; ``applied`` records its
-    period and the releases merged.  A later run keeps the versions whose
+    period and the releases merged.  A version holds the source columns of the
+    establishments that are new or changed in it.  A later run keeps the versions whose
     releases are still the chosen ones and merges what comes after them.  A
     release that lands late, or replaces another, so takes the registry back to
     the version before its period; without news, nothing is merged."""
@@ -250,6 +251,8 @@ def upsert_current_registry(spark: SparkSession, base_dir: str, registry_dir: st
         kept += 1
     registry = (spark.read.parquet(f"{root}/v{current[kept - 1]['version']:04d}") if kept
                 else H.empty_registry(spark, inputs.contract))
+    if "digest" not in registry.columns:        # a version that still holds the source columns of every establishment
+        registry = registry.withColumns({"digest": H.row_digest(F.col("row")), "values_period": F.lit(current[kept - 1]["snapshot_period"])})
     todo = plan[kept:]
     for row in todo:
         period, feds = row["snapshot_period"], list(row["feds"])

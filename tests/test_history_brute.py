@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import pytest
 
+from regsnap.contract import DENUE
 from regsnap.operators.history import TRACKED
 from regsnap.plans import record_jobs
 from tests import brute
@@ -121,6 +122,18 @@ def test_registry_rerun_changes_nothing(spark, data_dir):
     assert sorted(n for n in os.listdir(root) if n.startswith("v")) == versions
 
 
+def test_registry_versions_hold_only_new_values(spark):
+    from regsnap.operators import history as H
+    cols = DENUE.source_columns
+    def snapshot(names):
+        return spark.createDataFrame([[n if c == "nom_estab" else i if c == "id" else None for c in cols] + ["09"] for i, n in names],
+                                     ", ".join(f"{c} string" for c in (*cols, "federation")))
+    first = H.merge_period(H.empty_registry(spark), snapshot([("1", "A"), ("2", None)]), "2019", ["09"])
+    then = {r["id"]: r for r in H.merge_period(first, snapshot([("1", "A"), ("2", ""), ("3", "C")]), "2020", ["09"]).collect()}
+    assert {i: (r["updates"], r["values_period"]) for i, r in then.items()} == {"1": (0, "2019"), "2": (1, "2020"), "3": (0, "2020")}
+    assert then["1"]["row"] is None and then["2"]["row"]["nom_estab"] == "" and then["3"]["row"]["nom_estab"] == "C"
+
+
 def test_registry_takes_in_late_releases(spark, data_dir, tmp_path):
     import os
     import pyarrow.parquet as pq
