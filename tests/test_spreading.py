@@ -1,5 +1,6 @@
 """What one task holds stays bounded as the archives grow in number, on made-up archives."""
 
+from regsnap.session import configure
 from regsnap.sources.archives import TASK_BYTES, spread_archives
 
 
@@ -8,3 +9,9 @@ def test_archives_are_spread_by_their_bytes(spark):
     archives = spark.createDataFrame(rows, "path string, href string, length long, content binary").coalesce(1)
     assert spread_archives(archives).rdd.getNumPartitions() == 50
     assert spread_archives(archives.drop("length")).rdd.getNumPartitions() == 2 * spark.sparkContext.defaultParallelism
+
+
+def test_stored_records_are_read_in_parts_that_a_task_can_sort(spark, tmp_path):
+    for _ in range(8):
+        spark.range(1_500_000).selectExpr("xxhash64(id) AS n").coalesce(1).write.mode("append").parquet(str(tmp_path))
+    assert configure(spark).read.parquet(str(tmp_path)).rdd.getNumPartitions() >= 8
