@@ -139,12 +139,13 @@ def row_digest(row: Column) -> Column:
 
 
 def period_duplicate_ids(records: DataFrame, contract: SchemaContract = DENUE) -> DataFrame:
-    """Ids stored more than once in a period table, and whether the copies agree."""
-    row = F.struct(*contract.source_columns)
-    return (records.where(F.col("id").isNotNull())
+    """Ids stored more than once in a period table, and whether the copies agree.
+    Copies are compared by the digest of their columns, which is all of them that is shuffled."""
+    row = row_digest(F.struct(*contract.source_columns))
+    return (records.where(F.col("id").isNotNull()).select("snapshot_table", "id", "source_file", row.alias("row"))
             .groupBy("snapshot_table", "id")
             .agg(F.count("*").alias("records"), F.count_distinct("source_file").alias("source_files"),
-                 F.min(row).alias("lo"), F.max(row).alias("hi"))
+                 F.min("row").alias("lo"), F.max("row").alias("hi"))
             .where("records > 1")
             .select("snapshot_table", "id", "records", "source_files",
                     F.col("lo").eqNullSafe(F.col("hi")).alias("identical")))

@@ -1,5 +1,7 @@
 """What one task holds stays bounded as the archives grow in number, on made-up archives."""
 
+from regsnap.contract import DENUE
+from regsnap.operators.analytics import period_duplicate_ids
 from regsnap.session import configure
 from regsnap.sources.archives import TASK_BYTES, spread_archives
 
@@ -15,3 +17,13 @@ def test_stored_records_are_read_in_parts_that_a_task_can_sort(spark, tmp_path):
     for _ in range(8):
         spark.range(1_500_000).selectExpr("xxhash64(id) AS n").coalesce(1).write.mode("append").parquet(str(tmp_path))
     assert configure(spark).read.parquet(str(tmp_path)).rdd.getNumPartitions() >= 8
+
+
+def test_copies_are_compared_without_moving_their_columns(spark):
+    cols = (*DENUE.columns, "snapshot_table")
+    rows = [["1" if c == "id" else name if c == "nom_estab" else "t" if c in ("snapshot_table", "source_file") else None for c in cols]
+            for name in (None, "")]
+    found = period_duplicate_ids(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols)))
+    assert [tuple(r) for r in found.collect()] == [("t", "1", 2, 1, False)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("nom_estab" in line for line in plan.splitlines() if "Aggregate" in line)
