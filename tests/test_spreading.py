@@ -1,5 +1,7 @@
 """What one task holds stays bounded as the archives grow in number, on made-up archives."""
 
+from pyspark.sql import functions as F
+
 from regsnap.contract import DENUE
 from regsnap.operators.analytics import period_duplicate_ids
 from regsnap.session import configure
@@ -13,6 +15,13 @@ def test_archives_are_spread_by_their_bytes(spark):
     assert spread_archives(archives.drop("length")).rdd.getNumPartitions() == 2 * spark.sparkContext.defaultParallelism
 
 
+def test_archives_that_lie_in_one_of_many_partitions_are_spread(spark):
+    rows = [(f"p{i}", "h", TASK_BYTES // 2, bytearray(b"")) for i in range(100)]
+    together = spark.createDataFrame(rows, "path string, href string, length long, content binary").repartition(60, F.lit(1))
+    held = spread_archives(together).groupBy(F.spark_partition_id()).agg(F.sum("length").alias("bytes"))
+    assert held.agg(F.max("bytes")).first()[0] <= 4 * TASK_BYTES
+
+
 def test_stored_records_are_read_in_parts_that_a_task_can_sort(spark, tmp_path):
     for _ in range(8):
         spark.range(1_500_000).selectExpr("xxhash64(id) AS n").coalesce(1).write.mode("append").parquet(str(tmp_path))
